@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
-from tallyhouse.operators import documents, marts, staging
+from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
+from tallyhouse.operators import documents, marts, reports, staging
 from tallyhouse.plans.model import WarehouseModel
+from tallyhouse.sources.cursors import DELIVERY_CURSOR, DOCUMENT_CURSORS
 from tallyhouse.sources.tables import SourceSet
 
 LEDGER_AS_OF = dt.datetime(2024, 2, 10, 8, 30, 0)
@@ -141,7 +143,7 @@ def stage_bonus_users(spark: SparkSession, folder: str) -> DataFrame:
 def stage_documents_capped(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:
     """The oldest ``cap`` order versions after the cursor, ties on the last time included."""
     m = model_for(spark, folder)
-    docs = m.sources.order_docs.where(F.col("update_ts") > F.lit(m.cursor("ordersystem_orders")))
+    docs = m.sources.order_docs.where(F.col("update_ts") > time_literal(m.cursor("ordersystem_orders")))
     return staging.capped_versions(docs, cap).select(F.col("_id").alias("object_id"), "update_ts")
 
 
@@ -200,3 +202,112 @@ def user_bonus_totals(spark: SparkSession, folder: str) -> DataFrame:
         to_money(F.coalesce("total", zero)).alias("total_sum"),
         to_money(F.coalesce("paid", zero)).alias("bonus_payment_sum"),
         to_money(F.coalesce("granted", zero)).alias("bonus_grant_sum"))
+
+
+# ---- data quality and reconciliation --------------------------------------------------
+
+def delivery_feed_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delivery_feed_violations(SourceSet(spark, folder).delivery_feed)
+
+
+def menu_item_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.menu_item_violations(SourceSet(spark, folder).restaurant_docs)
+
+
+def repeated_source_keys(spark: SparkSession, folder: str) -> DataFrame:
+    s = SourceSet(spark, folder)
+    return reports.repeated_source_keys(s.order_docs, s.restaurant_docs, s.user_docs, s.courier_feed,
+                                        s.delivery_feed, s.bonus_users)
+
+
+def source_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    s = SourceSet(spark, folder)
+    return reports.source_foreign_keys(s.order_docs, s.restaurant_docs, s.user_docs, s.courier_feed,
+                                       s.delivery_feed, s.bonus_events, s.bonus_users)
+
+
+def unmatched_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the model load left out because a dimension lookup found nothing."""
+    m = model_for(spark, folder)
+    parts = [m.dm_products.unmatched, m.dm_orders.unmatched, m.dm_delivery.unmatched,
+             m.fct_product_sales.unmatched]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def rejected_rows_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rejects counted per source table and rule broken."""
+    m = model_for(spark, folder)
+    rejects = (m.delivery_batch.rejects.unionByName(m.courier_batch.rejects)
+               .unionByName(m.rank_batch.rejects))
+    return (rejects.select(F.col("source").alias("table_name"), F.explode("rules").alias("rule"))
+            .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def delivery_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = SourceSet(spark, folder)
+    return reports.delivery_order_reconciliation(s.delivery_feed, s.order_docs)
+
+
+def closed_orders_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    s = SourceSet(spark, folder)
+    return reports.closed_orders_without_sales(s.order_docs, s.bonus_events)
+
+
+def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_transactions(SourceSet(spark, folder).bonus_events)
+
+
+def user_login_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_login_conflicts(SourceSet(spark, folder).user_docs)
+
+
+def courier_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.courier_name_changes(SourceSet(spark, folder).courier_feed)
+
+
+def feed_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feed_repeat_report(SourceSet(spark, folder).delivery_feed)
+
+
+def late_arrivals_behind_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    m = model_for(spark, folder)
+    return reports.late_arrivals_behind_cursor(m.sources.delivery_feed, m.cursor(DELIVERY_CURSOR))
+
+
+def timestamp_second_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    m = model_for(spark, folder)
+    return reports.timestamp_second_collisions(m.staged_orders, m.staged_deliveries)
+
+
+def rows_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stored cursor, how many source rows lie strictly after it."""
+    m = model_for(spark, folder)
+    s = m.sources
+    counts = {name: s.table(src).select(F.col("update_ts").alias("t")) for name, src in DOCUMENT_CURSORS.items()}
+    counts[DELIVERY_CURSOR] = reports.feed_order_times(s.delivery_feed)
+    return reports.rows_since_cursor(m.cursors, counts)
+
+
+def advance_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor values after one staging run: the largest value staged, else the stored one."""
+    m = model_for(spark, folder)
+    staged = {"ordersystem_orders": m.staged_orders.select(F.col("update_ts").alias("t")),
+              "ordersystem_users": m.staged_users.select(F.col("update_ts").alias("t")),
+              "ordersystem_restaurants": m.staged_restaurants.select(F.col("update_ts").alias("t")),
+              DELIVERY_CURSOR: m.staged_deliveries.select(F.col("order_ts").alias("t"))}
+    return next_cursors(m, staged)
+
+
+def next_cursors(m: WarehouseModel, staged: dict[str, DataFrame]) -> DataFrame:
+    parts = [frame.agg(F.max("t").alias("staged_max")).select(F.lit(name).alias("cursor_name"), "staged_max")
+             for name, frame in staged.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    stored = m.cursors.groupBy("cursor_name").agg(F.max("cursor_value").alias("stored"))
+    return (out.join(F.broadcast(stored), "cursor_name", "left")
+            .select("cursor_name", F.coalesce("staged_max", "stored", time_literal(DEFAULT_CURSOR))
+                    .alias("cursor_value")))
