@@ -20,7 +20,7 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], lates
     Ties on ``order`` are broken by the remaining columns in column order, ascending
     for the smallest row (NULLs first) and descending for the largest.
     """
-    keep = list(keep) if keep is not None else [c for c in df.columns if c not in keys]
+    keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     rest = [c for c in keep if c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest])
     agg = F.max(packed) if latest else F.min(packed)

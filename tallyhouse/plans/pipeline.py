@@ -1,0 +1,262 @@
+"""The three warehouse jobs over stored tables: staging, model and marts.
+
+Each load writes its data as one batch and only then moves its cursor. Batch ids
+are run numbers, and a run's number only advances when the whole job finishes, so
+a job stopped anywhere and started again rewrites the same batches and ends as one
+clean run. Loads compare against earlier batches only, so a replayed batch never
+sees itself.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import DEFAULT_CURSOR
+from tallyhouse.operators import dimensions as dims
+from tallyhouse.operators import facts, marts, staging
+from tallyhouse.plans.warehouse import BATCH, TABLE_KEYS, Warehouse, batch_name
+from tallyhouse.sources.cursors import DELIVERY_CURSOR, DOCUMENT_CURSORS, cursor_table
+from tallyhouse.sources.tables import SourceSet
+
+STAGING_TABLES = ["bonussystem_ranks", "bonussystem_users", "bonussystem_events", "ordersystem_orders",
+                  "ordersystem_restaurants", "ordersystem_users", "couriers", "delivery", "srv_etl_settings"]
+MODEL_TABLES = ["dm_restaurants", "dm_timestamps", "dm_users", "dm_products", "dm_orders", "dm_couriers",
+                "dm_delivery", "fct_product_sales"]
+MART_TABLES = ["dm_courier_ledger", "dm_settlement_report"]
+DOCUMENT_TABLES = {"ordersystem_orders": ("ordersystem_orders", staging.ORDER_FIELDS),
+                   "ordersystem_restaurants": ("ordersystem_restaurants", staging.RESTAURANT_FIELDS),
+                   "ordersystem_users": ("ordersystem_users", staging.USER_FIELDS)}
+PRODUCTS_CURSOR = "dm_products"
+
+
+def _source_cursors(sources: SourceSet) -> dict[str, dt.datetime]:
+    """Cursor values stored by the source system (tiny table, one value per name)."""
+    rows = cursor_table(sources.etl_cursors).groupBy("cursor_name").agg(F.max("cursor_value").alias("v")).collect()
+    return {r["cursor_name"]: r["v"] for r in rows}
+
+
+def _max_in_batch(wh: Warehouse, layer: str, table: str, batch: str, column: str):
+    return (wh.read_raw(layer, table).where(F.col(BATCH) == batch)
+            .agg(F.max(column).alias("m")).collect()[0]["m"])
+
+
+def _write_rejects(wh: Warehouse, layer: str, rejects: DataFrame | None, batch: str) -> None:
+    if rejects is not None:
+        wh.write_batch(rejects, layer, "rejects", batch)
+
+
+def _changed_rows(snapshot: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``snapshot`` that are new or differ from ``existing`` (NULL-aware)."""
+    cols = snapshot.columns
+    s, e = snapshot.alias("s"), existing.alias("e")
+    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"e.{c}")) for c in cols if c not in keys]
+    for c in same:
+        cond.append(c)
+    return s.join(e, cond, "left_anti").select(*[F.col(f"s.{c}") for c in cols])
+
+
+# ---- staging ----------------------------------------------------------------------------
+
+def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) -> int:
+    """Load all eight sources into staging; returns the run number.
+
+    With ``move_cursors=False`` every load stops after its data write, as if the job
+    had been stopped there; running the job again finishes the same run.
+    """
+    wh.ensure_tables(("stg",))
+    run = wh.last_run("stage") + 1
+    batch = batch_name(run)
+    stored = wh.cursors("stg")
+    given = _source_cursors(sources)
+
+    def cursor(name: str) -> dt.datetime:
+        return stored.get(name) or given.get(name) or DEFAULT_CURSOR
+
+    def advance(name: str, value) -> None:
+        if move_cursors:
+            wh.set_cursors("stg", {name: value or cursor(name)})
+
+    ranks = staging.stage_ranks(sources.bonus_ranks, wh.read("stg", "bonussystem_ranks", batch))
+    wh.write_batch(ranks.rows, "stg", "bonussystem_ranks", batch)
+    _write_rejects(wh, "stg", ranks.rejects, batch)
+
+    users = staging.stage_rekeyed_table(sources.bonus_users, wh.read("stg", "bonussystem_users", batch))
+    wh.write_batch(users, "stg", "bonussystem_users", batch)
+
+    events = staging.stage_outbox(sources.bonus_events, wh.read("stg", "bonussystem_events", batch))
+    wh.write_batch(events, "stg", "bonussystem_events", batch)
+
+    for name, source in DOCUMENT_CURSORS.items():
+        table, fields = DOCUMENT_TABLES[name]
+        docs = staging.stage_documents(sources.table(source), fields, cursor(name))
+        wh.write_batch(docs, "stg", table, batch)
+        advance(name, _max_in_batch(wh, "stg", table, batch, "update_ts"))
+
+    couriers = staging.stage_couriers(sources.courier_feed, wh.read("stg", "couriers", batch))
+    wh.write_batch(couriers.rows, "stg", "couriers", batch)
+    _write_rejects(wh, "stg", couriers.rejects, batch)
+
+    deliveries = staging.stage_deliveries(sources.delivery_feed, cursor(DELIVERY_CURSOR),
+                                          wh.read("stg", "delivery", batch))
+    wh.write_batch(deliveries.rows, "stg", "delivery", batch)
+    _write_rejects(wh, "stg", deliveries.rejects, batch)
+    advance(DELIVERY_CURSOR, _max_in_batch(wh, "stg", "delivery", batch, "order_ts"))
+
+    if move_cursors:
+        wh.finish_run("stage", run)
+    return run
+
+
+# ---- model ------------------------------------------------------------------------------
+
+def _new_staged(wh: Warehouse, table: str, after: str) -> DataFrame:
+    """Rows staged in batches after ``after`` (the last staging run the model has read)."""
+    return wh.read_raw("stg", table).where(F.col(BATCH) > F.lit(after)).drop(BATCH)
+
+
+def _pending(wh: Warehouse, table: str, run: int) -> DataFrame:
+    """Rows left unmatched by the previous model run."""
+    return wh.read_raw("dds", table).where(F.col(BATCH) == batch_name(run - 1)).drop(BATCH)
+
+
+def _store_dimension(wh: Warehouse, table: str, built: dims.Built, existing: DataFrame, batch: str) -> None:
+    keys, _ = TABLE_KEYS[("dds", table)]
+    wh.write_batch(_changed_rows(built.table, existing, keys), "dds", table, batch)
+    _write_rejects(wh, "dds", built.rejects, batch)
+
+
+def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) -> int:
+    """Build dimensions and facts from newly staged rows, retrying earlier unmatched rows."""
+    wh.ensure_tables(("dds",))
+    run = wh.last_run("model") + 1
+    batch = batch_name(run)
+    seen = batch_name(wh.last_run("model_input"))
+    staged_upto = batch_name(wh.last_run("stage"))
+    cursors = wh.cursors("dds")
+
+    def current(table: str) -> DataFrame:
+        return wh.read("dds", table, batch)
+
+    def new_docs(table: str) -> DataFrame:
+        return _new_staged(wh, table, seen)
+
+    restaurants_before = current("dm_restaurants")
+    built = dims.dim_restaurants(new_docs("ordersystem_restaurants"), restaurants_before)
+    _store_dimension(wh, "dm_restaurants", built, restaurants_before, batch)
+    restaurants = wh.read("dds", "dm_restaurants")
+
+    new_orders = new_docs("ordersystem_orders")
+    new_deliveries = _new_staged(wh, "delivery", seen)
+    times_before = current("dm_timestamps")
+    built = dims.dim_timestamps(new_orders, new_deliveries, times_before)
+    _store_dimension(wh, "dm_timestamps", built, times_before, batch)
+    times = wh.read("dds", "dm_timestamps")
+
+    users_before = current("dm_users")
+    built = dims.dim_users(new_docs("ordersystem_users"), users_before)
+    _store_dimension(wh, "dm_users", built, users_before, batch)
+    users = wh.read("dds", "dm_users")
+
+    couriers_before = current("dm_couriers")
+    built = dims.dim_couriers(_new_staged(wh, "couriers", seen), couriers_before)
+    _store_dimension(wh, "dm_couriers", built, couriers_before, batch)
+    couriers = wh.read("dds", "dm_couriers")
+
+    # Product versions come from every restaurant version newer than the products cursor.
+    products_mark = cursors.get(PRODUCTS_CURSOR) or DEFAULT_CURSOR
+    from tallyhouse.functions.times import time_literal
+    versions = sources.restaurant_docs.where(F.col("update_ts") > time_literal(products_mark))
+    products_before = current("dm_products")
+    built = dims.dim_products(versions, restaurants, products_before)
+    _store_dimension(wh, "dm_products", built, products_before, batch)
+    products = wh.read("dds", "dm_products")
+    unmatched = [built.unmatched]
+
+    order_candidates = new_orders.unionByName(_pending(wh, "pending_orders", run))
+    orders_before = current("dm_orders")
+    built = dims.dim_orders(order_candidates, users, restaurants, times, orders_before)
+    _store_dimension(wh, "dm_orders", built, orders_before, batch)
+    wh.write_batch(order_candidates.join(built.unmatched.select(F.col("row_key").alias("object_id")).distinct(),
+                                         "object_id", "left_semi"), "dds", "pending_orders", batch)
+    orders = wh.read("dds", "dm_orders")
+    unmatched.append(built.unmatched)
+
+    delivery_candidates = new_deliveries.unionByName(_pending(wh, "pending_deliveries", run))
+    deliveries_before = current("dm_delivery")
+    built = facts.fact_deliveries(delivery_candidates, couriers, times, deliveries_before)
+    _store_dimension(wh, "dm_delivery", built, deliveries_before, batch)
+    wh.write_batch(delivery_candidates.join(
+        built.unmatched.select(F.col("row_key").alias("order_id")).distinct(), "order_id", "left_semi"),
+        "dds", "pending_deliveries", batch)
+    unmatched.append(built.unmatched)
+
+    event_candidates = _new_staged(wh, "bonussystem_events", seen).unionByName(
+        _pending(wh, "pending_events", run))
+    sales_before = current("fct_product_sales")
+    built = facts.fact_product_sales(event_candidates, products, orders, sales_before)
+    _store_dimension(wh, "fct_product_sales", built, sales_before, batch)
+    waiting = built.unmatched.select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct()
+    wh.write_batch(event_candidates.join(waiting, "id", "left_semi"), "dds", "pending_events", batch)
+    unmatched.append(built.unmatched)
+
+    report = unmatched[0]
+    for u in unmatched[1:]:
+        report = report.unionByName(u)
+    wh.write_batch(report.distinct(), "dds", "unmatched", batch)
+
+    if move_cursors:
+        read_max = versions.agg(F.max("update_ts").alias("m")).collect()[0]["m"]
+        wh.set_cursors("dds", {PRODUCTS_CURSOR: read_max})
+        wh.finish_run("model_input", int(staged_upto))
+        wh.finish_run("model", run)
+    return run
+
+
+# ---- marts ------------------------------------------------------------------------------
+
+def build_marts(wh: Warehouse, ledger_as_of: dt.datetime, since: dt.datetime, as_of: dt.datetime) -> None:
+    """Rebuild the ledger's month and the settlement's date; failing rows go to rejects."""
+    wh.ensure_tables(("cdm",))
+    build_ledger(wh, ledger_as_of)
+    build_settlement(wh, since, as_of)
+
+
+def build_ledger(wh: Warehouse, as_of: dt.datetime) -> None:
+    rows = marts.courier_ledger(wh.read("dds", "dm_delivery"), wh.read("dds", "dm_timestamps"),
+                                wh.read("dds", "dm_couriers"), as_of)
+    start, _ = marts.previous_month(as_of)
+    period = f"{start.year:04d}-{start.month:02d}"
+    checked = marts.check_mart(rows, "courier_ledger")
+    wh.write_batch(checked.accepted.withColumn("settlement_period", F.lit(period)), "cdm", "dm_courier_ledger")
+    wh.write_batch(marts.mart_violations(rows, "courier_ledger").withColumn("source", F.lit("dm_courier_ledger")),
+                   "cdm", "rejects", period)
+
+
+def build_settlement(wh: Warehouse, since: dt.datetime, as_of: dt.datetime) -> None:
+    rows = marts.settlement_report(wh.read("dds", "dm_orders"), wh.read("dds", "dm_timestamps"),
+                                   wh.read("dds", "fct_product_sales"), wh.read("dds", "dm_restaurants"),
+                                   since, as_of)
+    checked = marts.check_mart(rows, "settlement")
+    wh.write_batch(checked.accepted, "cdm", "dm_settlement_report")
+    wh.write_batch(marts.mart_violations(rows, "settlement").withColumn("source", F.lit("dm_settlement_report")),
+                   "cdm", "rejects", as_of.date().isoformat())
+
+
+# ---- whole runs -------------------------------------------------------------------------
+
+def run_warehouse(wh: Warehouse, sources: SourceSet, ledger_as_of: dt.datetime, since: dt.datetime,
+                  as_of: dt.datetime, move_cursors: bool = True) -> None:
+    load_staging(wh, sources, move_cursors)
+    load_model(wh, sources, move_cursors)
+    build_marts(wh, ledger_as_of, since, as_of)
+
+
+def table_counts(wh: Warehouse, layers: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Row count of each stored table (only the counts reach the driver)."""
+    rows = [(table, wh.count(layer, table)) for layer, tables in layers for table in tables]
+    return wh.spark.createDataFrame(rows, "table_name string, rows long")

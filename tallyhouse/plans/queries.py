@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
 from tallyhouse.operators import documents, marts, reports, staging
+from tallyhouse.operators.merge import pick_per_key
+from tallyhouse.plans import pipeline
 from tallyhouse.plans.model import WarehouseModel
+from tallyhouse.plans.warehouse import Warehouse, batch_name
+from tallyhouse.session import scratch_path
 from tallyhouse.sources.cursors import DELIVERY_CURSOR, DOCUMENT_CURSORS
 from tallyhouse.sources.tables import SourceSet
 
@@ -311,3 +315,94 @@ def next_cursors(m: WarehouseModel, staged: dict[str, DataFrame]) -> DataFrame:
     return (out.join(F.broadcast(stored), "cursor_name", "left")
             .select("cursor_name", F.coalesce("staged_max", "stored", time_literal(DEFAULT_CURSOR))
                     .alias("cursor_value")))
+
+
+# ---- stored runs ------------------------------------------------------------------------
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in a fresh folder under the shared checkpoint area."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create all layers and tables of an empty warehouse; lists what now exists."""
+    return new_warehouse(spark).ensure_tables()
+
+
+def stage_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    pipeline.load_staging(wh, SourceSet(spark, folder))
+    return pipeline.table_counts(wh, [("stg", pipeline.STAGING_TABLES)])
+
+
+def model_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    sources = SourceSet(spark, folder)
+    pipeline.load_staging(wh, sources)
+    pipeline.load_model(wh, sources)
+    return pipeline.table_counts(wh, [("dds", pipeline.MODEL_TABLES)])
+
+
+def mart_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    pipeline.run_warehouse(wh, SourceSet(spark, folder), LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return pipeline.table_counts(wh, [("cdm", pipeline.MART_TABLES)])
+
+
+def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources to staging, model and marts in one run; returns the stored settlement."""
+    wh = new_warehouse(spark)
+    pipeline.run_warehouse(wh, SourceSet(spark, folder), LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return wh.read("cdm", "dm_settlement_report").select(*marts.SETTLEMENT_COLUMNS)
+
+
+ALL_TABLES = [("stg", pipeline.STAGING_TABLES), ("dds", pipeline.MODEL_TABLES), ("cdm", pipeline.MART_TABLES)]
+
+
+def warehouse_replay_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole warehouse run twice on unchanged sources; table sizes after the second run."""
+    wh = new_warehouse(spark)
+    sources = SourceSet(spark, folder)
+    for _ in range(2):
+        pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return pipeline.table_counts(wh, ALL_TABLES)
+
+
+def warehouse_restart_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A run stopped after every data write (before any cursor moves), then run again."""
+    wh = new_warehouse(spark)
+    sources = SourceSet(spark, folder)
+    pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF, move_cursors=False)
+    pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return pipeline.table_counts(wh, ALL_TABLES)
+
+
+def append_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged deliveries written twice under one batch id, read back: stored once."""
+    wh = new_warehouse(spark)
+    wh.ensure_tables(("stg",))
+    rows = model_for(spark, folder).staged_deliveries
+    for _ in range(2):
+        wh.write_batch(rows, "stg", "delivery", batch_name(1))
+    return wh.read("stg", "delivery").select(*staging.DELIVERY_COLUMNS)
+
+
+def mart_period_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the ledger for January, February, then January again; the stored ledger."""
+    wh = new_warehouse(spark)
+    sources = SourceSet(spark, folder)
+    pipeline.load_staging(wh, sources)
+    pipeline.load_model(wh, sources)
+    wh.ensure_tables(("cdm",))
+    for as_of in (LEDGER_AS_OF, dt.datetime(2024, 3, 10, 8, 30, 0), LEDGER_AS_OF):
+        pipeline.build_ledger(wh, as_of)
+    return wh.read("cdm", "dm_courier_ledger").select(*marts.LEDGER_COLUMNS)
+
+
+def legacy_stage_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable legacy documents re-staged as valid JSON envelopes."""
+    parsed = documents.normalize_legacy_payloads(SourceSet(spark, folder).legacy_stage)
+    readable = parsed.where("readable")
+    latest = pick_per_key(readable, ["collection", "object_id"], ["update_ts", "id"], latest=True,
+                          keep=["update_ts", "id", "payload"])
+    return latest.select("collection", "object_id", F.col("payload").alias("object_value"), "update_ts")

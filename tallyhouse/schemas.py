@@ -94,6 +94,13 @@ TABLES: dict[str, dict[str, T.StructType]] = {
                                     ("bonus_grant", M2)),
         "unmatched": struct(("target", S), ("row_key", S), ("missing", S)),
         "rejects": struct(("source", S), ("row_key", S), ("rules", T.ArrayType(S)), ("payload", S)),
+        # Staged rows a lookup could not match yet, kept per run and retried by the next.
+        "pending_orders": ENVELOPE,
+        "pending_deliveries": struct(
+            ("order_id", S), ("order_ts", TS), ("delivery_id", S), ("courier_id", S), ("address", S),
+            ("delivery_ts", TS), ("rate", I), ("sum", M6), ("tip_sum", M6), ("fetched_at", TS)),
+        "pending_events": struct(("id", L), ("event_ts", TS), ("event_type", S), ("event_value", S)),
+        "srv_etl_settings": struct(("workflow_settings", S), ("workflow_key", TS)),
     },
     "cdm": {
         "dm_courier_ledger": struct(
