@@ -31,6 +31,8 @@ class Built:
     table: DataFrame
     rejects: DataFrame | None = None
     unmatched: DataFrame | None = None
+    # Rows this load adds or changes (what an incremental writer stores).
+    delta: DataFrame | None = None
 
 
 def _max_id(existing: DataFrame | None) -> int:
@@ -48,16 +50,22 @@ def number_new_keys(new_rows: DataFrame, existing: DataFrame | None, keys: list[
 
 
 def with_ids(changes: DataFrame, existing: DataFrame | None, keys: list[str], update: list[str],
-             columns: list[str]) -> DataFrame:
-    """Upsert ``changes`` into ``existing``: known keys keep their id and take ``update``."""
+             columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Upsert ``changes`` into ``existing``: known keys keep their id and take ``update``.
+
+    Returns the next snapshot and the rows that changed or are new.
+    """
     fresh = number_new_keys(changes, existing, keys).select(*columns)
     if existing is None:
-        return fresh
+        return fresh, fresh
     known = (existing.alias("t").join(changes.alias("c"), keys, "left")
              .select(*[F.col(k) for k in keys],
                      *[(F.coalesce(F.col(f"c.{c}"), F.col(f"t.{c}")) if c in update else F.col(f"t.{c}")).alias(c)
-                       for c in columns if c not in keys]))
-    return known.select(*columns).unionByName(fresh)
+                       for c in columns if c not in keys],
+                     F.col(f"c.{update[0]}").isNotNull().alias("_touched")))
+    table = known.select(*columns).unionByName(fresh)
+    delta = known.where("_touched").select(*columns).unionByName(fresh)
+    return table, delta
 
 
 # ---- restaurants ----------------------------------------------------------------------
@@ -73,8 +81,8 @@ def dim_restaurants(staged: DataFrame, existing: DataFrame | None = None) -> Bui
         F.col("object_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"),
         F.col("update_ts").alias("active_from"), time_literal(OPEN_END).alias("active_to"))
     cols = ["id", "restaurant_id", "restaurant_name", "active_from", "active_to"]
-    table = with_ids(changes, existing, ["restaurant_id"], ["restaurant_name", "active_from"], cols)
-    return Built(table, as_rejects(checked.rejected, "dm_restaurants", F.col("object_id")))
+    table, delta = with_ids(changes, existing, ["restaurant_id"], ["restaurant_name", "active_from"], cols)
+    return Built(table, as_rejects(checked.rejected, "dm_restaurants", F.col("object_id")), delta=delta)
 
 
 # ---- timestamps -----------------------------------------------------------------------
@@ -100,11 +108,11 @@ def dim_timestamps(staged_orders: DataFrame, staged_deliveries: DataFrame,
         "ts", F.year("ts").cast("short").alias("year"), F.month("ts").cast("short").alias("month"),
         F.dayofmonth("ts").cast("short").alias("day"), F.date_format("ts", "HH:mm:ss").alias("time"),
         F.to_date("ts").alias("date"), F.col("special_mark").cast("int").alias("special_mark"))
-    fresh = number_new_keys(rows, existing, ["ts", "special_mark"])
     cols = ["id", "ts", "year", "month", "day", "time", "date", "special_mark"]
-    table = fresh.select(*cols) if existing is None else existing.select(*cols).unionByName(fresh.select(*cols))
+    fresh = number_new_keys(rows, existing, ["ts", "special_mark"]).select(*cols)
+    table = fresh if existing is None else existing.select(*cols).unionByName(fresh)
     return Built(table, as_rejects(checked.rejected, "dm_timestamps",
-                                   F.concat_ws("|", F.col("ts").cast("string"), F.col("special_mark"))))
+                                   F.concat_ws("|", F.col("ts").cast("string"), F.col("special_mark"))), delta=fresh)
 
 
 # ---- users ----------------------------------------------------------------------------
@@ -122,8 +130,8 @@ def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     changes = winners.select(F.col("object_id").alias("user_id"), F.col("name").alias("user_name"),
                              F.col("login").alias("user_login"))
     cols = ["id", "user_id", "user_name", "user_login"]
-    table = with_ids(changes, existing, ["user_login"], ["user_id", "user_name"], cols)
-    return Built(table, as_rejects(checked.rejected, "dm_users", F.col("object_id")))
+    table, delta = with_ids(changes, existing, ["user_login"], ["user_id", "user_name"], cols)
+    return Built(table, as_rejects(checked.rejected, "dm_users", F.col("object_id")), delta=delta)
 
 
 # ---- couriers -------------------------------------------------------------------------
@@ -132,10 +140,10 @@ def dim_couriers(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     """One row per courier; a courier keeps the first name it was staged with."""
     first = pick_per_key(staged.select("courier_id", "courier_name", "fetched_at"),
                          ["courier_id"], ["fetched_at"], latest=False)
-    fresh = number_new_keys(first.select("courier_id", "courier_name"), existing, ["courier_id"])
     cols = ["id", "courier_id", "courier_name"]
-    table = fresh.select(*cols) if existing is None else existing.select(*cols).unionByName(fresh.select(*cols))
-    return Built(table)
+    fresh = number_new_keys(first.select("courier_id", "courier_name"), existing, ["courier_id"]).select(*cols)
+    table = fresh if existing is None else existing.select(*cols).unionByName(fresh)
+    return Built(table, delta=fresh)
 
 
 # ---- products -------------------------------------------------------------------------
@@ -164,20 +172,23 @@ def dim_products(restaurant_versions: DataFrame, restaurants: DataFrame,
     if existing is not None:
         opened = opened.join(existing.select("product_id", "active_from"), ["product_id", "active_from"],
                              "left_anti")
-        history = existing.select(*[c for c in cols if c != "active_to"]).unionByName(
-            opened.withColumn("id", F.lit(None).cast("long")))
+        history = existing.select(*cols).withColumnRenamed("active_to", "_old_to").unionByName(
+            opened.withColumn("id", F.lit(None).cast("long")).withColumn("_old_to", F.lit(None).cast("timestamp_ntz")))
     else:
-        history = opened.withColumn("id", F.lit(None).cast("long"))
+        history = (opened.withColumn("id", F.lit(None).cast("long"))
+                   .withColumn("_old_to", F.lit(None).cast("timestamp_ntz")))
     w = Window.partitionBy("product_id").orderBy("active_from")
     closed = history.withColumn("active_to", F.lead("active_from", 1, None).over(w))
     closed = closed.withColumn("active_to", F.coalesce("active_to", time_literal(OPEN_END)))
     known = closed.where(F.col("id").isNotNull())
-    fresh = assign_ids(closed.where(F.col("id").isNull()).drop("id"), ["product_id", "active_from"],
+    fresh = assign_ids(closed.where(F.col("id").isNull()).drop("id", "_old_to"), ["product_id", "active_from"],
                        start=_max_id(existing))
     table = known.select(*cols).unionByName(fresh.select(*cols))
+    delta = known.where(~F.col("active_to").eqNullSafe(F.col("_old_to"))).select(*cols).unionByName(
+        fresh.select(*cols))
     rejects = as_rejects(checked.rejected, "dm_products",
                          F.concat_ws("|", "restaurant_id", F.col("update_ts").cast("string"), F.col("pos")))
-    return Built(table, rejects, resolved.unmatched)
+    return Built(table, rejects, resolved.unmatched, delta)
 
 
 # ---- orders ---------------------------------------------------------------------------
@@ -208,5 +219,5 @@ def dim_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame, time
         F.col("restaurant_sid").alias("restaurant_id"), F.col("timestamp_sid").alias("timestamp_id"),
         F.col("final_status").alias("order_status"))
     cols = ["id", "order_key", "user_id", "restaurant_id", "timestamp_id", "order_status"]
-    table = with_ids(changes, existing, ["order_key"], ["order_status"], cols)
-    return Built(table, as_rejects(checked.rejected, "dm_orders", F.col("object_id")), resolved.unmatched)
+    table, delta = with_ids(changes, existing, ["order_key"], ["order_status"], cols)
+    return Built(table, as_rejects(checked.rejected, "dm_orders", F.col("object_id")), resolved.unmatched, delta)

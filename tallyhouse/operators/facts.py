@@ -41,7 +41,7 @@ def fact_deliveries(staged: DataFrame, couriers: DataFrame, timestamps: DataFram
         F.col("sum").alias("order_sum"), "tip_sum")
     fresh = number_new_keys(rows, existing, ["order_id"]).select(*DELIVERY_FACT_COLUMNS)
     table = fresh if existing is None else existing.select(*DELIVERY_FACT_COLUMNS).unionByName(fresh)
-    return Built(table, None, resolved.unmatched)
+    return Built(table, None, resolved.unmatched, fresh)
 
 
 def sale_lines(events: DataFrame, since: dt.datetime = SALES_START):
@@ -100,4 +100,4 @@ def fact_product_sales(events: DataFrame, products: DataFrame, orders: DataFrame
     rejects = as_rejects(rejected, "fct_product_sales", F.concat_ws("|", "event_id", "pos")).unionByName(
         as_rejects(unreadable.withColumn("violations", F.array(F.lit("payload_unreadable"))),
                    "bonus_events", F.col("id")))
-    return Built(table, rejects, resolved.unmatched)
+    return Built(table, rejects, resolved.unmatched, fresh)

@@ -164,8 +164,15 @@ def first_delivery_per_order(accepted: DataFrame) -> DataFrame:
                         keep=["fetched_at", *[c for c in DELIVERY_COLUMNS if c != "order_id"]])
 
 
-def stage_deliveries(feed: DataFrame, cursor: dt.datetime | None, staged: DataFrame | None = None) -> StagedBatch:
-    """Deliveries ordered after the cursor, one per order id not staged yet; bad rows refused."""
+def stage_deliveries(feed: DataFrame, cursor: dt.datetime | None, staged: DataFrame | None = None,
+                     lookback: dt.timedelta | None = None) -> StagedBatch:
+    """Deliveries ordered after the cursor, one per order id not staged yet; bad rows refused.
+
+    ``lookback`` re-reads that far behind the cursor, so that deliveries the feed
+    returned late are still caught; order ids already staged are never staged twice.
+    """
+    if cursor is not None and lookback is not None:
+        cursor = cursor - lookback
     checked = check_deliveries(feed, cursor)
     first = first_delivery_per_order(checked.accepted)
     rows = insert_if_absent(first, staged, ["order_id"]).select(*DELIVERY_COLUMNS, "fetched_at")

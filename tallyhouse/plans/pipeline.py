@@ -124,9 +124,20 @@ def _pending(wh: Warehouse, table: str, run: int) -> DataFrame:
     return wh.read_raw("dds", table).where(F.col(BATCH) == batch_name(run - 1)).drop(BATCH)
 
 
+def _store_unmatched(wh: Warehouse, built: dims.Built, batch: str) -> DataFrame:
+    """Write a load's unmatched rows as this run's batch and return them as stored."""
+    wh.write_batch(built.unmatched.distinct(), "dds", "unmatched", batch)
+    return wh.read_raw("dds", "unmatched").where(F.col(BATCH) == batch)
+
+
 def _store_dimension(wh: Warehouse, table: str, built: dims.Built, existing: DataFrame, batch: str) -> None:
-    keys, _ = TABLE_KEYS[("dds", table)]
-    wh.write_batch(_changed_rows(built.table, existing, keys), "dds", table, batch)
+    """Write the rows a load added or changed as this run's batch."""
+    if built.delta is not None:
+        rows = built.delta
+    else:
+        keys, _ = TABLE_KEYS[("dds", table)]
+        rows = _changed_rows(built.table, existing, keys)
+    wh.write_batch(rows, "dds", table, batch)
     _write_rejects(wh, "dds", built.rejects, batch)
 
 
@@ -175,39 +186,34 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) ->
     built = dims.dim_products(versions, restaurants, products_before)
     _store_dimension(wh, "dm_products", built, products_before, batch)
     products = wh.read("dds", "dm_products")
-    unmatched = [built.unmatched]
+    _store_unmatched(wh, built, batch)
 
     order_candidates = new_orders.unionByName(_pending(wh, "pending_orders", run))
     orders_before = current("dm_orders")
     built = dims.dim_orders(order_candidates, users, restaurants, times, orders_before)
     _store_dimension(wh, "dm_orders", built, orders_before, batch)
-    wh.write_batch(order_candidates.join(built.unmatched.select(F.col("row_key").alias("object_id")).distinct(),
+    missed = _store_unmatched(wh, built, batch).where(F.col("target") == "dim_orders")
+    wh.write_batch(order_candidates.join(missed.select(F.col("row_key").alias("object_id")).distinct(),
                                          "object_id", "left_semi"), "dds", "pending_orders", batch)
     orders = wh.read("dds", "dm_orders")
-    unmatched.append(built.unmatched)
 
     delivery_candidates = new_deliveries.unionByName(_pending(wh, "pending_deliveries", run))
     deliveries_before = current("dm_delivery")
     built = facts.fact_deliveries(delivery_candidates, couriers, times, deliveries_before)
     _store_dimension(wh, "dm_delivery", built, deliveries_before, batch)
+    missed = _store_unmatched(wh, built, batch).where(F.col("target") == "fact_deliveries")
     wh.write_batch(delivery_candidates.join(
-        built.unmatched.select(F.col("row_key").alias("order_id")).distinct(), "order_id", "left_semi"),
+        missed.select(F.col("row_key").alias("order_id")).distinct(), "order_id", "left_semi"),
         "dds", "pending_deliveries", batch)
-    unmatched.append(built.unmatched)
 
     event_candidates = _new_staged(wh, "bonussystem_events", seen).unionByName(
         _pending(wh, "pending_events", run))
     sales_before = current("fct_product_sales")
     built = facts.fact_product_sales(event_candidates, products, orders, sales_before)
     _store_dimension(wh, "fct_product_sales", built, sales_before, batch)
-    waiting = built.unmatched.select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct()
+    missed = _store_unmatched(wh, built, batch).where(F.col("target") == "fact_product_sales")
+    waiting = missed.select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct()
     wh.write_batch(event_candidates.join(waiting, "id", "left_semi"), "dds", "pending_events", batch)
-    unmatched.append(built.unmatched)
-
-    report = unmatched[0]
-    for u in unmatched[1:]:
-        report = report.unionByName(u)
-    wh.write_batch(report.distinct(), "dds", "unmatched", batch)
 
     if move_cursors:
         read_max = versions.agg(F.max("update_ts").alias("m")).collect()[0]["m"]

@@ -10,7 +10,8 @@ key. Cursors and run counters are tiny tables rewritten from values.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ TABLE_KEYS: dict[tuple[str, str], tuple[list[str], str]] = {
     ("dds", "fct_product_sales"): (["event_id", "pos"], "append"),
 }
 SNAPSHOTS = {"srv_etl_settings"}
-PARTITIONED_BY_SOURCE = {"rejects": "source"}
+PARTITIONED_BY_SOURCE = {"rejects": "source", "unmatched": "target"}
 CURSOR_SCHEMA = T.StructType([T.StructField("workflow_settings", T.StringType()),
                               T.StructField("workflow_key", T.TimestampNTZType())])
 RUN_SCHEMA = T.StructType([T.StructField("job", T.StringType()), T.StructField("last_run", T.LongType())])
@@ -52,6 +53,8 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _ensured: set = field(default_factory=set)
+    _runs: dict = field(default_factory=dict)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -78,15 +81,25 @@ class Warehouse:
 
         Returns one row per table: layer, table name and its number of columns.
         """
-        rows = []
+        rows, missing = [], []
         for layer in layers:
             for table in TABLES[layer]:
-                schema, parts = self.table_schema(layer, table)
-                writer = self.spark.createDataFrame([], schema).write.mode("ignore")
-                if parts:
-                    writer = writer.partitionBy(*parts)
-                writer.parquet(self.path(layer, table))
                 rows.append((layer, table, len(TABLES[layer][table].fields)))
+                if (layer, table) not in self._ensured:
+                    missing.append((layer, table))
+
+        def create(item: tuple[str, str]) -> None:
+            layer, table = item
+            schema, parts = self.table_schema(layer, table)
+            writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+            if parts:
+                writer = writer.partitionBy(*parts)
+            writer.parquet(self.path(layer, table))
+
+        # Creating an empty table is one small job each; submit them side by side.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(create, missing))
+        self._ensured.update(missing)
         return self.spark.createDataFrame(rows, "layer string, table_name string, columns int")
 
     # ---- reading --------------------------------------------------------------------
@@ -134,14 +147,18 @@ class Warehouse:
          .parquet(self.path(layer, "srv_etl_settings")))
 
     def last_run(self, job: str) -> int:
+        if job in self._runs:
+            return self._runs[job]
         path = f"{self.root.rstrip('/')}/_runs/{job}"
         (self.spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(path))
         rows = self.spark.read.schema(RUN_SCHEMA).parquet(path).collect()
-        return max((r["last_run"] for r in rows), default=0)
+        self._runs[job] = max((r["last_run"] for r in rows), default=0)
+        return self._runs[job]
 
     def finish_run(self, job: str, run: int) -> None:
         path = f"{self.root.rstrip('/')}/_runs/{job}"
         self.spark.createDataFrame([(job, run)], RUN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        self._runs[job] = run
 
     def count(self, layer: str, table: str) -> int:
         if table == "srv_etl_settings":
