@@ -87,19 +87,21 @@ def dim_restaurants(staged: DataFrame, existing: DataFrame | None = None) -> Bui
 
 # ---- timestamps -----------------------------------------------------------------------
 
-def timestamp_events(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
+def timestamp_events(staged_orders: DataFrame | None, staged_deliveries: DataFrame) -> DataFrame:
     """Every order time (mark 0: update time and parsed order date) and delivery time (mark 1)."""
+    deliveries = staged_deliveries.where(F.col("delivery_ts").isNotNull()).select(
+        truncate_to_second("delivery_ts").alias("ts"), F.lit(DELIVERY_MARK).alias("special_mark"))
+    if staged_orders is None:
+        return deliveries
     date = F.get_json_object("object_value", "$.date")
     orders = staged_orders.select(
         F.explode(F.array(F.col("update_ts"), parse_text_time(date))).alias("ts"))
     orders = orders.where(F.col("ts").isNotNull()).select(
         truncate_to_second("ts").alias("ts"), F.lit(ORDER_MARK).alias("special_mark"))
-    deliveries = staged_deliveries.where(F.col("delivery_ts").isNotNull()).select(
-        truncate_to_second("delivery_ts").alias("ts"), F.lit(DELIVERY_MARK).alias("special_mark"))
     return orders.unionByName(deliveries)
 
 
-def dim_timestamps(staged_orders: DataFrame, staged_deliveries: DataFrame,
+def dim_timestamps(staged_orders: DataFrame | None, staged_deliveries: DataFrame,
                    existing: DataFrame | None = None) -> Built:
     """One row per (second, mark); a year outside 2022..2499 is refused."""
     seconds = timestamp_events(staged_orders, staged_deliveries).distinct()

@@ -39,6 +39,7 @@ TABLE_KEYS: dict[tuple[str, str], tuple[list[str], str]] = {
     ("dds", "dm_couriers"): (["courier_id"], "append"),
     ("dds", "dm_delivery"): (["order_id"], "append"),
     ("dds", "fct_product_sales"): (["event_id", "pos"], "append"),
+    ("cdm", "courier_ledger_live"): (["courier_key", "settlement_year", "settlement_month"], "upsert"),
 }
 SNAPSHOTS = {"srv_etl_settings"}
 PARTITIONED_BY_SOURCE = {"rejects": "source", "unmatched": "target"}
@@ -65,7 +66,7 @@ class Warehouse:
         base = TABLES[layer][table]
         if table in SNAPSHOTS:
             return base, []
-        if layer == "cdm" and table != "rejects":
+        if layer == "cdm" and table in ("dm_courier_ledger", "dm_settlement_report"):
             part = "settlement_period" if table == "dm_courier_ledger" else "settlement_date"
             if part in base.fieldNames():
                 return base, [part]

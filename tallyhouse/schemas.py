@@ -112,6 +112,11 @@ TABLES: dict[str, dict[str, T.StructType]] = {
             ("orders_total_sum", M2), ("orders_bonus_payment_sum", M2), ("orders_bonus_granted_sum", M2),
             ("order_processing_fee", M2), ("restaurant_reward_sum", M2)),
         "rejects": struct(("mart", S), ("row_key", S), ("rule", S)),
+        # Ledger kept current by a stream: one row per (courier, month), latest version wins.
+        "courier_ledger_live": struct(
+            ("courier_key", S), ("courier_name", S), ("settlement_year", I), ("settlement_month", I),
+            ("orders_count", I), ("orders_total_sum", M2), ("rate_avg", M2), ("order_processing_fee", M2),
+            ("courier_order_sum", M2), ("courier_tips_sum", M2), ("courier_reward_sum", M2)),
     },
 }
 
