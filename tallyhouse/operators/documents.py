@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.money import to_money6
 from tallyhouse.functions.times import parse_text_time, parse_whole_second_time
 from tallyhouse.operators.merge import pick_per_key
-from tallyhouse.schemas import PAYMENT
+from tallyhouse.schemas import BONUS_TRANSACTION
 
 # Repairs for payloads written by the old loader, applied in this order: unwrap
 # ObjectId("x") to "x"; turn datetime.datetime(a) into the list [a]; drop the quote
@@ -152,24 +153,39 @@ def order_status_history(orders: DataFrame) -> DataFrame:
 # ---- outbox payloads ------------------------------------------------------------------
 
 def bonus_transactions(events: DataFrame) -> DataFrame:
-    """``bonus_transaction`` events with their payload parsed; ``readable`` tells if it was JSON."""
-    v = F.try_parse_json("event_value")
+    """``bonus_transaction`` events with their payload parsed by schema.
+
+    ``readable`` is false when the payload is not valid JSON (the parser sets the
+    corrupt-record column); amounts are read wide and rounded by the callers.
+    """
+    schema = T.StructType(BONUS_TRANSACTION.fields + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json("event_value", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     tx = events.where(F.col("event_type") == "bonus_transaction").select(
-        F.col("id").alias("event_id"), "event_ts", "event_value", v.alias("v"))
+        F.col("id").alias("event_id"), "event_ts", "event_value", parsed.alias("j"))
+    readable = F.col("j").isNotNull() & F.col("j._corrupt").isNull()
     return tx.select(
-        "event_id", "event_ts", "event_value", F.col("v").isNotNull().alias("readable"),
-        F.try_variant_get("v", "$.user_id", "string").alias("user_key"),
-        F.try_variant_get("v", "$.order_id", "string").alias("order_key"),
-        F.try_variant_get("v", "$.order_date", "string").alias("order_date_text"),
-        F.try_variant_get("v", "$.product_payments", f"array<{PAYMENT.simpleString()}>").alias("payments"))
-
-
-def explode_product_payments(events: DataFrame) -> DataFrame:
-    """One row per product payment of each readable bonus transaction."""
-    tx = bonus_transactions(events).where("readable")
-    return (tx.select("event_id", "user_key", "order_key",
-                      parse_whole_second_time("order_date_text").alias("order_date"),
-                      F.posexplode("payments").alias("pos", "p"))
+        "event_id", "event_ts", "event_value", readable.alias("readable"),
+        F.when(readable, F.col("j.user_id")).alias("user_key"),
+        F.when(readable, F.col("j.order_id")).alias("order_key"),
+        F.when(readable, F.col("j.order_date")).alias("order_date_text"),
+        F.when(readable, F.col("j.product_payments")).alias("payments"))
+
+
+def explode_product_payments(events: DataFrame, since: Column | None = None) -> DataFrame:
+    """One row per product payment of each readable bonus transaction.
+
+    With ``since``, only transactions ordered after that time. Conditions are put
+    inside the generator's argument (and empty results removed above it) so that
+    no filter on parsed fields is pushed below the parse, which would parse each
+    payload once per condition.
+    """
+    tx = bonus_transactions(events).select(
+        "event_id", "user_key", "order_key", parse_whole_second_time("order_date_text").alias("order_date"),
+        "payments")
+    payments = F.col("payments") if since is None else F.when(F.col("order_date") > since, F.col("payments"))
+    return (tx.select("event_id", "user_key", "order_key", "order_date",
+                      F.posexplode_outer(payments).alias("pos", "p"))
+            .where(F.col("pos").isNotNull())
             .select("event_id", F.col("pos").cast("int").alias("pos"), "user_key", "order_key", "order_date",
                     F.col("p.product_id").alias("product_id"), F.col("p.product_name").alias("product_name"),
                     F.col("p.quantity").alias("quantity"), to_money6(F.col("p.price")).alias("price"),

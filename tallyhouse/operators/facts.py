@@ -53,7 +53,7 @@ def sale_lines(events: DataFrame, since: dt.datetime = SALES_START):
     tx = bonus_transactions(events)
     unreadable = tx.where(~F.col("readable")).select(
         F.col("event_id").alias("id"), "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value")
-    lines = explode_product_payments(events).where(F.col("order_date") > time_literal(since))
+    lines = explode_product_payments(events, since=time_literal(since))
     measured = lines.select(
         "event_id", "pos", "order_key", "order_date", "product_id",
         F.col("quantity").alias("count"), to_money(F.col("price")).alias("price"),

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import scratch_path
+
 _POS_MASK = (1 << 33) - 1
 
 
@@ -22,13 +24,20 @@ def _partitions(df: DataFrame) -> int:
 
 
 def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
-    """Range-partition and sort on ``order`` and pin the result with a reliable checkpoint."""
+    """Range-partition and sort on ``order``, tag each row with its partition and position,
+    and pin the result by writing it once to the shared checkpoint folder.
+
+    Writing the tags as columns keeps them fixed however the files are read back,
+    and computes the input once (a reliable ``checkpoint()`` would compute it twice).
+    """
     n = partitions or _partitions(df)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    pinned = ordered.checkpoint(eager=True)
-    # Position of each row inside its (sorted) partition, read from the pinned data.
-    return (pinned.withColumn("_part", F.spark_partition_id())
-            .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
+    tagged = (ordered.withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
+    spark = df.sparkSession
+    path = scratch_path(spark, "ranked")
+    tagged.write.parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id", start: int | Column = 0,
