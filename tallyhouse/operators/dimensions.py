@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.times import OPEN_END, parse_text_time, time_literal, truncate_to_second
 from tallyhouse.operators.documents import explode_menu, menu_item_rules, menu_listings
@@ -18,7 +19,12 @@ from tallyhouse.operators.keys import assign_ids
 from tallyhouse.operators.lookups import Lookup, resolve
 from tallyhouse.operators.merge import pick_per_key
 from tallyhouse.operators.quality import as_rejects, check_rows
-from tallyhouse.schemas import ORDER_PAYLOAD, RESTAURANT_PAYLOAD, USER_PAYLOAD
+from tallyhouse.schemas import USER_PAYLOAD, struct
+
+# The payload fields the order and restaurant dimensions read.
+ORDER_KEYS = struct(("restaurant", T.StructType([T.StructField("id", T.StringType())])), ("date", T.StringType()),
+                    ("user", T.StructType([T.StructField("id", T.StringType())])), ("final_status", T.StringType()))
+RESTAURANT_NAME = struct(("name", T.StringType()))
 
 MIN_YEAR, MAX_YEAR = 2022, 2499
 ORDER_MARK, DELIVERY_MARK = 0, 1
@@ -68,14 +74,37 @@ def with_ids(changes: DataFrame, existing: DataFrame | None, keys: list[str], up
     return table, delta
 
 
+# ---- document fields ------------------------------------------------------------------
+# Builders accept staged documents either as envelopes (object_id, object_value JSON,
+# update_ts), as stored in staging, or as typed document rows (_id, fields..., update_ts).
+
+def _typed(staged: DataFrame, payload: T.StructType) -> DataFrame:
+    if "object_value" in staged.columns:
+        return staged.select("object_id", "update_ts", F.from_json("object_value", payload).alias("p")).select(
+            "object_id", "update_ts", *[F.col(f"p.{f.name}").alias(f.name) for f in payload.fields])
+    return staged.select(F.col("_id").alias("object_id"), "update_ts", *[f.name for f in payload.fields])
+
+
+def order_fields(staged: DataFrame) -> DataFrame:
+    """object_id, update_ts, restaurant_key, user_key, date_text, final_status."""
+    return _typed(staged, ORDER_KEYS).select(
+        "object_id", "update_ts", F.col("restaurant.id").alias("restaurant_key"), F.col("user.id").alias("user_key"),
+        F.col("date").alias("date_text"), "final_status")
+
+
+def restaurant_fields(staged: DataFrame) -> DataFrame:
+    return _typed(staged, RESTAURANT_NAME)
+
+
+def user_fields(staged: DataFrame) -> DataFrame:
+    return _typed(staged, USER_PAYLOAD)
+
+
 # ---- restaurants ----------------------------------------------------------------------
 
 def dim_restaurants(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     """One row per restaurant with its latest name (overwritten in place)."""
-    parsed = staged.select("object_id", "update_ts",
-                           F.from_json("object_value", RESTAURANT_PAYLOAD).alias("p"))
-    latest = pick_per_key(parsed.select("object_id", "update_ts", F.col("p.name").alias("name")),
-                          ["object_id"], ["update_ts"], latest=True)
+    latest = pick_per_key(restaurant_fields(staged), ["object_id"], ["update_ts"], latest=True)
     checked = check_rows(latest, [("name_null", F.col("name").isNull())])
     changes = checked.accepted.select(
         F.col("object_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"),
@@ -93,9 +122,8 @@ def timestamp_events(staged_orders: DataFrame | None, staged_deliveries: DataFra
         truncate_to_second("delivery_ts").alias("ts"), F.lit(DELIVERY_MARK).alias("special_mark"))
     if staged_orders is None:
         return deliveries
-    date = F.get_json_object("object_value", "$.date")
-    orders = staged_orders.select(
-        F.explode(F.array(F.col("update_ts"), parse_text_time(date))).alias("ts"))
+    orders = order_fields(staged_orders).select(
+        F.explode(F.array(F.col("update_ts"), parse_text_time("date_text"))).alias("ts"))
     orders = orders.where(F.col("ts").isNotNull()).select(
         truncate_to_second("ts").alias("ts"), F.lit(ORDER_MARK).alias("special_mark"))
     return orders.unionByName(deliveries)
@@ -121,10 +149,7 @@ def dim_timestamps(staged_orders: DataFrame | None, staged_deliveries: DataFrame
 
 def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     """One row per login: the latest staged user (by update time, then id) holding it wins."""
-    parsed = staged.select("object_id", "update_ts", F.from_json("object_value", USER_PAYLOAD).alias("p"))
-    latest = pick_per_key(parsed.select("object_id", "update_ts", F.col("p.name").alias("name"),
-                                        F.col("p.login").alias("login")),
-                          ["object_id"], ["update_ts"], latest=True)
+    latest = pick_per_key(user_fields(staged), ["object_id"], ["update_ts"], latest=True)
     checked = check_rows(latest, [("name_null", F.col("name").isNull()),
                                   ("login_null", F.col("login").isNull())])
     winners = pick_per_key(checked.accepted, ["login"], ["update_ts", "object_id"], latest=True,
@@ -198,11 +223,7 @@ def dim_products(restaurant_versions: DataFrame, restaurants: DataFrame,
 def dim_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame,
                existing: DataFrame | None = None) -> Built:
     """Orders with their user, restaurant and order-time ids and their latest status."""
-    parsed = staged.select("object_id", "update_ts", F.from_json("object_value", ORDER_PAYLOAD).alias("p"))
-    latest = pick_per_key(parsed.select(
-        "object_id", "update_ts", F.col("p.restaurant.id").alias("restaurant_key"),
-        F.col("p.user.id").alias("user_key"), F.col("p.date").alias("date_text"),
-        F.col("p.final_status").alias("final_status")), ["object_id"], ["update_ts"], latest=True)
+    latest = pick_per_key(order_fields(staged), ["object_id"], ["update_ts"], latest=True)
     typed = latest.withColumn("order_ts", parse_text_time("date_text"))
     checked = check_rows(typed, [
         ("date_unparsable", F.col("order_ts").isNull()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +32,18 @@ def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None
     and computes the input once (a reliable ``checkpoint()`` would compute it twice).
     """
     n = partitions or _partitions(df)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The range partitioner samples its input before the shuffle; keep the input so
+    # that it is computed once for both (spilling to disk when it does not fit).
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
     spark = df.sparkSession
     path = scratch_path(spark, "ranked")
-    tagged.write.parquet(path)
+    try:
+        tagged.write.parquet(path)
+    finally:
+        source.unpersist()
     return spark.read.schema(tagged.schema).parquet(path)
 
 

@@ -97,11 +97,16 @@ def stage_documents(docs: DataFrame, fields: tuple[str, ...], cursor: dt.datetim
     With ``cap``, only the oldest ``cap`` versions (and ties on the last time) are
     taken, so that a backlog is worked off in order and nothing is skipped.
     """
+    return document_envelope(latest_documents(docs, fields, cursor, cap), fields)
+
+
+def latest_documents(docs: DataFrame, fields: tuple[str, ...], cursor: dt.datetime,
+                     cap: int | None = None) -> DataFrame:
+    """The latest version of each document changed after ``cursor``, with its typed fields."""
     newer = docs.where(F.col("update_ts") > time_literal(cursor))
     if cap is not None:
         newer = capped_versions(newer, cap)
-    latest = pick_per_key(newer, ["_id"], ["update_ts"], latest=True, keep=["update_ts", *fields])
-    return document_envelope(latest, fields)
+    return pick_per_key(newer, ["_id"], ["update_ts"], latest=True, keep=["update_ts", *fields])
 
 
 def capped_versions(docs: DataFrame, cap: int) -> DataFrame:

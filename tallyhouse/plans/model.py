@@ -34,20 +34,33 @@ class WarehouseModel:
         return cursor_value(self.cursors, name)
 
     # -- staging ---------------------------------------------------------------------
+    # Latest document versions after each cursor, typed; the staged envelopes wrap them.
     @cached_property
-    def staged_orders(self) -> DataFrame:
-        return staging.stage_documents(self.sources.order_docs, staging.ORDER_FIELDS,
-                                       self.cursor("ordersystem_orders"))
+    def latest_orders(self) -> DataFrame:
+        return staging.latest_documents(self.sources.order_docs, staging.ORDER_FIELDS,
+                                        self.cursor("ordersystem_orders"))
 
     @cached_property
-    def staged_restaurants(self) -> DataFrame:
-        return staging.stage_documents(self.sources.restaurant_docs, staging.RESTAURANT_FIELDS,
-                                       self.cursor("ordersystem_restaurants"))
+    def latest_restaurants(self) -> DataFrame:
+        return staging.latest_documents(self.sources.restaurant_docs, staging.RESTAURANT_FIELDS,
+                                        self.cursor("ordersystem_restaurants"))
 
     @cached_property
+    def latest_users(self) -> DataFrame:
+        return staging.latest_documents(self.sources.user_docs, staging.USER_FIELDS,
+                                        self.cursor("ordersystem_users"))
+
+    @property
+    def staged_orders(self) -> DataFrame:
+        return staging.document_envelope(self.latest_orders, staging.ORDER_FIELDS)
+
+    @property
+    def staged_restaurants(self) -> DataFrame:
+        return staging.document_envelope(self.latest_restaurants, staging.RESTAURANT_FIELDS)
+
+    @property
     def staged_users(self) -> DataFrame:
-        return staging.stage_documents(self.sources.user_docs, staging.USER_FIELDS,
-                                       self.cursor("ordersystem_users"))
+        return staging.document_envelope(self.latest_users, staging.USER_FIELDS)
 
     @cached_property
     def delivery_batch(self) -> staging.StagedBatch:
@@ -80,15 +93,15 @@ class WarehouseModel:
     # -- model -----------------------------------------------------------------------
     @cached_property
     def dm_restaurants(self) -> Built:
-        return dims.dim_restaurants(self.staged_restaurants)
+        return dims.dim_restaurants(self.latest_restaurants)
 
     @cached_property
     def dm_timestamps(self) -> Built:
-        return dims.dim_timestamps(self.staged_orders, self.staged_deliveries)
+        return dims.dim_timestamps(self.latest_orders, self.staged_deliveries)
 
     @cached_property
     def dm_users(self) -> Built:
-        return dims.dim_users(self.staged_users)
+        return dims.dim_users(self.latest_users)
 
     @cached_property
     def dm_couriers(self) -> Built:
@@ -100,7 +113,7 @@ class WarehouseModel:
 
     @cached_property
     def dm_orders(self) -> Built:
-        return dims.dim_orders(self.staged_orders, self.dm_users.table, self.dm_restaurants.table,
+        return dims.dim_orders(self.latest_orders, self.dm_users.table, self.dm_restaurants.table,
                                self.dm_timestamps.table)
 
     @cached_property
