@@ -24,6 +24,8 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 # Fields of each document kind that go into the staged payload, in document order.
 ORDER_FIELDS = ("restaurant", "date", "user", "order_items", "bonus_payment", "cost", "payment",
                 "bonus_grant", "statuses", "final_status")
+# The order fields the model reads; a narrower pick lets the scan skip item and status lists.
+ORDER_HEAD_FIELDS = ("restaurant", "date", "user", "final_status")
 RESTAURANT_FIELDS = ("name", "menu")
 USER_FIELDS = ("name", "login")
 

@@ -40,6 +40,12 @@ class WarehouseModel:
         return staging.latest_documents(self.sources.order_docs, staging.ORDER_FIELDS,
                                         self.cursor("ordersystem_orders"))
 
+    @cached_property
+    def order_heads(self) -> DataFrame:
+        """Latest order versions with only the fields the model reads."""
+        return staging.latest_documents(self.sources.order_docs, staging.ORDER_HEAD_FIELDS,
+                                        self.cursor("ordersystem_orders"))
+
     @cached_property
     def latest_restaurants(self) -> DataFrame:
         return staging.latest_documents(self.sources.restaurant_docs, staging.RESTAURANT_FIELDS,
@@ -97,7 +103,7 @@ class WarehouseModel:
 
     @cached_property
     def dm_timestamps(self) -> Built:
-        return dims.dim_timestamps(self.latest_orders, self.staged_deliveries)
+        return dims.dim_timestamps(self.order_heads, self.staged_deliveries)
 
     @cached_property
     def dm_users(self) -> Built:
@@ -113,7 +119,7 @@ class WarehouseModel:
 
     @cached_property
     def dm_orders(self) -> Built:
-        return dims.dim_orders(self.latest_orders, self.dm_users.table, self.dm_restaurants.table,
+        return dims.dim_orders(self.order_heads, self.dm_users.table, self.dm_restaurants.table,
                                self.dm_timestamps.table)
 
     @cached_property

@@ -283,7 +283,7 @@ def late_arrivals_behind_cursor(spark: SparkSession, folder: str) -> DataFrame:
 
 def timestamp_second_collisions(spark: SparkSession, folder: str) -> DataFrame:
     m = model_for(spark, folder)
-    return reports.timestamp_second_collisions(m.latest_orders, m.staged_deliveries)
+    return reports.timestamp_second_collisions(m.order_heads, m.staged_deliveries)
 
 
 def rows_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +298,7 @@ def rows_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
 def advance_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """Cursor values after one staging run: the largest value staged, else the stored one."""
     m = model_for(spark, folder)
-    staged = {"ordersystem_orders": m.latest_orders.select(F.col("update_ts").alias("t")),
+    staged = {"ordersystem_orders": m.order_heads.select(F.col("update_ts").alias("t")),
               "ordersystem_users": m.latest_users.select(F.col("update_ts").alias("t")),
               "ordersystem_restaurants": m.latest_restaurants.select(F.col("update_ts").alias("t")),
               DELIVERY_CURSOR: m.staged_deliveries.select(F.col("order_ts").alias("t"))}
