@@ -39,7 +39,7 @@ def repair_legacy_text(text: Column) -> Column:
 def normalize_legacy_payloads(legacy: DataFrame) -> DataFrame:
     """Read legacy staged documents: repair their quoting where possible, extract fields.
 
-    Returns the contract columns plus ``payload`` (the readable value as valid JSON).
+    Returns the extracted fields plus ``payload`` (the readable value as valid JSON).
     """
     raw = F.col("object_value")
     repaired = F.when(F.try_parse_json(raw).isNotNull(), raw).otherwise(repair_legacy_text(raw))
