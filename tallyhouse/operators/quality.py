@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.rules import violations
 
@@ -26,6 +27,27 @@ def check_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> Checked:
                    tagged.where(F.size("violations") > 0))
 
 
+def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Align rows to a target schema by name and type.
+
+    Each target column is cast with ``try_cast``; a column the input lacks takes its
+    default (or NULL). ``cast_errors`` names the columns whose non-NULL value did not
+    convert, so that the row can be refused instead of silently becoming NULL.
+    """
+    defaults = defaults or {}
+    cols, errors = [], []
+    for f in schema.fields:
+        if f.name in df.columns:
+            src = F.col(f.name)
+            cast = src.try_cast(f.dataType)
+            cols.append(cast.alias(f.name))
+            errors.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f.name)))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols, F.array_compact(F.array(*errors)).alias("cast_errors") if errors
+                     else F.array().cast("array<string>").alias("cast_errors"))
+
+
 def as_rejects(rejected: DataFrame, source: str, key: Column) -> DataFrame:
     """Quarantine form of rejected rows: source, row key, rules broken, row as JSON."""
     body = [c for c in rejected.columns if c != "violations"]
