@@ -11,11 +11,13 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions as dims
 from tallyhouse.operators import facts, marts, staging
 from tallyhouse.operators.dimensions import Built
-from tallyhouse.sources.cursors import DELIVERY_CURSOR, cursor_table, cursor_value
+from tallyhouse.functions.times import DEFAULT_CURSOR
+from tallyhouse.sources.cursors import DELIVERY_CURSOR, cursor_table
 from tallyhouse.sources.tables import SourceSet
 
 
@@ -30,8 +32,14 @@ class WarehouseModel:
     def cursors(self) -> DataFrame:
         return cursor_table(self.sources.etl_cursors)
 
+    @cached_property
+    def _cursor_values(self) -> dict[str, dt.datetime]:
+        # The cursor table is tiny (one row per cursor); read it once.
+        rows = self.cursors.groupBy("cursor_name").agg(F.max("cursor_value").alias("v")).collect()
+        return {r["cursor_name"]: r["v"] for r in rows}
+
     def cursor(self, name: str) -> dt.datetime:
-        return cursor_value(self.cursors, name)
+        return self._cursor_values.get(name) or DEFAULT_CURSOR
 
     # -- staging ---------------------------------------------------------------------
     # Latest document versions after each cursor, typed; the staged envelopes wrap them.
