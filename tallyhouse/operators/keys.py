@@ -47,6 +47,21 @@ def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None
     return spark.read.schema(tagged.schema).parquet(path)
 
 
+def _partition_offsets(ranged: DataFrame) -> DataFrame:
+    """Rows in all earlier partitions, per partition: one small row per partition.
+
+    The sizes are read once (a count per partition, never the rows themselves) and
+    kept as a tiny local table, so later reads of the result need no recount.
+    """
+    sizes = sorted((r["_part"], r["_n"]) for r in ranged.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n")).collect())
+    rows, running = [], 0
+    for part, n in sizes:
+        rows.append((part, running))
+        running += n
+    return ranged.sparkSession.createDataFrame(rows, "_part int, _offset long")
+
+
 def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id", start: int | Column = 0,
                partitions: int | None = None) -> DataFrame:
     """Number rows ``start+1, start+2, ...`` in ascending ``order`` (which must be unique).
@@ -55,11 +70,7 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",
     depend on how the input is partitioned.
     """
     ranged = _ranged(df, order, partitions)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
+    offsets = _partition_offsets(ranged)
     base = start if isinstance(start, Column) else F.lit(start)
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (base + F.col("_offset") + F.col("_pos") + 1).cast("long"))
