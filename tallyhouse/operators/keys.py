@@ -20,10 +20,6 @@ from tallyhouse.session import scratch_path
 _POS_MASK = (1 << 33) - 1
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
     """Range-partition and sort on ``order``, tag each row with its partition and position,
     and pin the result by writing it once to the shared checkpoint folder.
@@ -31,11 +27,13 @@ def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None
     Writing the tags as columns keeps them fixed however the files are read back,
     and computes the input once (a reliable ``checkpoint()`` would compute it twice).
     """
-    n = partitions or _partitions(df)
+    # Without an explicit count, adaptive execution sizes the range partitions from the
+    # data (coalescing only merges neighbouring ranges, so order is kept).
     # The range partitioner samples its input before the shuffle; keep the input so
     # that it is computed once for both (spilling to disk when it does not fit).
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = source.repartitionByRange(partitions, *order) if partitions else source.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
     spark = df.sparkSession
