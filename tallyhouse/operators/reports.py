@@ -220,3 +220,44 @@ def rows_since_cursor(cursors: DataFrame, counts: dict[str, DataFrame]) -> DataF
 
 def feed_order_times(delivery_feed: DataFrame) -> DataFrame:
     return delivery_feed.select(parse_text_time("order_ts").alias("t"))
+
+
+def courier_delivery_times(staged_deliveries: DataFrame) -> DataFrame:
+    """Delivery durations per courier and calendar month of delivery.
+
+    Duration is delivery time minus order time. The mean is an exact decimal quotient
+    of microseconds, rounded half away from zero to hundredths of a minute.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("delivery_ts"))
+    grouped = staged_deliveries.groupBy(
+        F.col("courier_id").alias("courier_key"), F.year("delivery_ts").alias("delivery_year"),
+        F.month("delivery_ts").alias("delivery_month")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum(micros).alias("total_us"), F.max(micros).alias("max_us"),
+        F.sum(F.when(micros > 3_600_000_000, 1).otherwise(0)).alias("over_hour"))
+    minute = F.lit(60_000_000).cast("decimal(20,0)")
+    return grouped.select(
+        "courier_key", F.col("delivery_year").cast("int"), F.col("delivery_month").cast("int"),
+        F.col("deliveries").cast("long"),
+        F.round(F.col("total_us").cast("decimal(38,0)") / (minute * F.col("deliveries")), 2)
+        .cast("decimal(14,2)").alias("avg_minutes"),
+        F.round(F.col("max_us").cast("decimal(38,0)") / minute, 2).cast("decimal(14,2)").alias("max_minutes"),
+        F.col("over_hour").cast("long"))
+
+
+def order_payment_mismatches(order_docs: DataFrame, bonus_events: DataFrame) -> DataFrame:
+    """Closed orders whose bonus-transaction lines do not add up to the order's cost.
+
+    Lines are valued as the sales fact stores them (quantity times price, rounded to
+    six places, then to cents); an order posted twice in the outbox counts twice.
+    """
+    orders = pick_per_key(order_docs, ["_id"], ["update_ts"], latest=True,
+                          keep=["update_ts", "final_status", "cost"]).where(F.col("final_status") == "CLOSED")
+    tx = bonus_transactions(bonus_events).where("readable").select("event_id", "order_key")
+    lines = explode_product_payments(bonus_events).groupBy("order_key").agg(
+        F.sum(F.round(F.round(F.col("quantity") * F.col("price"), 6), 2)).alias("sale_total"))
+    per_order = tx.groupBy("order_key").agg(F.count(F.lit(1)).alias("transactions")).join(
+        lines, "order_key", "left")
+    joined = orders.join(per_order, orders["_id"] == per_order["order_key"])
+    total = F.coalesce(F.col("sale_total"), F.lit(0)).cast("decimal(14,2)")
+    return joined.where(~total.eqNullSafe(F.col("cost"))).select(
+        "order_key", "cost", total.alias("sale_total"), F.col("transactions").cast("long"))

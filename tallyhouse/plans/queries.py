@@ -406,3 +406,16 @@ def legacy_stage_reload(spark: SparkSession, folder: str) -> DataFrame:
     latest = pick_per_key(readable, ["collection", "object_id"], ["update_ts", "id"], latest=True,
                           keep=["update_ts", "id", "payload"])
     return latest.select("collection", "object_id", F.col("payload").alias("object_value"), "update_ts")
+
+
+# ---- further reports --------------------------------------------------------------------
+
+def courier_delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery durations per courier and month over the staged deliveries."""
+    return reports.courier_delivery_times(model_for(spark, folder).staged_deliveries)
+
+
+def order_payment_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed orders whose outbox sale lines do not add up to the order's cost."""
+    s = SourceSet(spark, folder)
+    return reports.order_payment_mismatches(s.order_docs, s.bonus_events)
