@@ -10,6 +10,7 @@ key. Cursors and run counters are tiny tables rewritten from values.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -44,7 +45,8 @@ TABLE_KEYS: dict[tuple[str, str], tuple[list[str], str]] = {
 SNAPSHOTS = {"srv_etl_settings"}
 PARTITIONED_BY_SOURCE = {"rejects": "source", "unmatched": "target"}
 CURSOR_SCHEMA = T.StructType([T.StructField("workflow_settings", T.StringType()),
-                              T.StructField("workflow_key", T.TimestampNTZType())])
+                              T.StructField("workflow_key", T.TimestampNTZType()),
+                              T.StructField("version", T.LongType())])
 RUN_SCHEMA = T.StructType([T.StructField("job", T.StringType()), T.StructField("last_run", T.LongType())])
 
 
@@ -65,7 +67,7 @@ class Warehouse:
         """Stored schema (declared columns plus partition columns) and partition columns."""
         base = TABLES[layer][table]
         if table in SNAPSHOTS:
-            return base, []
+            return CURSOR_SCHEMA, []
         if layer == "cdm" and table in ("dm_courier_ledger", "dm_settlement_report"):
             part = "settlement_period" if table == "dm_courier_ledger" else "settlement_date"
             if part in base.fieldNames():
@@ -136,16 +138,18 @@ class Warehouse:
 
     # ---- cursors and run counters ---------------------------------------------------
     def cursors(self, layer: str) -> dict[str, dt.datetime | None]:
-        rows = self.read_raw(layer, "srv_etl_settings").collect()
-        return {r["workflow_settings"]: r["workflow_key"] for r in rows}
+        """Current value of each cursor: its most recently written version."""
+        rows = (self.read_raw(layer, "srv_etl_settings").groupBy("workflow_settings")
+                .agg(F.max_by("workflow_key", "version").alias("v")).collect())
+        return {r["workflow_settings"]: r["v"] for r in rows}
 
     def set_cursors(self, layer: str, values: dict[str, dt.datetime | None]) -> None:
-        """Store cursor values (the table has one row per cursor and stays tiny)."""
-        current = self.cursors(layer)
-        current.update({k: v for k, v in values.items() if v is not None})
-        rows = sorted(current.items())
-        (self.spark.createDataFrame(rows, CURSOR_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(self.path(layer, "srv_etl_settings")))
+        """Store new cursor values as a new version (earlier versions stay as history)."""
+        version = time.time_ns()
+        rows = [(k, v, version) for k, v in sorted(values.items()) if v is not None]
+        if rows:
+            (self.spark.createDataFrame(rows, CURSOR_SCHEMA).coalesce(1).write.mode("append")
+             .parquet(self.path(layer, "srv_etl_settings")))
 
     def last_run(self, job: str) -> int:
         if job in self._runs:
@@ -158,7 +162,7 @@ class Warehouse:
 
     def finish_run(self, job: str, run: int) -> None:
         path = f"{self.root.rstrip('/')}/_runs/{job}"
-        self.spark.createDataFrame([(job, run)], RUN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(job, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         self._runs[job] = run
 
     def count(self, layer: str, table: str) -> int:
