@@ -1,0 +1,44 @@
+"""Stored runs: a replay changes nothing, and a run stopped before its cursors moved
+finishes as one clean run, table by table and row by row."""
+
+from __future__ import annotations
+
+import os
+
+from tallyhouse.plans import pipeline
+from tallyhouse.plans.queries import LEDGER_AS_OF, SETTLEMENT_AS_OF, SETTLEMENT_SINCE
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.tables import SourceSet
+
+TABLES = [("stg", t) for t in pipeline.STAGING_TABLES if t != "srv_etl_settings"] + \
+         [("dds", t) for t in pipeline.MODEL_TABLES] + [("cdm", t) for t in pipeline.MART_TABLES]
+
+
+def snapshot(wh: Warehouse) -> dict[str, list[tuple]]:
+    out = {}
+    for layer, table in TABLES:
+        df = wh.read(layer, table)
+        out[table] = sorted(tuple(r) for r in df.drop(*[c for c in df.columns if c.startswith("settlement_p")])
+                            .collect())
+    out["cursors"] = sorted(wh.cursors("stg").items())
+    return out
+
+
+def run(wh, sources, move_cursors=True):
+    pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF, move_cursors)
+
+
+def test_replay_and_restart_equal_one_run(spark, data_dir, tmp_path):
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    run(clean, sources)
+    expected = snapshot(clean)
+    assert expected["dm_courier_ledger"] and expected["fct_product_sales"]
+
+    run(clean, sources)
+    assert snapshot(clean) == expected
+
+    restarted = Warehouse(spark, str(tmp_path / "restarted"))
+    run(restarted, sources, move_cursors=False)
+    run(restarted, sources)
+    assert snapshot(restarted) == expected
