@@ -121,16 +121,10 @@ def capped_versions(docs: DataFrame, cap: int) -> DataFrame:
     bound = distinct.select("update_ts").orderBy("update_ts").limit(cap).agg(F.max("update_ts").alias("t"))
     t = bound.collect()[0]["t"]
     if t is None:
-        return distinct.limit(0)
+        return distinct.where(F.lit(False))
     return distinct.where(F.col("update_ts") <= time_literal(t))
 
 
-def capped_bound(docs: DataFrame, cap: int) -> dt.datetime | None:
-    distinct = docs.dropDuplicates(["_id", "update_ts"])
-    return distinct.select("update_ts").orderBy("update_ts").limit(cap).agg(
-        F.max("update_ts").alias("t")).collect()[0]["t"]
-
-
 # ---- feeds ----------------------------------------------------------------------------
 
 def conform_deliveries(feed: DataFrame) -> DataFrame:

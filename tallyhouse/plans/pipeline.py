@@ -62,11 +62,14 @@ def _changed_rows(snapshot: DataFrame, existing: DataFrame, keys: Sequence[str])
 
 # ---- staging ----------------------------------------------------------------------------
 
-def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) -> int:
+def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
+                 document_cap: int | None = None) -> int:
     """Load all eight sources into staging; returns the run number.
 
     With ``move_cursors=False`` every load stops after its data write, as if the job
-    had been stopped there; running the job again finishes the same run.
+    had been stopped there; running the job again finishes the same run. With
+    ``document_cap``, each document load takes only the oldest versions up to the cap
+    (ties on the last time included), so a backlog is worked off over several runs.
     """
     wh.ensure_tables(("stg",))
     run = wh.last_run("stage") + 1
@@ -93,7 +96,7 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) -
 
     for name, source in DOCUMENT_CURSORS.items():
         table, fields = DOCUMENT_TABLES[name]
-        docs = staging.stage_documents(sources.table(source), fields, cursor(name))
+        docs = staging.stage_documents(sources.table(source), fields, cursor(name), cap=document_cap)
         wh.write_batch(docs, "stg", table, batch)
         advance(name, _max_in_batch(wh, "stg", table, batch, "update_ts"))
 

@@ -42,3 +42,19 @@ def test_replay_and_restart_equal_one_run(spark, data_dir, tmp_path):
     run(restarted, sources, move_cursors=False)
     run(restarted, sources)
     assert snapshot(restarted) == expected
+
+
+def test_capped_document_loads_work_off_a_backlog(spark, data_dir, tmp_path):
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "capped"))
+    seen = []
+    for _ in range(3):
+        pipeline.load_staging(wh, sources, document_cap=200)
+        seen.append(wh.read("stg", "ordersystem_orders").count())
+    assert seen[0] < seen[1] <= seen[2]
+    full = Warehouse(spark, str(tmp_path / "full"))
+    pipeline.load_staging(full, sources)
+    while wh.cursors("stg")["ordersystem_orders"] < full.cursors("stg")["ordersystem_orders"]:
+        pipeline.load_staging(wh, sources, document_cap=200)
+    assert sorted(map(tuple, wh.read("stg", "ordersystem_orders").collect())) == \
+        sorted(map(tuple, full.read("stg", "ordersystem_orders").collect()))
