@@ -325,8 +325,15 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create all layers and tables of an empty warehouse; lists what now exists."""
-    return new_warehouse(spark).ensure_tables()
+    """Stage the sources, then ensure every layer: missing tables are created empty with
+    their declared schema and existing ones keep their rows. Lists each table and its rows."""
+    wh = new_warehouse(spark)
+    pipeline.load_staging(wh, SourceSet(spark, folder))
+    listed = Warehouse(spark, wh.root).ensure_tables()
+    counts = spark.createDataFrame(
+        [(layer, table, wh.count(layer, table)) for layer, table, _ in listed.collect()],
+        "layer string, table_name string, rows long")
+    return listed.join(counts, ["layer", "table_name"])
 
 
 def stage_load_run(spark: SparkSession, folder: str) -> DataFrame:
