@@ -1,7 +1,7 @@
 """The whole warehouse as one chain of DataFrames, for a single run over given sources.
 
 Nothing is written except the checkpoints that pin surrogate ids. Stored,
-incremental runs live in :mod:`tallyhouse.plans.pipeline`; both use the same
+incremental runs live in :mod:`tallyhouse.plans.jobs`; both use the same
 operators, so a single stored run equals this chain.
 """
 

@@ -15,7 +15,7 @@ from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
 from tallyhouse.operators import documents, marts, reports, staging
 from tallyhouse.operators.merge import pick_per_key
-from tallyhouse.plans import pipeline
+from tallyhouse.plans import jobs
 from tallyhouse.plans.model import WarehouseModel
 from tallyhouse.plans.warehouse import Warehouse, batch_name
 from tallyhouse.session import scratch_path
@@ -328,7 +328,7 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the sources, then ensure every layer: missing tables are created empty with
     their declared schema and existing ones keep their rows. Lists each table and its rows."""
     wh = new_warehouse(spark)
-    pipeline.load_staging(wh, SourceSet(spark, folder))
+    jobs.load_staging(wh, SourceSet(spark, folder))
     listed = Warehouse(spark, wh.root).ensure_tables()
     counts = spark.createDataFrame(
         [(layer, table, wh.count(layer, table)) for layer, table, _ in listed.collect()],
@@ -338,32 +338,32 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_load_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
-    pipeline.load_staging(wh, SourceSet(spark, folder))
-    return pipeline.table_counts(wh, [("stg", pipeline.STAGING_TABLES)])
+    jobs.load_staging(wh, SourceSet(spark, folder))
+    return jobs.table_counts(wh, [("stg", jobs.STAGING_TABLES)])
 
 
 def model_load_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     sources = SourceSet(spark, folder)
-    pipeline.load_staging(wh, sources)
-    pipeline.load_model(wh, sources)
-    return pipeline.table_counts(wh, [("dds", pipeline.MODEL_TABLES)])
+    jobs.load_staging(wh, sources)
+    jobs.load_model(wh, sources)
+    return jobs.table_counts(wh, [("dds", jobs.MODEL_TABLES)])
 
 
 def mart_load_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
-    pipeline.run_warehouse(wh, SourceSet(spark, folder), LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
-    return pipeline.table_counts(wh, [("cdm", pipeline.MART_TABLES)])
+    jobs.run_warehouse(wh, SourceSet(spark, folder), LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return jobs.table_counts(wh, [("cdm", jobs.MART_TABLES)])
 
 
 def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Sources to staging, model and marts in one run; returns the stored settlement."""
     wh = new_warehouse(spark)
-    pipeline.run_warehouse(wh, SourceSet(spark, folder), LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    jobs.run_warehouse(wh, SourceSet(spark, folder), LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
     return wh.read("cdm", "dm_settlement_report").select(*marts.SETTLEMENT_COLUMNS)
 
 
-ALL_TABLES = [("stg", pipeline.STAGING_TABLES), ("dds", pipeline.MODEL_TABLES), ("cdm", pipeline.MART_TABLES)]
+ALL_TABLES = [("stg", jobs.STAGING_TABLES), ("dds", jobs.MODEL_TABLES), ("cdm", jobs.MART_TABLES)]
 
 
 def warehouse_replay_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,17 +371,17 @@ def warehouse_replay_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     sources = SourceSet(spark, folder)
     for _ in range(2):
-        pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
-    return pipeline.table_counts(wh, ALL_TABLES)
+        jobs.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return jobs.table_counts(wh, ALL_TABLES)
 
 
 def warehouse_restart_run(spark: SparkSession, folder: str) -> DataFrame:
     """A run stopped after every data write (before any cursor moves), then run again."""
     wh = new_warehouse(spark)
     sources = SourceSet(spark, folder)
-    pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF, move_cursors=False)
-    pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
-    return pipeline.table_counts(wh, ALL_TABLES)
+    jobs.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF, move_cursors=False)
+    jobs.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF)
+    return jobs.table_counts(wh, ALL_TABLES)
 
 
 def append_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,11 +398,11 @@ def mart_period_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Build the ledger for January, February, then January again; the stored ledger."""
     wh = new_warehouse(spark)
     sources = SourceSet(spark, folder)
-    pipeline.load_staging(wh, sources)
-    pipeline.load_model(wh, sources)
+    jobs.load_staging(wh, sources)
+    jobs.load_model(wh, sources)
     wh.ensure_tables(("cdm",))
     for as_of in (LEDGER_AS_OF, dt.datetime(2024, 3, 10, 8, 30, 0), LEDGER_AS_OF):
-        pipeline.build_ledger(wh, as_of)
+        jobs.build_ledger(wh, as_of)
     return wh.read("cdm", "dm_courier_ledger").select(*marts.LEDGER_COLUMNS)
 
 

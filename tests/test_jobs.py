@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import os
 
-from tallyhouse.plans import pipeline
+from tallyhouse.plans import jobs
 from tallyhouse.plans.queries import LEDGER_AS_OF, SETTLEMENT_AS_OF, SETTLEMENT_SINCE
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.tables import SourceSet
 
-TABLES = [("stg", t) for t in pipeline.STAGING_TABLES if t != "srv_etl_settings"] + \
-         [("dds", t) for t in pipeline.MODEL_TABLES] + [("cdm", t) for t in pipeline.MART_TABLES]
+TABLES = [("stg", t) for t in jobs.STAGING_TABLES if t != "srv_etl_settings"] + \
+         [("dds", t) for t in jobs.MODEL_TABLES] + [("cdm", t) for t in jobs.MART_TABLES]
 
 
 def snapshot(wh: Warehouse) -> dict[str, list[tuple]]:
@@ -25,7 +25,7 @@ def snapshot(wh: Warehouse) -> dict[str, list[tuple]]:
 
 
 def run(wh, sources, move_cursors=True):
-    pipeline.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF, move_cursors)
+    jobs.run_warehouse(wh, sources, LEDGER_AS_OF, SETTLEMENT_SINCE, SETTLEMENT_AS_OF, move_cursors)
 
 
 def test_replay_and_restart_equal_one_run(spark, data_dir, tmp_path):
@@ -49,12 +49,12 @@ def test_capped_document_loads_work_off_a_backlog(spark, data_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "capped"))
     seen = []
     for _ in range(3):
-        pipeline.load_staging(wh, sources, document_cap=200)
+        jobs.load_staging(wh, sources, document_cap=200)
         seen.append(wh.read("stg", "ordersystem_orders").count())
     assert seen[0] < seen[1] <= seen[2]
     full = Warehouse(spark, str(tmp_path / "full"))
-    pipeline.load_staging(full, sources)
+    jobs.load_staging(full, sources)
     while wh.cursors("stg")["ordersystem_orders"] < full.cursors("stg")["ordersystem_orders"]:
-        pipeline.load_staging(wh, sources, document_cap=200)
+        jobs.load_staging(wh, sources, document_cap=200)
     assert sorted(map(tuple, wh.read("stg", "ordersystem_orders").collect())) == \
         sorted(map(tuple, full.read("stg", "ordersystem_orders").collect()))
