@@ -58,3 +58,14 @@ def test_capped_document_loads_work_off_a_backlog(spark, data_dir, tmp_path):
         jobs.load_staging(wh, sources, document_cap=200)
     assert sorted(map(tuple, wh.read("stg", "ordersystem_orders").collect())) == \
         sorted(map(tuple, full.read("stg", "ordersystem_orders").collect()))
+
+
+def test_ensuring_tables_keeps_existing_rows(spark, data_dir, tmp_path):
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.load_staging(wh, sources)
+    before = wh.count("stg", "delivery")
+    listed = {(r.layer, r.table_name) for r in Warehouse(spark, wh.root).ensure_tables().collect()}
+    assert ("dds", "dm_orders") in listed and ("cdm", "dm_settlement_report") in listed
+    assert wh.count("stg", "delivery") == before > 0
+    assert wh.read("dds", "dm_orders").count() == 0
