@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, decontamination, language, secrets, simhash
+from tallyhouse.llm.batches import free_name
 from tallyhouse.llm.stored import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    return found.where(~F.col("rejected")).select(docs.columns)
+    names = tuple(free_name(docs, name) for name in ("lang_pred", "score", "rejected"))
+    found = language.identify_languages(docs, language.fit_languages(docs), names=names)
+    return found.where(~F.col(names[2])).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 BATCH_ROWS = 256
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_columns(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, list]], schema: str | T.StructType,
                 rows: int = BATCH_ROWS, arrays: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``fn`` to each batch of ``df`` and return its columns as a DataFrame.

@@ -260,7 +260,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, text: s
     added += [("token_ids", T.ArrayType(T.IntegerType())), ("decoded", T.StringType())] if keep_ids else []
     added += [("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())] if digests else []
     names = {name for name, _ in added}
-    kept = [f for f in docs.schema.fields if f.name not in names and (keep_ids or f.name != text)]
+    kept = [f for f in docs.schema.fields if f.name.lower() not in names and (keep_ids or f.name != text)]
     schema = T.StructType(kept + [T.StructField(n, t) for n, t in added])
     loaded: list[Tokenizer] = []
 

@@ -91,21 +91,24 @@ class Classifier:
 
 
 def identify_languages(docs: DataFrame, fitted: LanguageSamples, text: str = "text",
-                       least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (the margin) and ``rejected`` (undetermined or too close to call)."""
+                       least_margin: float = LEAST_MARGIN,
+                       names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """Add the language, its margin and whether it is rejected (undetermined or too close to call).
+
+    ``names`` says what the three columns are called; they replace columns of those names.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(fitted)
-    names = ("lang_pred", "score", "rejected")
-    kept = [f for f in docs.schema.fields if f.name not in names]
-    schema = T.StructType(kept + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-                                  T.StructField("rejected", T.BooleanType())])
+    kept = [f for f in docs.schema.fields if f.name.lower() not in names]
+    schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in
+                                  zip(names, (T.StringType(), T.DoubleType(), T.BooleanType()))])
     loaded: list[Classifier] = []
 
     def predict(columns: dict[str, list]) -> dict[str, list]:
         if not loaded:
             loaded.append(Classifier(sent.value))
         found = [loaded[0].classify(value) for value in columns[text]]
-        return {f.name: columns[f.name] for f in kept} | {
-            "lang_pred": [name for name, _ in found], "score": [score for _, score in found],
-            "rejected": [name == UNDETERMINED or score < least_margin for name, score in found]}
+        rejected = [name == UNDETERMINED or score < least_margin for name, score in found]
+        return {f.name: columns[f.name] for f in kept} | dict(zip(names, (
+            [name for name, _ in found], [score for _, score in found], rejected)))
 
     return map_columns(docs, predict, schema)

@@ -18,11 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known forms, in the order that breaks ties: name, pattern, group that must be long, its length.
-#: The last two patterns state their length themselves: a run of one class is matched whole or not at all.
+from tallyhouse.llm.batches import free_name
+
+#: Known forms. An assignment's value must have a least length, which is tested after the match: a
+#: short value still uses up its text. The others are runs of one class, so their patterns can say it.
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12)
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
+#: What a span can be, in the order that breaks ties.
 KINDS = ["assign", "access", "hex", "entropy"]
 
 
@@ -110,8 +113,9 @@ def _mixed(value: Column, rules: EntropyRules) -> Column:
     return F.when(limit.isNull() | allowed, F.lit(False)).otherwise(window_entropy(value, rules.window) >= limit)
 
 
-def find_secrets(docs: DataFrame, text: str = "text", rules: EntropyRules | None = None) -> DataFrame:
-    """Add ``secrets``: an array of (start, kind, end) over the whole text, in order of start.
+def find_secrets(docs: DataFrame, text: str = "text", rules: EntropyRules | None = None,
+                 name: str = "secrets") -> DataFrame:
+    """Add the column ``name``: an array of (start, kind, end) over the whole text, in order of start.
 
     ``kind`` is a position in ``KINDS``. Spans of different kinds may overlap.
     """
@@ -121,7 +125,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: EntropyRules | None
     assigned = F.filter(_matches(value, pattern),
                         lambda m: F.length(F.regexp_extract(m["text"], pattern, 2)) >= least)
     mixed = F.filter(_matches(value, rules.candidate), lambda m: _mixed(m["text"], rules))
-    return docs.withColumn("secrets", F.array_sort(F.concat(
+    return docs.withColumn(name, F.array_sort(F.concat(
         _spans(assigned, "assign"), _spans(_matches(value, ACCESS), "access"), _spans(_matches(value, HEX), "hex"),
         _spans(mixed, "entropy"))))
 
@@ -139,7 +143,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]",
 
     Overlapping spans are replaced together. Columns and their order are kept.
     """
-    found = find_secrets(docs, text, rules)
+    spans = free_name(docs, "secrets")
+    found = find_secrets(docs, text, rules, spans)
     value = F.col(text)
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
 
@@ -149,6 +154,6 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]",
             F.greatest(state["end"], span["end"]).alias("end"), state["out"].alias("out"))).otherwise(
             F.struct(span["end"].alias("end"), F.concat(state["out"], kept, F.lit(mask)).alias("out")))
 
-    clean = F.aggregate("secrets", start, add, lambda s: F.concat(
+    clean = F.aggregate(spans, start, add, lambda s: F.concat(
         s["out"], F.substring(value, s["end"] + 1, F.length(value))))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(value)).select(docs.columns)
+    return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(value)).select(docs.columns)
