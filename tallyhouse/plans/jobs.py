@@ -1,10 +1,11 @@
 """The three warehouse jobs over stored tables: staging, model and marts.
 
 Each load writes its data as one batch and only then moves its cursor. Batch ids
-are run numbers, and a run's number only advances when the whole job finishes, so
-a job stopped anywhere and started again rewrites the same batches and ends as one
-clean run. Loads compare against earlier batches only, so a replayed batch never
-sees itself.
+are run numbers, and a run's number only advances when the whole job finishes. A run
+reads only cursors that earlier runs wrote. A job stopped anywhere and started again
+therefore reads the same range, and what has arrived since, rewrites the same batches
+and ends as one clean run. Loads compare against earlier batches only, so a replayed
+batch never sees itself.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DEFAULT_CURSOR
+from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
 from tallyhouse.operators import dimensions as dims
 from tallyhouse.operators import facts, marts, staging
-from tallyhouse.plans.warehouse import BATCH, TABLE_KEYS, Warehouse, batch_name
+from tallyhouse.operators.merge import pick_per_key
+from tallyhouse.plans.warehouse import BATCH, Warehouse, batch_name
 from tallyhouse.sources.cursors import DELIVERY_CURSOR, DOCUMENT_CURSORS, cursor_table
 from tallyhouse.sources.tables import SourceSet
 
@@ -44,37 +46,33 @@ def _max_in_batch(wh: Warehouse, layer: str, table: str, batch: str, column: str
             .agg(F.max(column).alias("m")).collect()[0]["m"])
 
 
-def _write_rejects(wh: Warehouse, layer: str, rejects: DataFrame | None, batch: str) -> None:
+def _write_rejects(wh: Warehouse, layer: str, rejects: DataFrame | None, batch: str, source: str) -> None:
+    """Store the rows that ``source`` had refused, unless an earlier run stored them."""
     if rejects is not None:
-        wh.write_batch(rejects, layer, "rejects", batch)
-
-
-def _changed_rows(snapshot: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``snapshot`` that are new or differ from ``existing`` (NULL-aware)."""
-    cols = snapshot.columns
-    s, e = snapshot.alias("s"), existing.alias("e")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"e.{c}")) for c in cols if c not in keys]
-    for c in same:
-        cond.append(c)
-    return s.join(e, cond, "left_anti").select(*[F.col(f"s.{c}") for c in cols])
+        earlier = wh.read_raw(layer, "rejects").where((F.col("source") == source) & (F.col(BATCH) < batch))
+        known = earlier.select(F.col("row_key").alias("_key"), F.col("payload").alias("_row")).distinct()
+        same = F.col("row_key").eqNullSafe(F.col("_key")) & F.col("payload").eqNullSafe(F.col("_row"))
+        wh.write_batch(rejects.where(F.col("source") == source).join(known, same, "left_anti"), layer, "rejects",
+                       batch, source=source)
 
 
 # ---- staging ----------------------------------------------------------------------------
 
 def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
-                 document_cap: int | None = None) -> int:
+                 document_cap: int | None = None, lookback: dt.timedelta | None = None) -> int:
     """Load all eight sources into staging; returns the run number.
 
     With ``move_cursors=False`` every load stops after its data write, as if the job
     had been stopped there; running the job again finishes the same run. With
     ``document_cap``, each document load takes only the oldest versions up to the cap
     (ties on the last time included), so a backlog is worked off over several runs.
+    ``lookback`` reads the deliveries feed again that far behind its cursor, for rows the
+    feed returned late.
     """
     wh.ensure_tables(("stg",))
     run = wh.last_run("stage") + 1
     batch = batch_name(run)
-    stored = wh.cursors("stg")
+    stored = wh.cursors("stg", before_run=run)
     given = _source_cursors(sources)
 
     def cursor(name: str) -> dt.datetime:
@@ -82,11 +80,11 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
 
     def advance(name: str, value) -> None:
         if move_cursors:
-            wh.set_cursors("stg", {name: value or cursor(name)})
+            wh.set_cursors("stg", {name: max(value or cursor(name), cursor(name))}, run)
 
     ranks = staging.stage_ranks(sources.bonus_ranks, wh.read("stg", "bonussystem_ranks", batch))
     wh.write_batch(ranks.rows, "stg", "bonussystem_ranks", batch)
-    _write_rejects(wh, "stg", ranks.rejects, batch)
+    _write_rejects(wh, "stg", ranks.rejects, batch, "bonus_ranks")
 
     users = staging.stage_rekeyed_table(sources.bonus_users, wh.read("stg", "bonussystem_users", batch))
     wh.write_batch(users, "stg", "bonussystem_users", batch)
@@ -102,12 +100,12 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
 
     couriers = staging.stage_couriers(sources.courier_feed, wh.read("stg", "couriers", batch))
     wh.write_batch(couriers.rows, "stg", "couriers", batch)
-    _write_rejects(wh, "stg", couriers.rejects, batch)
+    _write_rejects(wh, "stg", couriers.rejects, batch, "courier_feed")
 
     deliveries = staging.stage_deliveries(sources.delivery_feed, cursor(DELIVERY_CURSOR),
-                                          wh.read("stg", "delivery", batch))
+                                          wh.read("stg", "delivery", batch), lookback)
     wh.write_batch(deliveries.rows, "stg", "delivery", batch)
-    _write_rejects(wh, "stg", deliveries.rejects, batch)
+    _write_rejects(wh, "stg", deliveries.rejects, batch, "delivery_feed")
     advance(DELIVERY_CURSOR, _max_in_batch(wh, "stg", "delivery", batch, "order_ts"))
 
     if move_cursors:
@@ -127,21 +125,18 @@ def _pending(wh: Warehouse, table: str, run: int) -> DataFrame:
     return wh.read_raw("dds", table).where(F.col(BATCH) == batch_name(run - 1)).drop(BATCH)
 
 
-def _store_unmatched(wh: Warehouse, built: dims.Built, batch: str) -> DataFrame:
+def _store_unmatched(wh: Warehouse, built: dims.Built, batch: str, target: str) -> DataFrame:
     """Write a load's unmatched rows as this run's batch and return them as stored."""
-    wh.write_batch(built.unmatched.distinct(), "dds", "unmatched", batch)
-    return wh.read_raw("dds", "unmatched").where(F.col(BATCH) == batch)
+    wh.write_batch(built.unmatched.distinct(), "dds", "unmatched", batch, target=target)
+    return wh.read_raw("dds", "unmatched").where((F.col(BATCH) == batch) & (F.col("target") == target))
 
 
-def _store_dimension(wh: Warehouse, table: str, built: dims.Built, existing: DataFrame, batch: str) -> None:
+def _store_dimension(wh: Warehouse, table: str, built: dims.Built, batch: str) -> None:
     """Write the rows a load added or changed as this run's batch."""
-    if built.delta is not None:
-        rows = built.delta
-    else:
-        keys, _ = TABLE_KEYS[("dds", table)]
-        rows = _changed_rows(built.table, existing, keys)
-    wh.write_batch(rows, "dds", table, batch)
-    _write_rejects(wh, "dds", built.rejects, batch)
+    wh.write_batch(built.delta, "dds", table, batch)
+    # The sales load refuses whole events as well as single lines.
+    for source in (table, "bonus_events") if table == "fct_product_sales" else (table,):
+        _write_rejects(wh, "dds", built.rejects, batch, source)
 
 
 def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) -> int:
@@ -149,9 +144,9 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) ->
     wh.ensure_tables(("dds",))
     run = wh.last_run("model") + 1
     batch = batch_name(run)
-    seen = batch_name(wh.last_run("model_input"))
-    staged_upto = batch_name(wh.last_run("stage"))
-    cursors = wh.cursors("dds")
+    seen = batch_name(wh.read_upto("model"))
+    staged_upto = wh.last_run("stage")
+    cursors = wh.cursors("dds", before_run=run)
 
     def current(table: str) -> DataFrame:
         return wh.read("dds", table, batch)
@@ -161,41 +156,41 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) ->
 
     restaurants_before = current("dm_restaurants")
     built = dims.dim_restaurants(new_docs("ordersystem_restaurants"), restaurants_before)
-    _store_dimension(wh, "dm_restaurants", built, restaurants_before, batch)
+    _store_dimension(wh, "dm_restaurants", built, batch)
     restaurants = wh.read("dds", "dm_restaurants")
 
     new_orders = new_docs("ordersystem_orders")
     new_deliveries = _new_staged(wh, "delivery", seen)
     times_before = current("dm_timestamps")
     built = dims.dim_timestamps(new_orders, new_deliveries, times_before)
-    _store_dimension(wh, "dm_timestamps", built, times_before, batch)
+    _store_dimension(wh, "dm_timestamps", built, batch)
     times = wh.read("dds", "dm_timestamps")
 
     users_before = current("dm_users")
     built = dims.dim_users(new_docs("ordersystem_users"), users_before)
-    _store_dimension(wh, "dm_users", built, users_before, batch)
-    users = wh.read("dds", "dm_users")
+    _store_dimension(wh, "dm_users", built, batch)
+    # A user who changed login has a row for each. Orders belong to the latest one.
+    users = pick_per_key(wh.read("dds", "dm_users", keep_batch=True), ["user_id"], [BATCH, "id"], latest=True)
 
     couriers_before = current("dm_couriers")
     built = dims.dim_couriers(_new_staged(wh, "couriers", seen), couriers_before)
-    _store_dimension(wh, "dm_couriers", built, couriers_before, batch)
+    _store_dimension(wh, "dm_couriers", built, batch)
     couriers = wh.read("dds", "dm_couriers")
 
     # Product versions come from every restaurant version newer than the products cursor.
     products_mark = cursors.get(PRODUCTS_CURSOR) or DEFAULT_CURSOR
-    from tallyhouse.functions.times import time_literal
     versions = sources.restaurant_docs.where(F.col("update_ts") > time_literal(products_mark))
     products_before = current("dm_products")
     built = dims.dim_products(versions, restaurants, products_before)
-    _store_dimension(wh, "dm_products", built, products_before, batch)
+    _store_dimension(wh, "dm_products", built, batch)
     products = wh.read("dds", "dm_products")
-    _store_unmatched(wh, built, batch)
+    _store_unmatched(wh, built, batch, "dim_products")
 
     order_candidates = new_orders.unionByName(_pending(wh, "pending_orders", run))
     orders_before = current("dm_orders")
     built = dims.dim_orders(order_candidates, users, restaurants, times, orders_before)
-    _store_dimension(wh, "dm_orders", built, orders_before, batch)
-    missed = _store_unmatched(wh, built, batch).where(F.col("target") == "dim_orders")
+    _store_dimension(wh, "dm_orders", built, batch)
+    missed = _store_unmatched(wh, built, batch, "dim_orders")
     wh.write_batch(order_candidates.join(missed.select(F.col("row_key").alias("object_id")).distinct(),
                                          "object_id", "left_semi"), "dds", "pending_orders", batch)
     orders = wh.read("dds", "dm_orders")
@@ -203,8 +198,8 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) ->
     delivery_candidates = new_deliveries.unionByName(_pending(wh, "pending_deliveries", run))
     deliveries_before = current("dm_delivery")
     built = facts.fact_deliveries(delivery_candidates, couriers, times, deliveries_before)
-    _store_dimension(wh, "dm_delivery", built, deliveries_before, batch)
-    missed = _store_unmatched(wh, built, batch).where(F.col("target") == "fact_deliveries")
+    _store_dimension(wh, "dm_delivery", built, batch)
+    missed = _store_unmatched(wh, built, batch, "fact_deliveries")
     wh.write_batch(delivery_candidates.join(
         missed.select(F.col("row_key").alias("order_id")).distinct(), "order_id", "left_semi"),
         "dds", "pending_deliveries", batch)
@@ -213,16 +208,15 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) ->
         _pending(wh, "pending_events", run))
     sales_before = current("fct_product_sales")
     built = facts.fact_product_sales(event_candidates, products, orders, sales_before)
-    _store_dimension(wh, "fct_product_sales", built, sales_before, batch)
-    missed = _store_unmatched(wh, built, batch).where(F.col("target") == "fact_product_sales")
+    _store_dimension(wh, "fct_product_sales", built, batch)
+    missed = _store_unmatched(wh, built, batch, "fact_product_sales")
     waiting = missed.select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct()
     wh.write_batch(event_candidates.join(waiting, "id", "left_semi"), "dds", "pending_events", batch)
 
     if move_cursors:
         read_max = versions.agg(F.max("update_ts").alias("m")).collect()[0]["m"]
-        wh.set_cursors("dds", {PRODUCTS_CURSOR: read_max})
-        wh.finish_run("model_input", int(staged_upto))
-        wh.finish_run("model", run)
+        wh.set_cursors("dds", {PRODUCTS_CURSOR: read_max}, run)
+        wh.finish_run("model", run, read_upto=staged_upto)
     return run
 
 
@@ -241,9 +235,8 @@ def build_ledger(wh: Warehouse, as_of: dt.datetime) -> None:
     start, _ = marts.previous_month(as_of)
     period = f"{start.year:04d}-{start.month:02d}"
     checked = marts.check_mart(rows, "courier_ledger")
-    wh.write_batch(checked.accepted.withColumn("settlement_period", F.lit(period)), "cdm", "dm_courier_ledger")
-    wh.write_batch(marts.mart_violations(rows, "courier_ledger").withColumn("source", F.lit("dm_courier_ledger")),
-                   "cdm", "rejects", period)
+    wh.write_batch(checked.accepted, "cdm", "dm_courier_ledger", settlement_period=period)
+    wh.write_batch(marts.mart_violations(rows, "courier_ledger"), "cdm", "rejects", period, source="dm_courier_ledger")
 
 
 def build_settlement(wh: Warehouse, since: dt.datetime, as_of: dt.datetime) -> None:
@@ -251,9 +244,9 @@ def build_settlement(wh: Warehouse, since: dt.datetime, as_of: dt.datetime) -> N
                                    wh.read("dds", "fct_product_sales"), wh.read("dds", "dm_restaurants"),
                                    since, as_of)
     checked = marts.check_mart(rows, "settlement")
-    wh.write_batch(checked.accepted, "cdm", "dm_settlement_report")
-    wh.write_batch(marts.mart_violations(rows, "settlement").withColumn("source", F.lit("dm_settlement_report")),
-                   "cdm", "rejects", as_of.date().isoformat())
+    day = as_of.date().isoformat()
+    wh.write_batch(checked.accepted, "cdm", "dm_settlement_report", settlement_date=day)
+    wh.write_batch(marts.mart_violations(rows, "settlement"), "cdm", "rejects", day, source="dm_settlement_report")
 
 
 # ---- whole runs -------------------------------------------------------------------------

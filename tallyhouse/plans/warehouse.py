@@ -1,10 +1,10 @@
 """Stored warehouse tables: Parquet folders under one root, written batch by batch.
 
 Appended tables carry a ``_batch_id`` partition column. A write replaces only the
-partitions it produces (dynamic partition overwrite), so writing the same batch
-twice stores it once, and an empty batch leaves the table as it was. Tables whose
-rows change by key (upserts) keep every version; readers take the latest row per
-key. Cursors and run counters are tiny tables rewritten from values.
+partition it names, so writing the same batch twice stores it once, and a batch or mart
+period written again without rows becomes empty. Tables whose rows change by key (upserts)
+keep every version; readers take the latest row per key. Cursors and run records are tiny
+tables that only grow. Each cursor value belongs to the run that wrote it.
 """
 
 from __future__ import annotations
@@ -46,8 +46,10 @@ SNAPSHOTS = {"srv_etl_settings"}
 PARTITIONED_BY_SOURCE = {"rejects": "source", "unmatched": "target"}
 CURSOR_SCHEMA = T.StructType([T.StructField("workflow_settings", T.StringType()),
                               T.StructField("workflow_key", T.TimestampNTZType()),
+                              T.StructField("run", T.LongType()),
                               T.StructField("version", T.LongType())])
-RUN_SCHEMA = T.StructType([T.StructField("job", T.StringType()), T.StructField("last_run", T.LongType())])
+RUN_SCHEMA = T.StructType([T.StructField("job", T.StringType()), T.StructField("last_run", T.LongType()),
+                           T.StructField("read_upto", T.LongType())])
 
 
 @dataclass
@@ -110,11 +112,12 @@ class Warehouse:
         schema, _ = self.table_schema(layer, table)
         return self.spark.read.schema(schema).parquet(self.path(layer, table))
 
-    def read(self, layer: str, table: str, before_batch: str | None = None) -> DataFrame:
+    def read(self, layer: str, table: str, before_batch: str | None = None, keep_batch: bool = False) -> DataFrame:
         """The table as it stands: for upserted tables, the latest row per key.
 
         ``before_batch`` hides the given batch and later ones, so that a load compares
         only against earlier batches and a replay of it sees the same state.
+        ``keep_batch`` keeps the column that says which batch each row comes from.
         """
         df = self.read_raw(layer, table)
         if before_batch is not None and BATCH in df.columns:
@@ -124,46 +127,73 @@ class Warehouse:
             order = ["update_ts", BATCH] if layer == "stg" else [BATCH]
             df = pick_per_key(df, keys, order, latest=True, keep=df.columns)
             df = df.select(*self.read_raw(layer, table).columns)
-        return df.drop(BATCH) if BATCH in df.columns else df
+        return df if keep_batch else df.drop(BATCH)
 
     # ---- writing --------------------------------------------------------------------
-    def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str | None = None) -> None:
-        """Write rows as one batch; partitions the rows do not touch are left alone."""
+    def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str | None = None,
+                    **partition: str) -> None:
+        """Write rows as one batch; other partitions are left alone.
+
+        When the batch and ``partition`` name all the table's partition columns, the rows
+        replace exactly that partition, even if there are none. Otherwise they replace the
+        partitions they fall into.
+        """
         schema, parts = self.table_schema(layer, table)
-        if batch_id is not None:
-            df = df.withColumn(BATCH, F.lit(batch_id))
+        named = partition if batch_id is None else partition | {BATCH: batch_id}
+        if set(named) == set(parts):
+            folder = "/".join([self.path(layer, table), *(f"{p}={named[p]}" for p in parts)])
+            (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name not in parts])
+             .write.mode("overwrite").parquet(folder))
+            return
+        df = df.withColumns({name: F.lit(value) for name, value in named.items()})
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(layer, table)))
 
     # ---- cursors and run counters ---------------------------------------------------
-    def cursors(self, layer: str) -> dict[str, dt.datetime | None]:
-        """Current value of each cursor: its most recently written version."""
-        rows = (self.read_raw(layer, "srv_etl_settings").groupBy("workflow_settings")
-                .agg(F.max_by("workflow_key", "version").alias("v")).collect())
+    def cursors(self, layer: str, before_run: int | None = None) -> dict[str, dt.datetime | None]:
+        """Current value of each cursor: the latest run's most recently written version.
+
+        With ``before_run``, values written by that run and later ones don't count: a run
+        that is started again reads on from where the run before it ended.
+        """
+        stored = self.read_raw(layer, "srv_etl_settings")
+        if before_run is not None:
+            stored = stored.where(F.col("run") < before_run)
+        rows = (stored.groupBy("workflow_settings")
+                .agg(F.max_by("workflow_key", F.struct("run", "version")).alias("v")).collect())
         return {r["workflow_settings"]: r["v"] for r in rows}
 
-    def set_cursors(self, layer: str, values: dict[str, dt.datetime | None]) -> None:
-        """Store new cursor values as a new version (earlier versions stay as history)."""
+    def set_cursors(self, layer: str, values: dict[str, dt.datetime | None], run: int) -> None:
+        """Store the cursor values that ``run`` reached (earlier versions stay as history)."""
         version = time.time_ns()
-        rows = [(k, v, version) for k, v in sorted(values.items()) if v is not None]
+        rows = [(k, v, run, version) for k, v in sorted(values.items()) if v is not None]
         if rows:
             (self.spark.createDataFrame(rows, CURSOR_SCHEMA).coalesce(1).write.mode("append")
              .parquet(self.path(layer, "srv_etl_settings")))
 
     def last_run(self, job: str) -> int:
+        """Number of the job's last finished run; 0 before the first."""
+        return self._last(job)[0]
+
+    def read_upto(self, job: str) -> int:
+        """The last run of the preceding job whose rows this job's finished runs have read."""
+        return self._last(job)[1]
+
+    def _last(self, job: str) -> tuple[int, int]:
         if job in self._runs:
             return self._runs[job]
         path = f"{self.root.rstrip('/')}/_runs/{job}"
         (self.spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(path))
         rows = self.spark.read.schema(RUN_SCHEMA).parquet(path).collect()
-        self._runs[job] = max((r["last_run"] for r in rows), default=0)
+        self._runs[job] = max(((r["last_run"], r["read_upto"]) for r in rows), default=(0, 0))
         return self._runs[job]
 
-    def finish_run(self, job: str, run: int) -> None:
+    def finish_run(self, job: str, run: int, read_upto: int = 0) -> None:
+        """Record a finished run and what it has read, in one write."""
         path = f"{self.root.rstrip('/')}/_runs/{job}"
-        self.spark.createDataFrame([(job, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-        self._runs[job] = run
+        self.spark.createDataFrame([(job, run, read_upto)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        self._runs[job] = run, read_upto
 
     def count(self, layer: str, table: str) -> int:
         if table == "srv_etl_settings":

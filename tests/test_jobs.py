@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyhouse.plans import jobs
 from tallyhouse.plans.queries import LEDGER_AS_OF, SETTLEMENT_AS_OF, SETTLEMENT_SINCE
 from tallyhouse.plans.warehouse import Warehouse
@@ -69,3 +72,81 @@ def test_ensuring_tables_keeps_existing_rows(spark, data_dir, tmp_path):
     assert ("dds", "dm_orders") in listed and ("cdm", "dm_settlement_report") in listed
     assert wh.count("stg", "delivery") == before > 0
     assert wh.read("dds", "dm_orders").count() == 0
+
+
+class Stopped(Exception):
+    """Raised in place of a write, as if the job had been stopped there."""
+
+
+def stop_after(wh, writes, monkeypatch):
+    """Let the warehouse make so many more writes of any kind, then fail."""
+    left = [writes]
+    for name in ("write_batch", "set_cursors", "finish_run"):
+        def once(*args, _write=getattr(wh, name), **named):
+            if not left[0]:
+                raise Stopped
+            left[0] -= 1
+            return _write(*args, **named)
+        monkeypatch.setattr(wh, name, once)
+
+
+def part_of(sources, share):
+    """The sources as they stood earlier: rows of the growing feeds and documents up to a time."""
+    early = {}
+    for name, column in (("order_docs", "update_ts"), ("user_docs", "update_ts"), ("delivery_feed", "fetched_at")):
+        table = sources.table(name)
+        times = sorted(r[0] for r in table.select(column).collect())
+        early[name] = table.where(F.col(column) <= F.lit(times[int(share * len(times))]))
+    return sources.replace(**early)
+
+
+@pytest.mark.parametrize("writes", [7, 15])
+def test_staging_stopped_after_any_write_loses_nothing(spark, data_dir, tmp_path, monkeypatch, writes):
+    """Rows that arrive between the stop and the restart are staged with those read before."""
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    root = str(tmp_path / "stopped")
+    wh = Warehouse(spark, root)
+    stop_after(wh, writes, monkeypatch)
+    with pytest.raises(Stopped):
+        jobs.load_staging(wh, part_of(sources, 0.5))
+    restarted, clean = Warehouse(spark, root), Warehouse(spark, str(tmp_path / "clean"))
+    for wh in (restarted, clean):
+        jobs.load_staging(wh, sources)
+    for table in ("ordersystem_orders", "ordersystem_users", "delivery"):
+        rows = [sorted(map(tuple, wh.read("stg", table).collect())) for wh in (restarted, clean)]
+        assert rows[0] == rows[1] and rows[0]
+
+
+def test_orders_of_a_user_who_changed_login_keep_one_id(spark, data_dir, tmp_path):
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    moved = sources.user_docs.withColumn("login", F.concat("login", F.lit("-new"))).withColumn(
+        "update_ts", F.col("update_ts") + F.expr("INTERVAL 400 DAYS"))
+    for users, orders in ((sources.user_docs, part_of(sources, 0.5).order_docs),
+                          (sources.user_docs.unionByName(moved), sources.order_docs)):
+        now = sources.replace(user_docs=users, order_docs=orders)
+        jobs.load_staging(wh, now)
+        jobs.load_model(wh, now)
+    stored = wh.read_raw("dds", "dm_orders")
+    assert stored.groupBy("order_key", "_batch_id").count().where("count > 1").isEmpty()
+    ids = sorted(r.id for r in wh.read("dds", "dm_orders").select("id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+
+
+def test_a_second_run_stores_no_reject_again(spark, data_dir, tmp_path):
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.01"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.load_staging(wh, sources)
+    first = wh.read_raw("stg", "rejects").count()
+    jobs.load_staging(wh, sources)
+    assert wh.read_raw("stg", "rejects").count() == first > 0
+
+
+def test_a_partition_written_again_without_rows_is_empty(spark, data_dir, tmp_path):
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    run(wh, sources)
+    period = wh.read("cdm", "dm_courier_ledger")
+    assert period.count()
+    wh.write_batch(period.limit(0), "cdm", "dm_courier_ledger", settlement_period="2024-01")
+    assert wh.read("cdm", "dm_courier_ledger").count() == 0
