@@ -11,7 +11,7 @@ batch never sees itself.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +59,9 @@ def _write_rejects(wh: Warehouse, layer: str, rejects: DataFrame | None, batch:
 # ---- staging ----------------------------------------------------------------------------
 
 def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
-                 document_cap: int | None = None, lookback: dt.timedelta | None = None) -> int:
-    """Load all eight sources into staging; returns the run number.
+                 document_cap: int | None = None, lookback: dt.timedelta | None = None,
+                 tables: Collection[str] = STAGING_TABLES) -> int:
+    """Load the sources of ``tables`` (all eight) into staging; returns the run number.
 
     With ``move_cursors=False`` every load stops after its data write, as if the job
     had been stopped there; running the job again finishes the same run. With
@@ -82,31 +83,38 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
         if move_cursors:
             wh.set_cursors("stg", {name: max(value or cursor(name), cursor(name))}, run)
 
-    ranks = staging.stage_ranks(sources.bonus_ranks, wh.read("stg", "bonussystem_ranks", batch))
-    wh.write_batch(ranks.rows, "stg", "bonussystem_ranks", batch)
-    _write_rejects(wh, "stg", ranks.rejects, batch, "bonus_ranks")
+    if "bonussystem_ranks" in tables:
+        ranks = staging.stage_ranks(sources.bonus_ranks, wh.read("stg", "bonussystem_ranks", batch))
+        wh.write_batch(ranks.rows, "stg", "bonussystem_ranks", batch)
+        _write_rejects(wh, "stg", ranks.rejects, batch, "bonus_ranks")
 
-    users = staging.stage_rekeyed_table(sources.bonus_users, wh.read("stg", "bonussystem_users", batch))
-    wh.write_batch(users, "stg", "bonussystem_users", batch)
+    if "bonussystem_users" in tables:
+        users = staging.stage_rekeyed_table(sources.bonus_users, wh.read("stg", "bonussystem_users", batch))
+        wh.write_batch(users, "stg", "bonussystem_users", batch)
 
-    events = staging.stage_outbox(sources.bonus_events, wh.read("stg", "bonussystem_events", batch))
-    wh.write_batch(events, "stg", "bonussystem_events", batch)
+    if "bonussystem_events" in tables:
+        events = staging.stage_outbox(sources.bonus_events, wh.read("stg", "bonussystem_events", batch))
+        wh.write_batch(events, "stg", "bonussystem_events", batch)
 
     for name, source in DOCUMENT_CURSORS.items():
         table, fields = DOCUMENT_TABLES[name]
+        if table not in tables:
+            continue
         docs = staging.stage_documents(sources.table(source), fields, cursor(name), cap=document_cap)
         wh.write_batch(docs, "stg", table, batch)
         advance(name, _max_in_batch(wh, "stg", table, batch, "update_ts"))
 
-    couriers = staging.stage_couriers(sources.courier_feed, wh.read("stg", "couriers", batch))
-    wh.write_batch(couriers.rows, "stg", "couriers", batch)
-    _write_rejects(wh, "stg", couriers.rejects, batch, "courier_feed")
-
-    deliveries = staging.stage_deliveries(sources.delivery_feed, cursor(DELIVERY_CURSOR),
-                                          wh.read("stg", "delivery", batch), lookback)
-    wh.write_batch(deliveries.rows, "stg", "delivery", batch)
-    _write_rejects(wh, "stg", deliveries.rejects, batch, "delivery_feed")
-    advance(DELIVERY_CURSOR, _max_in_batch(wh, "stg", "delivery", batch, "order_ts"))
+    if "couriers" in tables:
+        couriers = staging.stage_couriers(sources.courier_feed, wh.read("stg", "couriers", batch))
+        wh.write_batch(couriers.rows, "stg", "couriers", batch)
+        _write_rejects(wh, "stg", couriers.rejects, batch, "courier_feed")
+
+    if "delivery" in tables:
+        deliveries = staging.stage_deliveries(sources.delivery_feed, cursor(DELIVERY_CURSOR),
+                                              wh.read("stg", "delivery", batch), lookback)
+        wh.write_batch(deliveries.rows, "stg", "delivery", batch)
+        _write_rejects(wh, "stg", deliveries.rejects, batch, "delivery_feed")
+        advance(DELIVERY_CURSOR, _max_in_batch(wh, "stg", "delivery", batch, "order_ts"))
 
     if move_cursors:
         wh.finish_run("stage", run)

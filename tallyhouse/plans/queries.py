@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
-from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
+from tallyhouse.functions.times import time_literal
 from tallyhouse.operators import documents, marts, reports, staging
 from tallyhouse.operators.merge import pick_per_key
 from tallyhouse.plans import jobs
@@ -107,24 +107,31 @@ def fact_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- staging --------------------------------------------------------------------------
 
+def _staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One staging table after a first run of its load, with rejects stored and its cursor moved."""
+    wh = new_warehouse(spark)
+    jobs.load_staging(wh, SourceSet(spark, folder), tables=[table])
+    return wh.read("stg", table)
+
+
 def stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_deliveries.select(*staging.DELIVERY_COLUMNS)
+    return _staged(spark, folder, "delivery").select(*staging.DELIVERY_COLUMNS)
 
 
 def stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_couriers.select("courier_id", "courier_name")
+    return _staged(spark, folder, "couriers").select("courier_id", "courier_name")
 
 
 def stage_order_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_orders
+    return _staged(spark, folder, "ordersystem_orders")
 
 
 def stage_restaurant_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_restaurants
+    return _staged(spark, folder, "ordersystem_restaurants")
 
 
 def stage_user_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_users
+    return _staged(spark, folder, "ordersystem_users")
 
 
 def document_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,15 +140,15 @@ def document_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_outbox_events(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_events
+    return _staged(spark, folder, "bonussystem_events")
 
 
 def stage_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).rank_batch.rows
+    return _staged(spark, folder, "bonussystem_ranks")
 
 
 def stage_bonus_users(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).staged_bonus_users
+    return _staged(spark, folder, "bonussystem_users")
 
 
 def stage_documents_capped(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:
@@ -296,25 +303,11 @@ def rows_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advance_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """Cursor values after one staging run: the largest value staged, else the stored one."""
-    m = model_for(spark, folder)
-    staged = {"ordersystem_orders": m.order_heads.select(F.col("update_ts").alias("t")),
-              "ordersystem_users": m.latest_users.select(F.col("update_ts").alias("t")),
-              "ordersystem_restaurants": m.latest_restaurants.select(F.col("update_ts").alias("t")),
-              DELIVERY_CURSOR: m.staged_deliveries.select(F.col("order_ts").alias("t"))}
-    return next_cursors(m, staged)
-
-
-def next_cursors(m: WarehouseModel, staged: dict[str, DataFrame]) -> DataFrame:
-    parts = [frame.agg(F.max("t").alias("staged_max")).select(F.lit(name).alias("cursor_name"), "staged_max")
-             for name, frame in staged.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    stored = m.cursors.groupBy("cursor_name").agg(F.max("cursor_value").alias("stored"))
-    return (out.join(F.broadcast(stored), "cursor_name", "left")
-            .select("cursor_name", F.coalesce("staged_max", "stored", time_literal(DEFAULT_CURSOR))
-                    .alias("cursor_value")))
+    """Cursors as one staging run leaves them: the largest value it staged, else the stored one."""
+    wh = new_warehouse(spark)
+    run = jobs.load_staging(wh, SourceSet(spark, folder), tables=["delivery", *jobs.DOCUMENT_TABLES])
+    return wh.read_raw("stg", "srv_etl_settings").where(F.col("run") == run).select(
+        F.col("workflow_settings").alias("cursor_name"), F.col("workflow_key").alias("cursor_value"))
 
 
 # ---- stored runs ------------------------------------------------------------------------
