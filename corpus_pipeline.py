@@ -7,12 +7,13 @@
 5. Tokens: each text is encoded, and decoded again to check on it.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder
-of the stored tables. All but the last return the columns they were given.
+of the stored tables. All but the last return the columns they were given. What a stage
+removes are rows, told apart by id and text: ids may be missing or used twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, decontamination, language, secrets, simhash
@@ -26,16 +27,28 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
     return found.where(~F.col(names[2])).select(docs.columns)
 
 
+def _row_id() -> Column:
+    """Id and text of a row in one value. The smallest id sorts first, missing ids last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    groups = simhash.group_near_duplicates(docs)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "pipeline-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    row = free_name(docs, "row_id")
+    marked = docs.withColumn(row, _row_id())
+    groups = simhash.group_near_duplicates(marked, key=row)
+    counted = groups.groupBy(row, (F.col(row) == F.col("component_id")).alias("stays")).count()
+    changed = stored(counted.where("not stays or count > 1"), "pipeline-copies")
+    # A row that is stored several times is its own copy: it stays once.
+    repeated = marked.join(changed.where("stays").select(row), row, "left_semi").dropDuplicates([row])
+    return marked.join(changed.select(row), row, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    found = stored(decontamination.find_contaminated(docs, benchmark).select("doc_id"), "pipeline-contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    row = free_name(docs, "row_id")
+    marked = docs.withColumn(row, _row_id())
+    found = stored(decontamination.find_contaminated(marked, benchmark, key=row).select(row), "pipeline-contaminated")
+    return marked.join(found, row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

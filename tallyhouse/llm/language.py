@@ -26,6 +26,8 @@ from tallyhouse.llm.batches import map_columns
 UNDETERMINED = "und"
 #: The sample's bound: texts of each language, characters of the longest, bytes of a dictionary.
 SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_BYTES = 80, 6_000, 96_000
+#: Dictionaries are cut to the smallest sample, but a rare language can't cut them below this.
+LEAST_BYTES = 24_000
 #: Bytes that are compressed together.
 BLOCK_BYTES = 4_096
 #: A text is rejected if the best language saves less than this share against the next.
@@ -62,7 +64,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     for row in sample.orderBy(lang, "_rank").collect():
         gathered[row[lang]].append(_letters(row[text]))
     # Equal sizes: a larger dictionary would compress any language better.
-    least = min((sum(map(len, t)) for t in gathered.values()), default=0)
+    least = max(LEAST_BYTES, min((sum(map(len, t)) for t in gathered.values()), default=0))
     return LanguageSamples({name: b"".join(t)[:min(size, least)] for name, t in gathered.items()})
 
 

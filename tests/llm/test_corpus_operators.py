@@ -122,6 +122,20 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
     assert {"n_tokens", "token_ids"} <= set(last.columns)
 
 
+def test_removed_rows_are_told_apart_by_id_and_text(spark, tmp_path):
+    r = random.Random(6)
+    one, two, three, item = (" ".join(str(r.randrange(10**6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, two), (None, three), (3, item), (3, three + " end"), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    kept = {tuple(row) for row in once.collect()}
+    assert once.count() == len(kept) and {(1, one), (2, two), (3, item)} <= kept
+    assert not kept & {(2, one), (None, two), (None, item)}
+    clean = corpus_pipeline.remove_benchmark_items(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(row for row in rows if row[1] != item)
+
+
 @pytest.mark.parametrize("apply", [repeated_phrases.remove_repeated_passages, simhash.group_near_duplicates])
 def test_empty_tables(spark, apply):
     assert apply(docs_of(spark, ["a"]).limit(0)).count() == 0

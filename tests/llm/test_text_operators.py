@@ -87,6 +87,13 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert found.where("rejected and lang = lang_pred").count() < 0.01 * found.count()
 
 
+def test_a_rare_language_leaves_the_others_alone(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    rare = spark.createDataFrame([(-1, "saluton mondo", "eo")], docs.schema)
+    found = language.identify_languages(docs, language.fit_languages(docs.unionByName(rare)))
+    assert found.where("lang = lang_pred").count() > 0.95 * docs.count()
+
+
 def test_language_of_odd_texts(spark):
     docs = frame(spark, ["12 34", *ODD_TEXTS])
     for fitted in (language.fit_languages(docs), language.fit_languages(docs.limit(0))):
