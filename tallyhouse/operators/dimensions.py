@@ -48,20 +48,21 @@ def _max_id(existing: DataFrame | None) -> int:
     return int(value or 0)
 
 
-def number_new_keys(new_rows: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Give rows whose key is new an id after the current maximum, in ascending key order."""
+def number_new_keys(new_rows: DataFrame, existing: DataFrame | None, keys: list[str],
+                    order: list[str] | None = None) -> DataFrame:
+    """Give rows whose key is new an id after the current maximum, in ascending ``order`` (by default, the key's)."""
     if existing is not None:
         new_rows = new_rows.join(existing.select(*keys), keys, "left_anti")
-    return assign_ids(new_rows, keys, start=_max_id(existing))
+    return assign_ids(new_rows, order or keys, start=_max_id(existing))
 
 
 def with_ids(changes: DataFrame, existing: DataFrame | None, keys: list[str], update: list[str],
-             columns: list[str]) -> tuple[DataFrame, DataFrame]:
+             columns: list[str], order: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert ``changes`` into ``existing``: known keys keep their id and take ``update``.
 
     Returns the next snapshot and the rows that changed or are new.
     """
-    fresh = number_new_keys(changes, existing, keys).select(*columns)
+    fresh = number_new_keys(changes, existing, keys, order).select(*columns)
     if existing is None:
         return fresh, fresh
     known = (existing.alias("t").join(changes.alias("c"), keys, "left")
@@ -148,7 +149,10 @@ def dim_timestamps(staged_orders: DataFrame | None, staged_deliveries: DataFrame
 # ---- users ----------------------------------------------------------------------------
 
 def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> Built:
-    """One row per login: the latest staged user (by update time, then id) holding it wins."""
+    """One row per login: the latest staged user (by update time, then id) holding it wins.
+
+    A user who changes login keeps the id. A user whose login a later one takes leaves the table.
+    """
     latest = pick_per_key(user_fields(staged), ["object_id"], ["update_ts"], latest=True)
     checked = check_rows(latest, [("name_null", F.col("name").isNull()),
                                   ("login_null", F.col("login").isNull())])
@@ -157,7 +161,11 @@ def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     changes = winners.select(F.col("object_id").alias("user_id"), F.col("name").alias("user_name"),
                              F.col("login").alias("user_login"))
     cols = ["id", "user_id", "user_name", "user_login"]
-    table, delta = with_ids(changes, existing, ["user_login"], ["user_id", "user_name"], cols)
+    table, delta = with_ids(changes, existing, ["user_id"], ["user_login", "user_name"], cols, order=["user_login"])
+    if existing is not None:
+        holders = changes.select(F.col("user_login").alias("_login"), F.col("user_id").alias("_holder"))
+        table = table.join(holders, (F.col("user_login") == F.col("_login")) & (F.col("user_id") != F.col("_holder")),
+                           "left_anti")
     return Built(table, as_rejects(checked.rejected, "dm_users", F.col("object_id")), delta=delta)
 
 

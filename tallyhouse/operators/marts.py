@@ -8,7 +8,6 @@ keys and partial sums.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +157,3 @@ def mart_violations(rows: DataFrame, kind: str) -> DataFrame:
     checked = check_mart(rows, kind)
     return checked.rejected.select(F.lit(kind).alias("mart"), mart_row_key(kind).alias("row_key"),
                                    F.explode("violations").alias("rule"))
-
-
-def columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

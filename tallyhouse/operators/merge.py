@@ -1,4 +1,4 @@
-"""Choosing one row per key, insert-if-absent and upsert, as set operations.
+"""Choosing one row per key and insert-if-absent, as set operations.
 
 One row per key is picked with an aggregate (``min``/``max`` of a struct whose first
 fields are the ordering) rather than a window: the aggregate combines map-side, so a
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,28 +33,3 @@ def insert_if_absent(new_rows: DataFrame, target: DataFrame | None, keys: Sequen
     if target is None:
         return new_rows
     return new_rows.join(target.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def upsert(target: DataFrame | None, changes: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """Next snapshot of ``target``: new keys inserted, known keys get the ``update`` columns.
-
-    Columns not listed in ``update`` (such as a surrogate id) keep the target's value.
-    ``changes`` must hold at most one row per key.
-    """
-    if target is None:
-        return changes
-    cols = target.columns
-    t = target.alias("t")
-    c = changes.alias("c")
-    joined = t.join(c, [F.col(f"t.{k}") == F.col(f"c.{k}") for k in keys], "full_outer")
-    in_changes = F.col(f"c.{keys[0]}").isNotNull()
-    out: list[Column] = []
-    for col in cols:
-        if col in keys:
-            out.append(F.coalesce(F.col(f"t.{col}"), F.col(f"c.{col}")).alias(col))
-        elif col in update:
-            out.append(F.when(in_changes, F.col(f"c.{col}")).otherwise(F.col(f"t.{col}")).alias(col))
-        else:
-            src = F.col(f"c.{col}") if col in changes.columns else F.lit(None)
-            out.append(F.coalesce(F.col(f"t.{col}"), src).alias(col))
-    return joined.select(*out)

@@ -1,4 +1,4 @@
-"""Data-quality checks: row rules, uniqueness, orphans, and quarantine of rejects."""
+"""Data-quality checks: row rules, conforming to a schema, and quarantine of rejects."""
 
 from __future__ import annotations
 
@@ -55,18 +55,3 @@ def as_rejects(rejected: DataFrame, source: str, key: Column) -> DataFrame:
         F.lit(source).alias("source"), key.cast("string").alias("row_key"),
         F.col("violations").alias("rules"),
         F.to_json(F.struct(*body), {"ignoreNullFields": "false"}).alias("payload"))
-
-
-def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys occurring more than once, with their number of rows."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-
-
-def check_foreign_keys(child: DataFrame, parent: DataFrame, on: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows of ``child`` whose reference is missing in ``parent`` (NULL references included)."""
-    cond = [F.col(f"c.{a}") == F.col(f"p.{b}") for a, b in on]
-    return child.alias("c").join(parent.select(*[b for _, b in on]).distinct().alias("p"), cond, "left_anti")
-
-
-def non_negative_rules(columns: Sequence[str]) -> list[tuple[str, Column]]:
-    return [(f"{c}_nonnegative", F.col(c) < 0) for c in columns]

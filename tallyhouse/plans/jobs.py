@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
 from tallyhouse.operators import dimensions as dims
 from tallyhouse.operators import facts, marts, staging
-from tallyhouse.operators.merge import pick_per_key
 from tallyhouse.plans.warehouse import BATCH, Warehouse, batch_name
 from tallyhouse.sources.cursors import DELIVERY_CURSOR, DOCUMENT_CURSORS, cursor_table
 from tallyhouse.sources.tables import SourceSet
@@ -33,6 +32,15 @@ DOCUMENT_TABLES = {"ordersystem_orders": ("ordersystem_orders", staging.ORDER_FI
                    "ordersystem_restaurants": ("ordersystem_restaurants", staging.RESTAURANT_FIELDS),
                    "ordersystem_users": ("ordersystem_users", staging.USER_FIELDS)}
 PRODUCTS_CURSOR = "dm_products"
+# What each model table is built from: staging tables, and model tables that it refers to.
+BUILT_FROM = {"dm_restaurants": (["ordersystem_restaurants"], []),
+              "dm_timestamps": (["ordersystem_orders", "delivery"], []),
+              "dm_users": (["ordersystem_users"], []),
+              "dm_couriers": (["couriers"], []),
+              "dm_products": ([], ["dm_restaurants"]),
+              "dm_orders": (["ordersystem_orders"], ["dm_users", "dm_restaurants", "dm_timestamps"]),
+              "dm_delivery": (["delivery"], ["dm_couriers", "dm_timestamps"]),
+              "fct_product_sales": (["bonussystem_events"], ["dm_products", "dm_orders"])}
 
 
 def _source_cursors(sources: SourceSet) -> dict[str, dt.datetime]:
@@ -147,97 +155,116 @@ def _store_dimension(wh: Warehouse, table: str, built: dims.Built, batch: str) -
         _write_rejects(wh, "dds", built.rejects, batch, source)
 
 
-def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True) -> int:
-    """Build dimensions and facts from newly staged rows, retrying earlier unmatched rows."""
+def _product_versions(docs: DataFrame, mark: dt.datetime, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Restaurant versions after ``mark``, and earlier ones of restaurants that this run has added."""
+    added = now.join(before, "restaurant_id", "left_anti").select(F.col("restaurant_id").alias("_id"))
+    missed = docs.where(F.col("update_ts") <= time_literal(mark)).join(added, "_id", "left_semi")
+    return docs.where(F.col("update_ts") > time_literal(mark)).unionByName(missed.select(docs.columns))
+
+
+def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
+               tables: Collection[str] = MODEL_TABLES) -> int:
+    """Build dimensions and facts from newly staged rows, retrying earlier unmatched rows.
+
+    A run marks all staged rows as read. Name fewer ``tables`` only in a warehouse that
+    never needs the others, and name all that they refer to (see ``load_for``).
+    """
     wh.ensure_tables(("dds",))
     run = wh.last_run("model") + 1
     batch = batch_name(run)
     seen = batch_name(wh.read_upto("model"))
     staged_upto = wh.last_run("stage")
-    cursors = wh.cursors("dds", before_run=run)
+    products_mark = wh.cursors("dds", before_run=run).get(PRODUCTS_CURSOR) or DEFAULT_CURSOR
+
+    def before(table: str) -> DataFrame:
+        return wh.read("dds", table, batch, every_key=True)
 
-    def current(table: str) -> DataFrame:
-        return wh.read("dds", table, batch)
+    def now(table: str) -> DataFrame:
+        return wh.read("dds", table)
 
-    def new_docs(table: str) -> DataFrame:
+    def staged(table: str) -> DataFrame:
         return _new_staged(wh, table, seen)
 
-    restaurants_before = current("dm_restaurants")
-    built = dims.dim_restaurants(new_docs("ordersystem_restaurants"), restaurants_before)
-    _store_dimension(wh, "dm_restaurants", built, batch)
-    restaurants = wh.read("dds", "dm_restaurants")
-
-    new_orders = new_docs("ordersystem_orders")
-    new_deliveries = _new_staged(wh, "delivery", seen)
-    times_before = current("dm_timestamps")
-    built = dims.dim_timestamps(new_orders, new_deliveries, times_before)
-    _store_dimension(wh, "dm_timestamps", built, batch)
-    times = wh.read("dds", "dm_timestamps")
-
-    users_before = current("dm_users")
-    built = dims.dim_users(new_docs("ordersystem_users"), users_before)
-    _store_dimension(wh, "dm_users", built, batch)
-    # A user who changed login has a row for each. Orders belong to the latest one.
-    users = pick_per_key(wh.read("dds", "dm_users", keep_batch=True), ["user_id"], [BATCH, "id"], latest=True)
-
-    couriers_before = current("dm_couriers")
-    built = dims.dim_couriers(_new_staged(wh, "couriers", seen), couriers_before)
-    _store_dimension(wh, "dm_couriers", built, batch)
-    couriers = wh.read("dds", "dm_couriers")
-
-    # Product versions come from every restaurant version newer than the products cursor.
-    products_mark = cursors.get(PRODUCTS_CURSOR) or DEFAULT_CURSOR
-    versions = sources.restaurant_docs.where(F.col("update_ts") > time_literal(products_mark))
-    products_before = current("dm_products")
-    built = dims.dim_products(versions, restaurants, products_before)
-    _store_dimension(wh, "dm_products", built, batch)
-    products = wh.read("dds", "dm_products")
-    _store_unmatched(wh, built, batch, "dim_products")
-
-    order_candidates = new_orders.unionByName(_pending(wh, "pending_orders", run))
-    orders_before = current("dm_orders")
-    built = dims.dim_orders(order_candidates, users, restaurants, times, orders_before)
-    _store_dimension(wh, "dm_orders", built, batch)
-    missed = _store_unmatched(wh, built, batch, "dim_orders")
-    wh.write_batch(order_candidates.join(missed.select(F.col("row_key").alias("object_id")).distinct(),
-                                         "object_id", "left_semi"), "dds", "pending_orders", batch)
-    orders = wh.read("dds", "dm_orders")
-
-    delivery_candidates = new_deliveries.unionByName(_pending(wh, "pending_deliveries", run))
-    deliveries_before = current("dm_delivery")
-    built = facts.fact_deliveries(delivery_candidates, couriers, times, deliveries_before)
-    _store_dimension(wh, "dm_delivery", built, batch)
-    missed = _store_unmatched(wh, built, batch, "fact_deliveries")
-    wh.write_batch(delivery_candidates.join(
-        missed.select(F.col("row_key").alias("order_id")).distinct(), "order_id", "left_semi"),
-        "dds", "pending_deliveries", batch)
-
-    event_candidates = _new_staged(wh, "bonussystem_events", seen).unionByName(
-        _pending(wh, "pending_events", run))
-    sales_before = current("fct_product_sales")
-    built = facts.fact_product_sales(event_candidates, products, orders, sales_before)
-    _store_dimension(wh, "fct_product_sales", built, batch)
-    missed = _store_unmatched(wh, built, batch, "fact_product_sales")
-    waiting = missed.select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct()
-    wh.write_batch(event_candidates.join(waiting, "id", "left_semi"), "dds", "pending_events", batch)
+    if "dm_restaurants" in tables:
+        built = dims.dim_restaurants(staged("ordersystem_restaurants"), before("dm_restaurants"))
+        _store_dimension(wh, "dm_restaurants", built, batch)
+
+    if "dm_timestamps" in tables:
+        built = dims.dim_timestamps(staged("ordersystem_orders"), staged("delivery"), before("dm_timestamps"))
+        _store_dimension(wh, "dm_timestamps", built, batch)
+
+    if "dm_users" in tables:
+        built = dims.dim_users(staged("ordersystem_users"), before("dm_users"))
+        _store_dimension(wh, "dm_users", built, batch)
+
+    if "dm_couriers" in tables:
+        built = dims.dim_couriers(staged("couriers"), before("dm_couriers"))
+        _store_dimension(wh, "dm_couriers", built, batch)
+
+    if "dm_products" in tables:
+        versions = _product_versions(sources.restaurant_docs, products_mark, before("dm_restaurants"),
+                                     now("dm_restaurants"))
+        built = dims.dim_products(versions, now("dm_restaurants"), before("dm_products"))
+        _store_dimension(wh, "dm_products", built, batch)
+        _store_unmatched(wh, built, batch, "dim_products")
+
+    if "dm_orders" in tables:
+        candidates = staged("ordersystem_orders").unionByName(_pending(wh, "pending_orders", run))
+        built = dims.dim_orders(candidates, now("dm_users"), now("dm_restaurants"), now("dm_timestamps"),
+                                before("dm_orders"))
+        _store_dimension(wh, "dm_orders", built, batch)
+        missed = _store_unmatched(wh, built, batch, "dim_orders")
+        wh.write_batch(candidates.join(missed.select(F.col("row_key").alias("object_id")).distinct(),
+                                       "object_id", "left_semi"), "dds", "pending_orders", batch)
+
+    if "dm_delivery" in tables:
+        candidates = staged("delivery").unionByName(_pending(wh, "pending_deliveries", run))
+        built = facts.fact_deliveries(candidates, now("dm_couriers"), now("dm_timestamps"), before("dm_delivery"))
+        _store_dimension(wh, "dm_delivery", built, batch)
+        missed = _store_unmatched(wh, built, batch, "fact_deliveries")
+        wh.write_batch(candidates.join(missed.select(F.col("row_key").alias("order_id")).distinct(),
+                                       "order_id", "left_semi"), "dds", "pending_deliveries", batch)
+
+    if "fct_product_sales" in tables:
+        candidates = staged("bonussystem_events").unionByName(_pending(wh, "pending_events", run))
+        built = facts.fact_product_sales(candidates, now("dm_products"), now("dm_orders"),
+                                         before("fct_product_sales"))
+        _store_dimension(wh, "fct_product_sales", built, batch)
+        missed = _store_unmatched(wh, built, batch, "fact_product_sales")
+        waiting = missed.select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct()
+        wh.write_batch(candidates.join(waiting, "id", "left_semi"), "dds", "pending_events", batch)
 
     if move_cursors:
-        read_max = versions.agg(F.max("update_ts").alias("m")).collect()[0]["m"]
-        wh.set_cursors("dds", {PRODUCTS_CURSOR: read_max}, run)
+        if "dm_products" in tables:
+            newer = sources.restaurant_docs.where(F.col("update_ts") > time_literal(products_mark))
+            wh.set_cursors("dds", {PRODUCTS_CURSOR: newer.agg(F.max("update_ts").alias("m")).collect()[0]["m"]}, run)
         wh.finish_run("model", run, read_upto=staged_upto)
     return run
 
 
+def load_for(wh: Warehouse, sources: SourceSet, *targets: str) -> None:
+    """Stage and load the model tables ``targets`` and all that they are built from, in one run."""
+    staged, tables, todo = set(), set(), list(targets)
+    while todo:
+        table = todo.pop()
+        inputs, refers_to = BUILT_FROM[table]
+        tables.add(table)
+        staged.update(inputs)
+        todo += refers_to
+    load_staging(wh, sources, tables=staged)
+    load_model(wh, sources, tables=tables)
+
+
 # ---- marts ------------------------------------------------------------------------------
 
 def build_marts(wh: Warehouse, ledger_as_of: dt.datetime, since: dt.datetime, as_of: dt.datetime) -> None:
     """Rebuild the ledger's month and the settlement's date; failing rows go to rejects."""
-    wh.ensure_tables(("cdm",))
     build_ledger(wh, ledger_as_of)
     build_settlement(wh, since, as_of)
 
 
 def build_ledger(wh: Warehouse, as_of: dt.datetime) -> None:
+    wh.ensure_tables(("cdm",))
     rows = marts.courier_ledger(wh.read("dds", "dm_delivery"), wh.read("dds", "dm_timestamps"),
                                 wh.read("dds", "dm_couriers"), as_of)
     start, _ = marts.previous_month(as_of)
@@ -248,6 +275,7 @@ def build_ledger(wh: Warehouse, as_of: dt.datetime) -> None:
 
 
 def build_settlement(wh: Warehouse, since: dt.datetime, as_of: dt.datetime) -> None:
+    wh.ensure_tables(("cdm",))
     rows = marts.settlement_report(wh.read("dds", "dm_orders"), wh.read("dds", "dm_timestamps"),
                                    wh.read("dds", "fct_product_sales"), wh.read("dds", "dm_restaurants"),
                                    since, as_of)

@@ -43,8 +43,9 @@ def courier_reward(spark: SparkSession, folder: str) -> DataFrame:
 
 def courier_ledger(spark: SparkSession, folder: str, as_of: dt.datetime = LEDGER_AS_OF) -> DataFrame:
     """Monthly courier ledger for the calendar month before ``as_of``."""
-    rows = model_for(spark, folder).courier_ledger(as_of)
-    return marts.check_mart(rows, "courier_ledger").accepted.select(*marts.LEDGER_COLUMNS)
+    wh = _loaded(spark, folder, "dm_delivery")
+    jobs.build_ledger(wh, as_of)
+    return wh.read("cdm", "dm_courier_ledger").select(*marts.LEDGER_COLUMNS)
 
 
 def courier_ledger_all_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,9 @@ def courier_ledger_all_months(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_report(spark: SparkSession, folder: str, since: dt.datetime = SETTLEMENT_SINCE,
                       as_of: dt.datetime = SETTLEMENT_AS_OF) -> DataFrame:
     """Restaurant settlement over closed orders in ``(since, as_of]``; failing rows are not kept."""
-    rows = model_for(spark, folder).settlement_report(since, as_of)
-    return marts.check_mart(rows, "settlement").accepted.select(*marts.SETTLEMENT_COLUMNS)
+    wh = _loaded(spark, folder, "fct_product_sales")
+    jobs.build_settlement(wh, since, as_of)
+    return wh.read("cdm", "dm_settlement_report").select(*marts.SETTLEMENT_COLUMNS)
 
 
 def settlement_by_order_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,36 +75,46 @@ def mart_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- dimensions and facts -------------------------------------------------------------
 
+def _loaded(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
+    """A new warehouse after one run that loads ``tables`` and what they are built from.
+
+    Refused and unmatched rows are stored there too, and cursors have moved.
+    """
+    wh = new_warehouse(spark)
+    jobs.load_for(wh, SourceSet(spark, folder), *tables)
+    return wh
+
+
 def dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_restaurants.table
+    return _loaded(spark, folder, "dm_restaurants").read("dds", "dm_restaurants")
 
 
 def dim_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_timestamps.table
+    return _loaded(spark, folder, "dm_timestamps").read("dds", "dm_timestamps")
 
 
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_users.table
+    return _loaded(spark, folder, "dm_users").read("dds", "dm_users")
 
 
 def dim_couriers(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_couriers.table
+    return _loaded(spark, folder, "dm_couriers").read("dds", "dm_couriers")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_products.table
+    return _loaded(spark, folder, "dm_products").read("dds", "dm_products")
 
 
 def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_orders.table
+    return _loaded(spark, folder, "dm_orders").read("dds", "dm_orders")
 
 
 def fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).dm_delivery.table
+    return _loaded(spark, folder, "dm_delivery").read("dds", "dm_delivery")
 
 
 def fact_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return model_for(spark, folder).fct_product_sales.table
+    return _loaded(spark, folder, "fct_product_sales").read("dds", "fct_product_sales")
 
 
 # ---- staging --------------------------------------------------------------------------
@@ -238,14 +250,15 @@ def source_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the model load left out because a dimension lookup found nothing."""
-    m = model_for(spark, folder)
-    parts = [m.dm_products.unmatched, m.dm_orders.unmatched, m.dm_delivery.unmatched,
-             m.fct_product_sales.unmatched]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """Rows the model load left out because a dimension lookup found nothing, as it stored them."""
+    wh = _loaded(spark, folder, "dm_delivery", "fct_product_sales")
+    return wh.read("dds", "unmatched").select("target", "row_key", "missing")
+
+
+def model_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unique key and reference of the stored model, with the rows that break it."""
+    wh = _loaded(spark, folder, *jobs.MODEL_TABLES)
+    return reports.model_key_checks({table: wh.read("dds", table) for table in jobs.MODEL_TABLES})
 
 
 def rejected_rows_summary(spark: SparkSession, folder: str) -> DataFrame:

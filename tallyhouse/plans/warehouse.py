@@ -34,7 +34,7 @@ TABLE_KEYS: dict[tuple[str, str], tuple[list[str], str]] = {
     ("stg", "delivery"): (["order_id"], "append"),
     ("dds", "dm_restaurants"): (["restaurant_id"], "upsert"),
     ("dds", "dm_timestamps"): (["ts", "special_mark"], "append"),
-    ("dds", "dm_users"): (["user_login"], "upsert"),
+    ("dds", "dm_users"): (["user_id"], "upsert"),
     ("dds", "dm_products"): (["product_id", "active_from"], "upsert"),
     ("dds", "dm_orders"): (["order_key"], "upsert"),
     ("dds", "dm_couriers"): (["courier_id"], "append"),
@@ -42,6 +42,8 @@ TABLE_KEYS: dict[tuple[str, str], tuple[list[str], str]] = {
     ("dds", "fct_product_sales"): (["event_id", "pos"], "append"),
     ("cdm", "courier_ledger_live"): (["courier_key", "settlement_year", "settlement_month"], "upsert"),
 }
+# Columns whose values pass from one key to another: only the latest holder's row is current.
+HELD = {("dds", "dm_users"): "user_login"}
 SNAPSHOTS = {"srv_etl_settings"}
 PARTITIONED_BY_SOURCE = {"rejects": "source", "unmatched": "target"}
 CURSOR_SCHEMA = T.StructType([T.StructField("workflow_settings", T.StringType()),
@@ -112,12 +114,13 @@ class Warehouse:
         schema, _ = self.table_schema(layer, table)
         return self.spark.read.schema(schema).parquet(self.path(layer, table))
 
-    def read(self, layer: str, table: str, before_batch: str | None = None, keep_batch: bool = False) -> DataFrame:
+    def read(self, layer: str, table: str, before_batch: str | None = None, every_key: bool = False) -> DataFrame:
         """The table as it stands: for upserted tables, the latest row per key.
 
         ``before_batch`` hides the given batch and later ones, so that a load compares
         only against earlier batches and a replay of it sees the same state.
-        ``keep_batch`` keeps the column that says which batch each row comes from.
+        ``every_key`` also gives rows that lost a value only one row can hold (a user's login);
+        loads need them, because their ids stay taken.
         """
         df = self.read_raw(layer, table)
         if before_batch is not None and BATCH in df.columns:
@@ -126,8 +129,10 @@ class Warehouse:
         if mode == "upsert":
             order = ["update_ts", BATCH] if layer == "stg" else [BATCH]
             df = pick_per_key(df, keys, order, latest=True, keep=df.columns)
+            if (layer, table) in HELD and not every_key:
+                df = pick_per_key(df, [HELD[layer, table]], [BATCH, "id"], latest=True)
             df = df.select(*self.read_raw(layer, table).columns)
-        return df if keep_batch else df.drop(BATCH)
+        return df.drop(BATCH)
 
     # ---- writing --------------------------------------------------------------------
     def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str | None = None,

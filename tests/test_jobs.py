@@ -3,14 +3,17 @@ finishes as one clean run, table by table and row by row."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import dimensions as dims
+from tallyhouse.operators import reports
 from tallyhouse.plans import jobs
 from tallyhouse.plans.queries import LEDGER_AS_OF, SETTLEMENT_AS_OF, SETTLEMENT_SINCE
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Warehouse, batch_name
 from tallyhouse.sources.tables import SourceSet
 
 TABLES = [("stg", t) for t in jobs.STAGING_TABLES if t != "srv_etl_settings"] + \
@@ -131,6 +134,55 @@ def test_orders_of_a_user_who_changed_login_keep_one_id(spark, data_dir, tmp_pat
     assert stored.groupBy("order_key", "_batch_id").count().where("count > 1").isEmpty()
     ids = sorted(r.id for r in wh.read("dds", "dm_orders").select("id").collect())
     assert ids == list(range(1, len(ids) + 1))
+    once = Warehouse(spark, str(tmp_path / "once"))
+    jobs.load_for(once, now, "dm_users")
+    people = [sorted(tuple(r) for r in w.read("dds", "dm_users").drop("id").collect()) for w in (wh, once)]
+    assert people[0] == people[1] and people[0]
+    checks = reports.model_key_checks({t: wh.read("dds", t) for t in jobs.MODEL_TABLES})
+    assert checks.count() == 19 and checks.where("violations > 0").isEmpty()
+
+
+def test_a_login_passes_to_its_latest_holder(spark, tmp_path):
+    """Made-up users: Bo takes Al's login, then Al comes back with another one and the id of before."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables(("dds",))
+    seen = []
+    for n, (user, login) in enumerate([("al", "x"), ("bo", "x"), ("cy", "y"), ("al", "z")], start=1):
+        staged = spark.createDataFrame([(user, user.title(), login, dt.datetime(2024, 1, n))],
+                                       "_id string, name string, login string, update_ts timestamp_ntz")
+        built = dims.dim_users(staged, wh.read("dds", "dm_users", batch_name(n), every_key=True))
+        wh.write_batch(built.delta, "dds", "dm_users", batch_name(n))
+        seen.append({r.user_login: (r.user_id, r.id) for r in wh.read("dds", "dm_users").collect()})
+    assert seen == [{"x": ("al", 1)}, {"x": ("bo", 2)}, {"x": ("bo", 2), "y": ("cy", 3)},
+                    {"x": ("bo", 2), "y": ("cy", 3), "z": ("al", 1)}]
+
+
+def test_a_restaurant_accepted_later_gets_its_earlier_products(spark, data_dir, tmp_path):
+    """The restaurant has no name at first, so its menus are left out until a version names it."""
+    sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
+    docs = sources.restaurant_docs
+    one = docs.agg(F.min("_id")).first()[0]
+    unnamed = docs.withColumn("name", F.when(F.col("_id") != one, F.col("name")))
+    last = docs.where(F.col("_id") == one).withColumn("update_ts", F.col("update_ts") + F.expr("INTERVAL 900 DAYS"))
+    wh, once = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "once"))
+    jobs.load_for(wh, sources.replace(restaurant_docs=unnamed), "dm_products")
+    first = wh.read("dds", "dm_products").count()
+    both = sources.replace(restaurant_docs=unnamed.unionByName(last))
+    for w in (wh, once):
+        jobs.load_for(w, both, "dm_products")
+    rows = [sorted(tuple(r) for r in w.read("dds", "dm_products").drop("id", "restaurant_id").collect()) for w in (wh, once)]
+    assert rows[0] == rows[1] and len(rows[0]) > first
+
+
+def test_key_checks_count_every_row_that_breaks_a_key(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables(("dds",))
+    tables = {t: wh.read("dds", t) for t in jobs.MODEL_TABLES}
+    tables["dm_couriers"] = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b")], "id long, courier_id string")
+    tables["dm_delivery"] = spark.createDataFrame([(1, 1), (2, 9), (3, 9), (4, None)], "id long, courier_id long")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in reports.model_key_checks(tables).where("rows_checked > 0").collect()}
+    assert got == {("dm_couriers", "id", "unique"): (4, 0), ("dm_couriers", "courier_id", "unique"): (4, 3),
+                   ("dm_delivery", "id", "unique"): (4, 0), ("dm_delivery", "courier_id", "reference"): (4, 3)}
 
 
 def test_a_second_run_stores_no_reject_again(spark, data_dir, tmp_path):
