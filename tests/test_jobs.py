@@ -124,7 +124,7 @@ def test_orders_of_a_user_who_changed_login_keep_one_id(spark, data_dir, tmp_pat
     sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
     wh = Warehouse(spark, str(tmp_path / "wh"))
     moved = sources.user_docs.withColumn("login", F.concat("login", F.lit("-new"))).withColumn(
-        "update_ts", F.col("update_ts") + F.expr("INTERVAL 400 DAYS"))
+        "update_ts", F.col("update_ts") + F.expr("INTERVAL 4000 DAYS"))
     for users, orders in ((sources.user_docs, part_of(sources, 0.5).order_docs),
                           (sources.user_docs.unionByName(moved), sources.order_docs)):
         now = sources.replace(user_docs=users, order_docs=orders)
