@@ -145,6 +145,25 @@ def test_licence_scan(spark):
     assert (rows[9].labels, rows[9].permissive, rows[9].base_labels) == ("apache-2.0,mit", True, "")
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"), ("See https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+    ("a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "cc-by-nc-nd"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software", "mit"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", "ofl"),
+    ("# Redistribution and use in source and\n# binary forms, with or without modification", "bsd"),
+    ("the terms of the Mozilla Public License, v. 2.0", "mpl"), ("ISC License", "isc"), ("The MIT Licence", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that", "isc"), ("Put me in cc by Friday; permission is hereby granted to leave.", "")])
+def test_notices_of_other_licences_give_labels_only(text, labels):
+    found = licenses.scan_text(text, licenses._automaton())
+    assert found[1:] == (0, None, None, "", labels, None, 0.5 if labels else 0.0)
+
+
+def test_a_notice_leaves_base_phrases_as_they_are():
+    found = licenses.scan_text("GNU Lesser General Public License or BSD license", licenses._automaton())
+    assert found[1:] == (1, 2, 2, "gpl", "bsd,gpl,lgpl", None, 0.5)
+
+
 def test_reordered_passages_are_found_and_parts_are_not(spark):
     item = "one two three four five six seven. Eight nine ten eleven twelve thirteen fourteen"
     moved = "x Eight nine ten eleven twelve thirteen fourteen y; one two three four five six seven z"
