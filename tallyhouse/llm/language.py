@@ -1,6 +1,6 @@
 """Tell a text's language by which language's sample compresses it best.
 
-For each language, whole labelled texts become a raw-content dictionary for zstandard.
+For each language, labelled texts become a raw-content dictionary for zstandard.
 A text's lower-case words are compressed with each dictionary in turn; words and endings it shares with a
 sample cost a short reference instead of their letters. The smallest total names the
 language. If the runner-up is nearly as small, the text is rejected.
@@ -50,15 +50,21 @@ class LanguageSamples:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS, size: int = SAMPLE_BYTES) -> LanguageSamples:
-    """Gather each language's sample: whole texts in the order of their keys' hashes.
+    """Gather each language's sample: texts in the order of their keys' hashes.
 
-    Rows without a language or a letter are left out. At most ``texts`` texts of ``chars``
+    Whole texts come first, then excerpts of those longer than ``chars``, so a language that
+    only long texts are written in is learned too. Rows without a language or a letter are
+    left out. At most ``texts`` texts of ``chars``
     characters reach the caller for each language, whatever the table's size; each task
     picks its own first, so one common language is no burden.
     """
-    rank = Window.partitionBy(lang).orderBy("_order", text)
-    sample = (labelled.where(F.col(lang).isNotNull() & (F.length(text) <= chars) & F.col(text).rlike(r"\p{L}"))
-              .select(F.col(lang), F.col(text), F.xxhash64(key, text).alias("_order"))
+    rank = Window.partitionBy(lang).orderBy("_long", "_order", text)
+    long = F.length(text) > chars
+    # Taken from the letters alone, so that no preface of figures or marks fills an excerpt.
+    excerpt = F.substring(F.regexp_replace(text, r"\P{L}+", " "), 1, chars)
+    sample = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+              .select(F.col(lang), F.when(long, excerpt).otherwise(F.col(text)).alias(text), long.alias("_long"),
+                      F.xxhash64(key, text).alias("_order"))
               .withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= texts))
     gathered: dict[str, list[bytes]] = defaultdict(list)
     for row in sample.orderBy(lang, "_rank").collect():

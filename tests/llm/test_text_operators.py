@@ -94,6 +94,22 @@ def test_a_rare_language_leaves_the_others_alone(spark, data_dir):
     assert found.where("lang = lang_pred").count() > 0.95 * docs.count()
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    r = random.Random(8)
+    words = {"en": "the house and river with their old stone bridge was built by people from town",
+             "de": "das haus und der fluss mit ihrer alten brücke wurde von leuten aus der stadt gebaut",
+             "eo": "la domo kaj rivero kun ilia malnova ponto estis konstruita de homoj el urbo"}
+    longer = lambda lang, count: " ".join(r.choice(words[lang].split()) for _ in range(count))
+    # English has short texts too; each long one begins with figures beyond the length of an excerpt.
+    rows = [(n, "1 " * 9_000 + longer(lang, 3_000), lang) for n, lang in enumerate(["en", "de", "eo"] * 3)]
+    short = [(n, longer("en", 200), "en") for n in range(10, 20)]
+    for labelled in (rows, rows + short):
+        docs = spark.createDataFrame(labelled, "doc_id long, text string, lang string")
+        fitted = language.fit_languages(docs)
+        assert set(fitted.samples) == set(words) and all(len(s) < 96_001 for s in fitted.samples.values())
+        assert language.identify_languages(docs, fitted).where("rejected or lang != lang_pred").isEmpty()
+
+
 def test_language_of_odd_texts(spark):
     docs = frame(spark, ["12 34", *ODD_TEXTS])
     for fitted in (language.fit_languages(docs), language.fit_languages(docs.limit(0))):
