@@ -5,6 +5,8 @@ strings. Beyond those, a long unbroken string is a candidate. A window slides ov
 the number of times each character occurs in the window changes by one character in and
 one out, and the Shannon entropy follows from those counts. A candidate is reported when
 some window reaches the limit for its class of characters, unless the allow-list names it.
+Marks such as ``/`` and ``=`` can belong to a key or join it to a path or name. A candidate
+that isn't reported whole is tried again without the plain words around it, and part by part.
 
 All of it is built-in column functions. Offsets count code points, ends are exclusive.
 Null texts count as empty. Other input columns are kept.
@@ -34,11 +36,18 @@ class EntropyRules:
     """Which strings are candidates, and how mixed a window must be, in bits a character."""
 
     candidate: str = r"[A-Za-z0-9+/_=-]{20,}"
+    #: A part of a candidate, between marks.
+    part: str = r"[A-Za-z0-9]{20,}"
+    #: Plain words that marks join to the start or the end of a key.
+    before: str = r"^[+/_=-]*(?:(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,18})[0-9]{0,4}[+/_=-]+)*"
+    after: str = r"(?:[+/_=-]+(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,18})[0-9]{0,4})*[+/_=-]*$"
     window: int = 20
     #: Class of characters: the pattern of a whole candidate, and its least entropy.
     classes: tuple[tuple[str, float], ...] = (
         (r"^[0-9a-fA-F]+$", 3.0),
         (r"^(?=.*[0-9])[A-Z0-9]+$", 3.4),
+        # Digits in two places at least: a word with a number is no key.
+        (r"^(?=.*[0-9][a-z]+[0-9])[a-z0-9]+$", 3.5),
         (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
     )
     #: Strings that look random but are not secret: UUIDs, placeholders, counting sequences.
@@ -113,6 +122,16 @@ def _mixed(value: Column, rules: EntropyRules) -> Column:
     return F.when(limit.isNull() | allowed, F.lit(False)).otherwise(window_entropy(value, rules.window) >= limit)
 
 
+def _mixed_parts(found: Column, rules: EntropyRules) -> Column:
+    """What to report of a candidate: all of it, or else its core and parts that are mixed by themselves."""
+    lead = F.length(F.regexp_extract(found["text"], rules.before, 0))
+    core = F.regexp_replace(F.substring(found["text"], lead + 1, F.length(found["text"])), rules.after, "")
+    parts = F.filter(_matches(found["text"], rules.part), lambda p: _mixed(p["text"], rules))
+    inner = F.when(_mixed(core, rules), F.array(F.struct(lead.alias("start"), core.alias("text")))).otherwise(parts)
+    return F.when(_mixed(found["text"], rules), F.array(found)).otherwise(F.transform(inner, lambda p: F.struct(
+        (found["start"] + p["start"]).alias("start"), p["text"].alias("text"))))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", rules: EntropyRules | None = None,
                  name: str = "secrets") -> DataFrame:
     """Add the column ``name``: an array of (start, kind, end) over the whole text, in order of start.
@@ -124,7 +143,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: EntropyRules | None
     pattern, least = ASSIGN
     assigned = F.filter(_matches(value, pattern),
                         lambda m: F.length(F.regexp_extract(m["text"], pattern, 2)) >= least)
-    mixed = F.filter(_matches(value, rules.candidate), lambda m: _mixed(m["text"], rules))
+    mixed = F.flatten(F.transform(_matches(value, rules.candidate), lambda m: _mixed_parts(m, rules)))
     return docs.withColumn(name, F.array_sort(F.concat(
         _spans(assigned, "assign"), _spans(_matches(value, ACCESS), "access"), _spans(_matches(value, HEX), "hex"),
         _spans(mixed, "entropy"))))

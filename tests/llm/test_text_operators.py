@@ -145,6 +145,25 @@ def test_secret_spans_and_redaction(spark):
     assert secrets.redact_secrets(docs).where("text is null").count() == 1
 
 
+def test_keys_are_found_bare_and_joined_to_other_text(spark):
+    # Random strings, made up for the test.
+    r = random.Random(9)
+    key = lambda alphabet, size=32: "".join(r.choice(alphabet) for _ in range(size))
+    lower, upper_hex = "abcdefghijklmnopqrstuvwxyz0123456789", "0123456789ABCDEF"
+    slashed = "q7Zp0LmX93v/Tn5RbKe81Wd/x4Hs"
+    forms = {"bare": [key(lower) for _ in range(300)], "sig=": ["sig=" + key(upper_hex) for _ in range(300)],
+             "path": ["srv/sample/" + key(lower) for _ in range(300)], "slashed": ["/sample/" + slashed, slashed + "/example"]}
+    rows = [(form, f"see {value} there") for form, values in forms.items() for value in values]
+    docs = spark.createDataFrame(rows, "form string, text string")
+    found = secrets.find_secrets(docs).groupBy("form").agg(F.avg((F.size("secrets") > 0).cast("int"))).collect()
+    shares = dict(map(tuple, found))
+    assert min(shares.values()) > 0.98 and shares["slashed"] == 1, shares
+    clean = ["srv/sample/wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "id=123e4567-e89b-12d3-a456-426614174000",
+             "internationalization2024", "docs/a-long-path/with-many-words-2024/and-more-of-them"]
+    docs = spark.createDataFrame([(text,) for text in clean], "text string")
+    assert secrets.find_secrets(docs).where(F.size("secrets") > 0).isEmpty()
+
+
 def test_licence_expressions():
     parse = licenses.parse_expression
     assert parse("MIT OR GPL-2.0 AND X */") == ["mit", "gpl-2.0", "x", "and", "or"]
