@@ -6,8 +6,10 @@ A query looks into the buckets of its nearest few axes in each table, and every
 found there is ranked by its exact inner product.
 
 Long vectors win by inner product whatever their direction, so buckets hold vectors of
-similar length and a query looks into each band of lengths. Equal vectors are searched
-once. Crowded buckets are split into blocks that are searched apart, and nothing is left
+similar length and a query looks into each band of lengths. Small bands, such as those of
+the longest vectors, and wide vectors are searched whole: random neighbours in many
+dimensions are nearly at right angles, and to find them by hash a query would have to look at
+more candidates than there are vectors. Equal vectors are searched once. Crowded buckets are split into blocks that are searched apart, and nothing is left
 out of a block. A query that finds fewer neighbours than asked searches all buckets of one
 table, which hold every vector.
 
@@ -29,6 +31,10 @@ from tallyhouse.llm.stored import stored
 #: Rotations, and axes a query looks at in each. On random unit vectors of 64 dimensions, the
 #: hardest case, these find 96% of the true nearest twenty among 500 rows, and more among more.
 TABLES, PROBES = 20, 6
+#: Vectors of more dimensions, and bands of no more vectors, are compared with every query.
+HASHED_SIZE, WHOLE_BAND = 64, 5_000
+#: The table that stands for whole search: it has one bucket, cut into blocks of a least size.
+WHOLE, WHOLE_PARTS, LEAST_BLOCK = -1, 32, 100
 #: Vectors and queries that one task compares at once.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
 
@@ -90,11 +96,19 @@ def _addresses(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame
                        "uid long, vector array<double>, size int, table int, axis int")
 
 
+def _unhashed(vectors: DataFrame) -> DataFrame:
+    """The address of each vector where bands are searched whole."""
+    return vectors.select("uid", "vector", F.size("vector").alias("size"), F.lit(WHOLE).alias("table"), F.lit(0).alias("axis"))
+
+
 def _search(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """The best ``count`` vectors of each block for each query that looks into it."""
     bucket = ["size", "table", "axis", "band"]
-    queries = stored(queries.join(F.broadcast(index.select("size", "band").distinct()), "size"), "ann-probes")
-    blocks = (index.groupBy(bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("parts"))
+    queries = stored(queries.join(F.broadcast(index.select("size", "table", "band").distinct()), ["size", "table"]), "ann-probes")
+    rows = F.count(F.lit(1))
+    # Without buckets, blocks alone spread the work over tasks.
+    least = F.when(F.col("table") == WHOLE, F.least(F.lit(WHOLE_PARTS), F.ceil(rows / LEAST_BLOCK))).otherwise(1)
+    blocks = (index.groupBy(bucket).agg(F.greatest(F.ceil(rows / BLOCK_VECTORS), least).alias("parts"))
               .join(queries.groupBy(bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("query_parts")), bucket))
     blocks = stored(blocks, "ann-blocks")
 
@@ -151,8 +165,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
     # Vectors whose lengths lie within a factor of the square root of two share a band.
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
     bands = unique.select("uid", F.round(2 * F.log2(length)).cast("int").alias("band"))
-    index = stored(_addresses(unique, tables, 1).join(bands, "uid"), "ann-index")
-    found = stored(_search(index, _addresses(queries, tables, probes), count + 1), "ann-found")
+    banded = stored(unique.join(bands, "uid").select("uid", "vector", F.size("vector").alias("size"), "band"), "ann-bands")
+    hashed = stored(banded.groupBy("size", "band").count().where(
+        (F.col("size") <= HASHED_SIZE) & (F.col("count") > WHOLE_BAND)).select("size", "band"), "ann-hashed")
+    to_hash = banded.join(F.broadcast(hashed), ["size", "band"], "left_semi")
+    not_to_hash = banded.join(F.broadcast(hashed), ["size", "band"], "left_anti")
+    index = stored(_addresses(to_hash, tables, 1).unionByName(_unhashed(not_to_hash))
+                   .join(bands, "uid"), "ann-index")
+
+    def addressed(asking: DataFrame, tables: int, probes: int | None) -> DataFrame:
+        """Where queries look: in the tables if any band of their dimension has them, and in whole bands."""
+        by_hash = asking.join(F.broadcast(hashed), F.size("vector") == hashed["size"], "left_semi")
+        return _addresses(by_hash, tables, probes).unionByName(_unhashed(asking))
+
+    found = stored(_search(index, addressed(queries, tables, probes), count + 1), "ann-found")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
 
@@ -168,7 +194,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
     near = stored(ranked(found), "ann-near")
     few = stored(queries.join(near.where(F.size("near") > count), F.col("uid") == F.col("query"), "left_anti"), "ann-few")
     if not few.isEmpty():
-        whole = _search(index.where("table = 0"), _addresses(few, 1, None), count + 1)
+        whole = _search(index.where(F.col("table").isin(0, WHOLE)), addressed(few, 1, None), count + 1)
         near = near.join(few, F.col("uid") == F.col("query"), "left_anti").unionByName(ranked(whole))
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("query_id")), 1, count)
     return (asked.join(near, F.col("uid") == F.col("query"))

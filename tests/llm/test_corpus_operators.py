@@ -102,6 +102,25 @@ def test_nearest_neighbours(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+@pytest.mark.parametrize("width, spread", [(256, 0.0), (64, 1.0)])
+def test_neighbours_of_wide_and_unequal_vectors(spark, width, spread):
+    r = np.random.default_rng(5)
+    vectors = r.normal(size=(600, width))
+    vectors *= r.lognormal(sigma=spread, size=(600, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = cross_polytope.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(n)) for q in range(0, 600, 20) for n in np.argsort(-scores[q])[:20]}
+    assert len(got) == len(best) and len(best & {(r.query_id, r.vec_id) for r in got}) > 0.95 * len(best)
+
+
+def test_hashed_and_whole_bands_together(spark, monkeypatch):
+    monkeypatch.setattr(cross_polytope, "WHOLE_BAND", 100)
+    test_nearest_neighbours(spark)
+    test_few_vectors_are_all_found(spark)
+
+
 def test_few_vectors_are_all_found(spark):
     df = spark.createDataFrame([(n, [float(n + 1), 1.0 - n]) for n in range(6)], "vec_id long, embedding array<double>")
     got = cross_polytope.nearest_neighbours(df, F.col("vec_id") == 0, tables=1, probes=1).orderBy("rank").collect()
