@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import (bpe, cross_polytope, decontamination, language, licenses, repeated_phrases, secrets,
-                            sharding, simhash, token_counts)
+from tallyhouse.llm import (bpe, cross_polytope, decontamination, language, licenses, packing, repeated_phrases,
+                            secrets, sharding, simhash, token_counts, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in passages found elsewhere too, and a digest of the rest."""
     cleaned = repeated_phrases.remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document, or of each piece of a long one, in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), digests=True)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four main directions of the distinct ones, with unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
