@@ -15,6 +15,7 @@ Null texts count as empty. Other input columns are kept.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +39,10 @@ class EntropyRules:
     candidate: str = r"[A-Za-z0-9+/_=-]{20,}"
     #: A part of a candidate, between marks.
     part: str = r"[A-Za-z0-9]{20,}"
-    #: Plain words that marks join to the start or the end of a key.
-    before: str = r"^[+/_=-]*(?:(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,18})[0-9]{0,4}[+/_=-]+)*"
-    after: str = r"(?:[+/_=-]+(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,18})[0-9]{0,4})*[+/_=-]*$"
+    #: Plain words that marks join to the start of a key, and to its end (read backwards). The
+    #: repeats give nothing back, so a path of any length is read once.
+    before: str = r"^[+/_=-]*+(?:(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,18})[0-9]{0,4}[+/_=-]++)*+"
+    after: str = r"^[+/_=-]*+(?:[0-9]{0,4}(?:[a-z]{1,18}[A-Z]?|[A-Z]{1,18})[+/_=-]++)*+"
     window: int = 20
     #: Class of characters: the pattern of a whole candidate, and its least entropy.
     classes: tuple[tuple[str, float], ...] = (
@@ -58,21 +60,43 @@ class EntropyRules:
     ))
 
 
+#: Elements of a long array that are worked through at once. Growing an array or a text by
+#: one element copies it, so long ones are put together from blocks.
+BLOCK = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(array: Column) -> Column:
+    """The array cut into arrays of at most ``BLOCK`` elements."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK)),
+                       lambda at: F.slice(array, at, BLOCK))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches as an array of (start, text)."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # What lies between the matches says where they start.
-    between = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,text:string>>").alias("out"))
+    gaps = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
+    pairs = F.arrays_zip(found.alias("text"), F.slice(gaps, 1, F.size(found)).alias("gap"))
+    none = F.array().cast("array<struct<start:int,text:string>>")
 
-    def add(state: Column, pair: Column) -> Column:
+    def place(state: Column, pair: Column) -> Column:
         at = state["end"] + pair["gap"]
         return F.struct((at + F.length(pair["text"])).alias("end"), F.concat(state["out"], F.array(
             F.struct(at.alias("start"), pair["text"].alias("text")))).alias("out"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)),
-                       lambda t, gap: F.struct(t.alias("text"), gap.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda s: s["out"])).otherwise(start["out"])
+    def add(state: Column, block: Column) -> Column:
+        start = F.struct(state["end"].alias("end"), none.alias("out"))
+        return _let(F.aggregate(block, start, place), lambda done: F.struct(
+            done["end"].alias("end"), F.concat(state["out"], F.array(done["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,text:string>>>").alias("out"))
+    placed = _let(pairs, lambda p: F.flatten(F.aggregate(_blocks(p), start, add, lambda s: s["out"])))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
 
 
 def _spans(matches: Column, kind: str) -> Column:
@@ -82,32 +106,37 @@ def _spans(matches: Column, kind: str) -> Column:
 
 
 def window_entropy(value: Column, window: int) -> Column:
-    """Largest Shannon entropy, in bits a character, of any ``window`` consecutive characters.
+    """Largest Shannon entropy, in bits a character, of any ``window`` consecutive characters (90 at most).
 
     Zero if the value is shorter. With c counts of n characters the entropy is
     log2(n) - sum(c * log2(c)) / n; a step changes two counts and so two terms of the sum.
     """
-    chars = F.split(value, "")
-    kinds = F.array_distinct(chars)
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-
-    def step(state: Column, i: Column) -> Column:
-        enters, leaves = F.element_at(chars, i), F.when(i > window, F.element_at(chars, F.greatest(i - window, F.lit(1))))
-        # Its count before the step, for the character that enters and the one that leaves.
-        inn = F.element_at(state["counts"], F.array_position(kinds, enters).cast("int"))
-        out = F.element_at(state["counts"], F.array_position(kinds, F.coalesce(leaves, enters)).cast("int"))
-        same = leaves.isNull() | (leaves == enters)
-        grown = F.get(terms, inn + 1) - F.get(terms, inn)
-        total = (F.when(leaves.isNull(), state["sum"] + grown).when(same, state["sum"])
-                 .otherwise(state["sum"] + grown + F.get(terms, out - 1) - F.get(terms, out)))
-        counts = F.zip_with(state["counts"], kinds, lambda n, c: n + (c == enters).cast("int")
-                            - F.coalesce((c == leaves).cast("int"), F.lit(0)))
-        return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.transform(kinds, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda s: s["least"])
+    zero = 33  # counts are held as characters from "!" on, one for each distinct character of the value
+
+    def scan(value: Column) -> Column:
+        chars, kinds = value["chars"], value["kinds"]
+
+        def change(state: Column, char: Column, by: int) -> Column:
+            at = F.instr(kinds, char)
+            count = F.ascii(F.substring(state["counts"], at, F.lit(1))) - zero
+            return _let(F.struct(at.alias("at"), count.alias("n")), lambda c: F.struct(
+                F.overlay(state["counts"], F.char(c["n"] + by + zero), c["at"]).alias("counts"),
+                (state["sum"] + F.get(terms, c["n"] + by) - F.get(terms, c["n"])).alias("sum"),
+                state["least"].alias("least")))
+
+        def step(state: Column, i: Column) -> Column:
+            entered = change(state, F.element_at(chars, i), 1)
+            full = _let(entered, lambda s: change(s, F.element_at(chars, i - window), -1))
+            return F.when(i < window, entered).otherwise(_let(F.when(i > window, full).otherwise(entered), lambda s: F.struct(
+                s["counts"].alias("counts"), s["sum"].alias("sum"), F.least(s["least"], s["sum"]).alias("least"))))
+
+        start = F.struct(F.repeat(F.lit(chr(zero)), F.length(kinds)).alias("counts"), F.lit(0.0).alias("sum"),
+                         F.lit(float("inf")).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda s: s["least"])
+
+    least = _let(F.split(value, ""), lambda chars: _let(
+        F.struct(chars.alias("chars"), F.array_join(F.array_distinct(chars), "").alias("kinds")), scan))
     return F.when(F.length(value) >= window, F.lit(math.log2(window)) - least / window).otherwise(F.lit(0.0))
 
 
@@ -124,12 +153,15 @@ def _mixed(value: Column, rules: EntropyRules) -> Column:
 
 def _mixed_parts(found: Column, rules: EntropyRules) -> Column:
     """What to report of a candidate: all of it, or else its core and parts that are mixed by themselves."""
-    lead = F.length(F.regexp_extract(found["text"], rules.before, 0))
-    core = F.regexp_replace(F.substring(found["text"], lead + 1, F.length(found["text"])), rules.after, "")
-    parts = F.filter(_matches(found["text"], rules.part), lambda p: _mixed(p["text"], rules))
-    inner = F.when(_mixed(core, rules), F.array(F.struct(lead.alias("start"), core.alias("text")))).otherwise(parts)
-    return F.when(_mixed(found["text"], rules), F.array(found)).otherwise(F.transform(inner, lambda p: F.struct(
-        (found["start"] + p["start"]).alias("start"), p["text"].alias("text"))))
+    text = found["text"]
+    lead = F.length(F.regexp_extract(text, rules.before, 0))
+    tail = F.length(F.regexp_extract(F.reverse(text), rules.after, 0))
+    core = F.struct((found["start"] + lead).alias("start"), F.substring(
+        text, lead + 1, F.greatest(F.length(text) - lead - tail, F.lit(0))).alias("text"))
+    parts = F.transform(F.filter(_matches(text, rules.part), lambda p: _mixed(p["text"], rules)), lambda p: F.struct(
+        (found["start"] + p["start"]).alias("start"), p["text"].alias("text")))
+    inner = _let(core, lambda c: F.when(_mixed(c["text"], rules), F.array(c)).otherwise(parts))
+    return F.when(_mixed(text, rules), F.array(found)).otherwise(inner)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rules: EntropyRules | None = None,
@@ -165,14 +197,23 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]",
     spans = free_name(docs, "secrets")
     found = find_secrets(docs, text, rules, spans)
     value = F.col(text)
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
 
-    def add(state: Column, span: Column) -> Column:
-        kept = F.substring(value, state["end"] + 1, span["start"] - state["end"])
+    def mask_span(region: Column, state: Column, span: Column) -> Column:
+        kept = F.substring(region["text"], state["end"] - region["start"] + 1, span["start"] - state["end"])
         return F.when(span["start"] < state["end"], F.struct(
             F.greatest(state["end"], span["end"]).alias("end"), state["out"].alias("out"))).otherwise(
             F.struct(span["end"].alias("end"), F.concat(state["out"], kept, F.lit(mask)).alias("out")))
 
-    clean = F.aggregate(spans, start, add, lambda s: F.concat(
-        s["out"], F.substring(value, s["end"] + 1, F.length(value))))
+    def mask_block(state: Column, block: Column) -> Column:
+        # Only the text that the block's spans lie in, so that no span searches the whole text.
+        until = F.array_max(F.transform(block, lambda s: s["end"]))
+        region = F.struct(state["end"].alias("start"), F.substring(
+            value, state["end"] + 1, F.greatest(until - state["end"], F.lit(0))).alias("text"))
+        start = F.struct(state["end"].alias("end"), F.lit("").alias("out"))
+        return _let(_let(region, lambda r: F.aggregate(block, start, lambda at, span: mask_span(r, at, span))),
+                    lambda done: F.struct(done["end"].alias("end"), F.concat(state["out"], F.array(done["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("out"))
+    clean = F.aggregate(_blocks(F.col(spans)), start, mask_block, lambda s: F.concat(
+        F.array_join(s["out"], ""), F.substring(value, s["end"] + 1, F.length(value))))
     return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(value)).select(docs.columns)
