@@ -16,6 +16,7 @@ import base64
 import os
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,9 @@ from tallyhouse.llm.batches import map_columns
 
 #: How the vocabulary's authors split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space from this length on is encoded apart; the pattern can't be matched over much longer runs.
+LONG_SPACE = 50_000
+_LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}")
 #: Boundary-crossing tokens go to the section with their first character, or with most of
 #: their characters (the earlier one if two hold as many).
 RULES = ("first", "most")
@@ -43,13 +47,26 @@ class SpanEncoder:
         for token, rank in table.items():
             self.sizes[rank] = len(token)
 
+    def _ids(self, text: str) -> np.ndarray:
+        """Token ids of the text, special tokens read as plain text."""
+        plain = lambda part: self.encoding.encode_to_numpy(part, allowed_special=set(), disallowed_special=())
+        if len(text) < LONG_SPACE:
+            return plain(text)
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # White space is one piece, but for its last character if a word follows.
+            end = run.end() - (run.end() < len(text))
+            parts += plain(text[at:run.start()]), self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return np.concatenate([*parts, plain(text[at:])]).astype(np.int64)
+
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """First character of each token, and the one after its last.
 
         Tokens are made of bytes. One that starts or ends inside a character counts as
         holding that character's first byte or not at all, so spans never overlap.
         """
-        ends = np.cumsum(self.sizes[self.encoding.encode_to_numpy(text, allowed_special=set(), disallowed_special=())])
+        ends = np.cumsum(self.sizes[self._ids(text)])
         starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
         if text.isascii():
             return starts, ends
