@@ -151,7 +151,8 @@ def dim_timestamps(staged_orders: DataFrame | None, staged_deliveries: DataFrame
 def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     """One row per login: the latest staged user (by update time, then id) holding it wins.
 
-    A user who changes login keeps the id. A user whose login a later one takes leaves the table.
+    A user who changes login keeps the id. A user whose login a later one takes is left out, or,
+    if the table already holds the user, stays without a login: earlier orders refer to the row.
     """
     latest = pick_per_key(user_fields(staged), ["object_id"], ["update_ts"], latest=True)
     checked = check_rows(latest, [("name_null", F.col("name").isNull()),
@@ -164,8 +165,9 @@ def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> Built:
     table, delta = with_ids(changes, existing, ["user_id"], ["user_login", "user_name"], cols, order=["user_login"])
     if existing is not None:
         holders = changes.select(F.col("user_login").alias("_login"), F.col("user_id").alias("_holder"))
-        table = table.join(holders, (F.col("user_login") == F.col("_login")) & (F.col("user_id") != F.col("_holder")),
-                           "left_anti")
+        lost = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("user_id"))
+        table = table.join(holders, F.col("user_login") == F.col("_login"), "left").select(
+            "id", "user_id", "user_name", F.when(~lost, F.col("user_login")).alias("user_login"))
     return Built(table, as_rejects(checked.rejected, "dm_users", F.col("object_id")), delta=delta)
 
 
@@ -230,7 +232,11 @@ def dim_products(restaurant_versions: DataFrame, restaurants: DataFrame,
 
 def dim_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame,
                existing: DataFrame | None = None) -> Built:
-    """Orders with their user, restaurant and order-time ids and their latest status."""
+    """Orders with their user, restaurant and order-time ids and their latest status.
+
+    Orders that ``existing`` holds keep their ids and only take the new status, so they need no
+    lookup: their user may have lost the login since.
+    """
     latest = pick_per_key(order_fields(staged), ["object_id"], ["update_ts"], latest=True)
     typed = latest.withColumn("order_ts", parse_text_time("date_text"))
     checked = check_rows(typed, [
@@ -239,16 +245,23 @@ def dim_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame, time
         ("restaurant_null", F.col("restaurant_key").isNull()),
     ])
     rows = checked.accepted.withColumn("order_second", truncate_to_second("order_ts"))
+    changes = None
+    if existing is not None:
+        known = existing.select("order_key", "user_id", "restaurant_id", "timestamp_id")
+        statuses = rows.select(F.col("object_id").alias("order_key"), F.col("final_status").alias("order_status"))
+        changes = known.join(statuses, "order_key")
+        rows = rows.join(known.select(F.col("order_key").alias("object_id")), "object_id", "left_anti")
     order_times = timestamps.where(F.col("special_mark") == ORDER_MARK)
     resolved = resolve(rows, [
         Lookup("user", users, [("user_key", "user_id")], "id", "user_sid"),
         Lookup("restaurant", restaurants, [("restaurant_key", "restaurant_id")], "id", "restaurant_sid"),
         Lookup("timestamp", order_times, [("order_second", "ts")], "id", "timestamp_sid"),
     ], "dim_orders", F.col("object_id"))
-    changes = resolved.matched.select(
+    added = resolved.matched.select(
         F.col("object_id").alias("order_key"), F.col("user_sid").alias("user_id"),
         F.col("restaurant_sid").alias("restaurant_id"), F.col("timestamp_sid").alias("timestamp_id"),
         F.col("final_status").alias("order_status"))
+    changes = added if changes is None else changes.unionByName(added)
     cols = ["id", "order_key", "user_id", "restaurant_id", "timestamp_id", "order_status"]
     table, delta = with_ids(changes, existing, ["order_key"], ["order_status"], cols)
     return Built(table, as_rejects(checked.rejected, "dm_orders", F.col("object_id")), resolved.unmatched, delta)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal, truncate_to_second
+from tallyhouse.operators.asof import join_as_of
 from tallyhouse.operators.dimensions import DELIVERY_MARK, Built, number_new_keys
 from tallyhouse.operators.documents import bonus_transactions, explode_product_payments
-from tallyhouse.operators.lookups import Lookup, resolve
+from tallyhouse.operators.lookups import Lookup, Resolved, resolve
 from tallyhouse.operators.quality import as_rejects, check_rows
 
 DELIVERY_FACT_COLUMNS = ["id", "order_id", "delivery_id", "courier_id", "address", "delivery_ts_id", "rate",
@@ -21,25 +22,25 @@ SALES_COLUMNS = ["event_id", "pos", "id", "product_id", "order_id", "count", "pr
 SALES_START = DEFAULT_CURSOR
 
 
-def delivery_rows(staged: DataFrame, couriers: DataFrame, timestamps: DataFrame):
-    """Staged deliveries with their courier and delivery-time ids looked up."""
+def match_deliveries(staged: DataFrame, couriers: DataFrame, timestamps: DataFrame) -> Resolved:
+    """Delivery facts without ids: staged deliveries with their courier and delivery time looked up."""
     rows = staged.withColumn("delivery_second", truncate_to_second("delivery_ts"))
     delivery_times = timestamps.where(F.col("special_mark") == DELIVERY_MARK)
-    return resolve(rows, [
+    resolved = resolve(rows, [
         Lookup("courier", couriers, [("courier_id", "courier_id")], "id", "courier_sid"),
         Lookup("timestamp", delivery_times, [("delivery_second", "ts")], "id", "timestamp_sid"),
     ], "fact_deliveries", F.col("order_id"))
+    return Resolved(resolved.matched.select(
+        "order_id", "delivery_id", F.col("courier_sid").alias("courier_id"), "address",
+        F.col("timestamp_sid").alias("delivery_ts_id"), F.col("rate").cast("double").alias("rate"),
+        F.col("sum").alias("order_sum"), "tip_sum"), resolved.unmatched)
 
 
 def fact_deliveries(staged: DataFrame, couriers: DataFrame, timestamps: DataFrame,
                     existing: DataFrame | None = None) -> Built:
     """One row per delivered order; several deliveries in one second share one time row."""
-    resolved = delivery_rows(staged, couriers, timestamps)
-    rows = resolved.matched.select(
-        "order_id", "delivery_id", F.col("courier_sid").alias("courier_id"), "address",
-        F.col("timestamp_sid").alias("delivery_ts_id"), F.col("rate").cast("double").alias("rate"),
-        F.col("sum").alias("order_sum"), "tip_sum")
-    fresh = number_new_keys(rows, existing, ["order_id"]).select(*DELIVERY_FACT_COLUMNS)
+    resolved = match_deliveries(staged, couriers, timestamps)
+    fresh = number_new_keys(resolved.matched, existing, ["order_id"]).select(*DELIVERY_FACT_COLUMNS)
     table = fresh if existing is None else existing.select(*DELIVERY_FACT_COLUMNS).unionByName(fresh)
     return Built(table, None, resolved.unmatched, fresh)
 
@@ -72,30 +73,22 @@ def product_versions(products: DataFrame) -> DataFrame:
     return products.withColumn("valid_from", F.when(F.row_number().over(w) > 1, F.col("active_from")))
 
 
-def sales_rows(lines: DataFrame, products: DataFrame, orders: DataFrame):
-    """Lines with the product version in force at the order date and the order id."""
-    versions = product_versions(products)
-
-    def in_force(row, dim):
-        return ((dim("valid_from").isNull() | (dim("valid_from") <= row("order_date")))
-                & (row("order_date") < dim("active_to")))
-
-    return resolve(lines, [
-        Lookup("product", versions, [("product_id", "product_id")], "id", "product_sid", extra=in_force,
-               keep=("valid_from", "active_to")),
-        Lookup("order", orders, [("order_key", "order_key")], "id", "order_sid"),
-    ], "fact_product_sales", F.concat_ws("|", "event_id", "pos"))
+def match_sales(lines: DataFrame, products: DataFrame, orders: DataFrame) -> Resolved:
+    """Sales facts without ids: lines with the product version in force at the order date, and the order."""
+    dated = join_as_of(lines, product_versions(products), "product_id", "order_date", "valid_from", "id", "product_sid")
+    resolved = resolve(dated, [Lookup("order", orders, [("order_key", "order_key")], "id", "order_sid")],
+                       "fact_product_sales", F.concat_ws("|", "event_id", "pos"), found=[("product", "product_sid")])
+    return Resolved(resolved.matched.select(
+        "event_id", "pos", F.col("product_sid").alias("product_id"), F.col("order_sid").alias("order_id"),
+        "count", "price", "total_sum", "bonus_payment", "bonus_grant"), resolved.unmatched)
 
 
 def fact_product_sales(events: DataFrame, products: DataFrame, orders: DataFrame,
                        existing: DataFrame | None = None) -> Built:
     """One row per product payment, tied to the product version and the order."""
     lines, rejected, unreadable = sale_lines(events)
-    resolved = sales_rows(lines, products, orders)
-    rows = resolved.matched.select(
-        "event_id", "pos", F.col("product_sid").alias("product_id"), F.col("order_sid").alias("order_id"),
-        "count", "price", "total_sum", "bonus_payment", "bonus_grant")
-    fresh = number_new_keys(rows, existing, ["event_id", "pos"]).select(*SALES_COLUMNS)
+    resolved = match_sales(lines, products, orders)
+    fresh = number_new_keys(resolved.matched, existing, ["event_id", "pos"]).select(*SALES_COLUMNS)
     table = fresh if existing is None else existing.select(*SALES_COLUMNS).unionByName(fresh)
     rejects = as_rejects(rejected, "fct_product_sales", F.concat_ws("|", "event_id", "pos")).unionByName(
         as_rejects(unreadable.withColumn("violations", F.array(F.lit("payload_unreadable"))),

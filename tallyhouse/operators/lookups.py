@@ -8,8 +8,8 @@ broadcast, a large one is shuffled, and skewed keys are split.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,13 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Lookup:
-    """Attach ``dim.<id_col>`` as ``out`` where the key columns match.
-
-    ``extra(row, dim)`` adds a further condition (such as a validity range); both
-    arguments map a column name to a column, ``dim`` over the names in ``keep``.
-    """
+    """Attach ``dim.<id_col>`` as ``out`` where the key columns match."""
 
     name: str
     dim: DataFrame
     on: Sequence[tuple[str, str]]
     id_col: str
     out: str
-    extra: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None
-    keep: Sequence[str] = field(default_factory=tuple)
 
 
 @dataclass
@@ -38,20 +32,23 @@ class Resolved:
     unmatched: DataFrame  # target, row_key, missing
 
 
-def resolve(rows: DataFrame, lookups: Sequence[Lookup], target: str, row_key: Column) -> Resolved:
-    """Apply the lookups; return matched rows and one unmatched row per missing dimension."""
+def resolve(rows: DataFrame, lookups: Sequence[Lookup], target: str, row_key: Column,
+            found: Sequence[tuple[str, str]] = ()) -> Resolved:
+    """Apply the lookups; return matched rows and one unmatched row per missing dimension.
+
+    ``found`` names dimensions looked up before, each with the column that holds its id.
+    """
     out = rows.withColumn("_row_key", row_key.cast("string"))
     for i, lk in enumerate(lookups):
         p = f"_d{i}_"
         dim = lk.dim.select(*[F.col(b).alias(p + b) for _, b in lk.on],
-                            *[F.col(c).alias(p + c) for c in lk.keep if c not in {b for _, b in lk.on}],
                             F.col(lk.id_col).alias(p + "id"))
         left = out
         cond = [left[a] == dim[p + b] for a, b in lk.on]
-        if lk.extra is not None:
-            cond.append(lk.extra(lambda c, _l=left: _l[c], lambda c, _d=dim, _p=p: _d[_p + c]))
         out = left.join(dim, cond, "left").select(*[left[c] for c in left.columns], dim[p + "id"].alias(lk.out))
-    missing = F.array_compact(F.array(*[F.when(F.col(lk.out).isNull(), F.lit(lk.name)) for lk in lookups]))
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(column).isNull(), F.lit(name))
+        for name, column in [*found, *((lk.name, lk.out) for lk in lookups)]]))
     tagged = out.withColumn("_missing", missing)
     matched = tagged.where(F.size("_missing") == 0).drop("_missing", "_row_key")
     unmatched = (tagged.where(F.size("_missing") > 0)

@@ -268,6 +268,7 @@ def order_payment_mismatches(order_docs: DataFrame, bonus_events: DataFrame) ->
 
 UNIQUE_KEYS = [("dm_restaurants", "restaurant_id"), ("dm_users", "user_login"), ("dm_couriers", "courier_id"),
                ("dm_orders", "order_key")]
+OPTIONAL = {("dm_users", "user_login")}
 REFERENCES = [("dm_products", "restaurant_id", "dm_restaurants"), ("dm_orders", "restaurant_id", "dm_restaurants"),
               ("dm_orders", "user_id", "dm_users"), ("dm_orders", "timestamp_id", "dm_timestamps"),
               ("dm_delivery", "courier_id", "dm_couriers"), ("fct_product_sales", "product_id", "dm_products"),
@@ -277,20 +278,21 @@ REFERENCES = [("dm_products", "restaurant_id", "dm_restaurants"), ("dm_orders",
 def model_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per unique key and reference of the model: rows checked and rows that break it.
 
-    A value breaks a unique key if it is null or shared, and a reference if it is null or
+    A value breaks a unique key if it is null (a user may have no login left) or shared, and a reference if it is null or
     no id of the other table. Rows are counted per value first, so a common value is one row.
     """
     def check(table: str, column: str, rule: str, values: DataFrame, broken: Column) -> DataFrame:
         total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("long")
         return values.agg(total(F.col("rows")).alias("rows_checked"),
-                          total(F.when(F.col("value").isNull() | broken, F.col("rows"))).alias("violations")).select(
+                          total(F.when(broken | (F.col("value").isNull() & F.lit((table, column) not in OPTIONAL)), F.col("rows")))
+                          .alias("violations")).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
             "rows_checked", "violations")
 
     def counted(table: str, column: str) -> DataFrame:
         return tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
 
-    checks = [check(table, column, "unique", counted(table, column), F.col("rows") > 1)
+    checks = [check(table, column, "unique", counted(table, column), F.col("value").isNotNull() & (F.col("rows") > 1))
               for table, column in [(table, "id") for table in tables] + UNIQUE_KEYS]
     for table, column, parent in REFERENCES:
         ids = tables[parent].select(F.col("id").alias("_known")).distinct()

@@ -177,7 +177,7 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
     products_mark = wh.cursors("dds", before_run=run).get(PRODUCTS_CURSOR) or DEFAULT_CURSOR
 
     def before(table: str) -> DataFrame:
-        return wh.read("dds", table, batch, every_key=True)
+        return wh.read("dds", table, batch)
 
     def now(table: str) -> DataFrame:
         return wh.read("dds", table)
@@ -210,7 +210,8 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
 
     if "dm_orders" in tables:
         candidates = staged("ordersystem_orders").unionByName(_pending(wh, "pending_orders", run))
-        built = dims.dim_orders(candidates, now("dm_users"), now("dm_restaurants"), now("dm_timestamps"),
+        users = now("dm_users").where("user_login is not null")
+        built = dims.dim_orders(candidates, users, now("dm_restaurants"), now("dm_timestamps"),
                                 before("dm_orders"))
         _store_dimension(wh, "dm_orders", built, batch)
         missed = _store_unmatched(wh, built, batch, "dim_orders")

@@ -138,18 +138,28 @@ class WarehouseModel:
     def fct_product_sales(self) -> Built:
         return facts.fact_product_sales(self.staged_events, self.dm_products.table, self.dm_orders.table)
 
+    # Facts as the marts read them: no mart needs a fact's own id, so none is assigned.
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return facts.match_deliveries(self.staged_deliveries, self.dm_couriers.table, self.dm_timestamps.table).matched
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        lines, _, _ = facts.sale_lines(self.staged_events)
+        return facts.match_sales(lines, self.dm_products.table, self.dm_orders.table).matched
+
     # -- marts -----------------------------------------------------------------------
     def courier_ledger(self, as_of: dt.datetime) -> DataFrame:
-        return marts.courier_ledger(self.dm_delivery.table, self.dm_timestamps.table, self.dm_couriers.table,
+        return marts.courier_ledger(self.deliveries, self.dm_timestamps.table, self.dm_couriers.table,
                                     as_of)
 
     def courier_ledger_all_months(self) -> DataFrame:
-        return marts.ledger_rows(self.dm_delivery.table, self.dm_timestamps.table, self.dm_couriers.table)
+        return marts.ledger_rows(self.deliveries, self.dm_timestamps.table, self.dm_couriers.table)
 
     def settlement_report(self, since: dt.datetime, as_of: dt.datetime) -> DataFrame:
         return marts.settlement_report(self.dm_orders.table, self.dm_timestamps.table,
-                                       self.fct_product_sales.table, self.dm_restaurants.table, since, as_of)
+                                       self.sales, self.dm_restaurants.table, since, as_of)
 
     def settlement_by_order_day(self) -> DataFrame:
         return marts.settlement_rows(self.dm_orders.table, self.dm_timestamps.table,
-                                     self.fct_product_sales.table, self.dm_restaurants.table)
+                                     self.sales, self.dm_restaurants.table)

@@ -36,8 +36,7 @@ def model_for(spark: SparkSession, folder: str) -> WarehouseModel:
 def courier_reward(spark: SparkSession, folder: str) -> DataFrame:
     """Pay for each delivery of the delivery fact, by the delivery's own rating tier."""
     m = model_for(spark, folder)
-    deliveries = m.dm_delivery.table
-    return marts.courier_rewards(deliveries).select(
+    return marts.courier_rewards(m.deliveries).select(
         "order_id", F.col("courier_id").cast("long"), "rate", "order_sum", "reward")
 
 

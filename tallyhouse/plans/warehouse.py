@@ -14,7 +14,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ TABLE_KEYS: dict[tuple[str, str], tuple[list[str], str]] = {
     ("dds", "fct_product_sales"): (["event_id", "pos"], "append"),
     ("cdm", "courier_ledger_live"): (["courier_key", "settlement_year", "settlement_month"], "upsert"),
 }
-# Columns whose values pass from one key to another: only the latest holder's row is current.
+# Columns whose values pass from one key to another: only the latest holder still has the value.
 HELD = {("dds", "dm_users"): "user_login"}
 SNAPSHOTS = {"srv_etl_settings"}
 PARTITIONED_BY_SOURCE = {"rejects": "source", "unmatched": "target"}
@@ -114,13 +114,13 @@ class Warehouse:
         schema, _ = self.table_schema(layer, table)
         return self.spark.read.schema(schema).parquet(self.path(layer, table))
 
-    def read(self, layer: str, table: str, before_batch: str | None = None, every_key: bool = False) -> DataFrame:
+    def read(self, layer: str, table: str, before_batch: str | None = None) -> DataFrame:
         """The table as it stands: for upserted tables, the latest row per key.
 
         ``before_batch`` hides the given batch and later ones, so that a load compares
         only against earlier batches and a replay of it sees the same state.
-        ``every_key`` also gives rows that lost a value only one row can hold (a user's login);
-        loads need them, because their ids stay taken.
+        A row that lost a value only one row can hold (a user's login) stays, without the value,
+        because facts may refer to it.
         """
         df = self.read_raw(layer, table)
         if before_batch is not None and BATCH in df.columns:
@@ -129,8 +129,10 @@ class Warehouse:
         if mode == "upsert":
             order = ["update_ts", BATCH] if layer == "stg" else [BATCH]
             df = pick_per_key(df, keys, order, latest=True, keep=df.columns)
-            if (layer, table) in HELD and not every_key:
-                df = pick_per_key(df, [HELD[layer, table]], [BATCH, "id"], latest=True)
+            if (layer, table) in HELD:
+                held, version = HELD[layer, table], F.struct(BATCH, "id")
+                latest = F.max(version).over(Window.partitionBy(held))
+                df = df.withColumn(held, F.when(latest == version, F.col(held)))
             df = df.select(*self.read_raw(layer, table).columns)
         return df.drop(BATCH)
 

@@ -150,11 +150,12 @@ def test_a_login_passes_to_its_latest_holder(spark, tmp_path):
     for n, (user, login) in enumerate([("al", "x"), ("bo", "x"), ("cy", "y"), ("al", "z")], start=1):
         staged = spark.createDataFrame([(user, user.title(), login, dt.datetime(2024, 1, n))],
                                        "_id string, name string, login string, update_ts timestamp_ntz")
-        built = dims.dim_users(staged, wh.read("dds", "dm_users", batch_name(n), every_key=True))
+        built = dims.dim_users(staged, wh.read("dds", "dm_users", batch_name(n)))
         wh.write_batch(built.delta, "dds", "dm_users", batch_name(n))
         seen.append({r.user_login: (r.user_id, r.id) for r in wh.read("dds", "dm_users").collect()})
-    assert seen == [{"x": ("al", 1)}, {"x": ("bo", 2)}, {"x": ("bo", 2), "y": ("cy", 3)},
-                    {"x": ("bo", 2), "y": ("cy", 3), "z": ("al", 1)}]
+    # While Al has no login, the row stays: orders refer to it.
+    assert seen == [{"x": ("al", 1)}, {"x": ("bo", 2), None: ("al", 1)},
+                    {"x": ("bo", 2), "y": ("cy", 3), None: ("al", 1)}, {"x": ("bo", 2), "y": ("cy", 3), "z": ("al", 1)}]
 
 
 def test_a_restaurant_accepted_later_gets_its_earlier_products(spark, data_dir, tmp_path):

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import keys
+from tallyhouse.operators.dimensions import order_fields
 from tallyhouse.plans import queries as q
+from tallyhouse.plans.warehouse import Warehouse
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "CartesianProduct",
+             "BroadcastNestedLoopJoin")
 
 
 def plan_text(df) -> str:
@@ -17,29 +22,54 @@ def scans(text: str, table: str) -> list[str]:
     return [line for line in text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
-@pytest.mark.parametrize("name", ["courier_ledger", "settlement_report", "fact_product_sales", "dim_orders",
-                                  "stage_deliveries", "late_arrivals_behind_cursor", "user_bonus_totals",
-                                  "source_foreign_keys", "courier_ledger_all_months"])
-def test_no_python_udf_or_cross_join(spark, sf001, name):
-    text = plan_text(getattr(q, name)(spark, sf001))
-    assert not [f for f in FORBIDDEN if f in text]
+@pytest.fixture
+def written(monkeypatch):
+    """Plans of all that a load writes; what it returns only reads the written tables back."""
+    plans = []
 
+    def recorded(function, position):
+        def call(*args, **named):
+            plans.append(plan_text(args[position]))
+            return function(*args, **named)
+        return call
 
-def test_document_cursor_reaches_the_scan(spark, sf001):
-    text = plan_text(q.stage_order_documents(spark, sf001))
-    (scan,) = scans(text, "order_docs")
+    monkeypatch.setattr(Warehouse, "write_batch", recorded(Warehouse.write_batch, 1))
+    monkeypatch.setattr(keys, "_ranged", recorded(keys._ranged, 0))
+    return plans
+
+
+@pytest.mark.parametrize("name,table", [
+    ("courier_ledger", "delivery_feed"), ("settlement_report", "bonus_events"), ("fact_product_sales", "bonus_events"),
+    ("dim_orders", "order_docs"), ("stage_deliveries", "delivery_feed"), ("late_arrivals_behind_cursor", "delivery_feed"),
+    ("user_bonus_totals", "bonus_events"), ("source_foreign_keys", "order_docs"),
+    ("courier_ledger_all_months", "delivery_feed")])
+def test_no_python_step_or_cross_join(spark, sf001, written, name, table):
+    written.append(plan_text(getattr(q, name)(spark, sf001)))
+    assert any(scans(text, table) for text in written)
+    assert not [f for f in FORBIDDEN for text in written if f in text]
+
+
+def test_recorded_plans_show_a_cross_join(spark, written, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables(("stg",))
+    ranks = wh.read("stg", "bonussystem_ranks")
+    wh.write_batch(ranks.crossJoin(ranks.select(F.col("id").alias("other"))), "stg", "bonussystem_ranks", "1")
+    assert [f for f in FORBIDDEN if f in written[-1]]
+
+
+def test_document_cursor_reaches_the_scan(spark, sf001, written):
+    q.stage_order_documents(spark, sf001)
+    (scan,) = [line for text in written for line in scans(text, "order_docs")]
     assert "GreaterThan(update_ts,2024-01-03T00:00)" in scan
 
 
 def test_model_skips_order_item_lists(spark, sf001):
-    from tallyhouse.operators.dimensions import order_fields
-
     m = q.model_for(spark, sf001)
     (scan,) = scans(plan_text(order_fields(m.order_heads)), "order_docs")
     assert "order_items" not in scan and "statuses" not in scan and "final_status" in scan
 
 
-def test_ledger_reads_only_needed_feed_columns(spark, sf001):
-    text = plan_text(q.stage_couriers(spark, sf001))
-    (scan,) = scans(text, "courier_feed")
-    assert "ReadSchema: struct<_id:string,name:string,fetched_at:timestamp_ntz>" in scan
+def test_staging_reads_only_needed_feed_columns(spark, sf001, written):
+    q.stage_couriers(spark, sf001)
+    found = [line for text in written for line in scans(text, "courier_feed")]
+    assert found and all("ReadSchema: struct<_id:string,name:string,fetched_at:timestamp_ntz>" in scan for scan in found)
