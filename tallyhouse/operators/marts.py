@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import dec, rounded_mean, to_money
@@ -49,13 +49,25 @@ def _zero(c: Column) -> Column:
     return F.coalesce(c, dec("0"))
 
 
+def facts_digest() -> list[Column]:
+    """Number of delivery facts and a digest of what a ledger takes from them, whatever their order."""
+    row = F.xxhash64("order_id", "courier_id", "rate", "order_sum", "tip_sum")
+    return [F.count(F.lit(1)).alias("facts"),
+            F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("digest")]
+
+
 def ledger_rows(deliveries: DataFrame, times: DataFrame, couriers: DataFrame,
-                period: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
-    """Ledger rows per courier and calendar month of delivery (one period, or all months)."""
+                period: tuple[dt.datetime, dt.datetime] | None = None,
+                observed: Observation | None = None) -> DataFrame:
+    """Ledger rows per courier and calendar month of delivery (one period, or all months).
+
+    ``observed`` collects the facts' digest while the rows are computed.
+    """
     t = times.select(F.col("id").alias("delivery_ts_id"), "ts")
     if period is not None:
         t = t.where((F.col("ts") >= time_literal(period[0])) & (F.col("ts") < time_literal(period[1])))
-    rows = courier_rewards(deliveries.join(t, "delivery_ts_id"))
+    dated = deliveries.join(t, "delivery_ts_id")
+    rows = courier_rewards(dated if observed is None else dated.observe(observed, *facts_digest()))
     sums = rows.groupBy("courier_id", F.year("ts").alias("settlement_year"),
                         F.month("ts").alias("settlement_month")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -78,9 +90,10 @@ def ledger_rows(deliveries: DataFrame, times: DataFrame, couriers: DataFrame,
         to_money((reward + tips) * dec(COURIER_SHARE)).alias("courier_reward_sum"))
 
 
-def courier_ledger(deliveries: DataFrame, times: DataFrame, couriers: DataFrame, as_of: dt.datetime) -> DataFrame:
+def courier_ledger(deliveries: DataFrame, times: DataFrame, couriers: DataFrame, as_of: dt.datetime,
+                   observed: Observation | None = None) -> DataFrame:
     """What each courier is owed for the calendar month before ``as_of``."""
-    return ledger_rows(deliveries, times, couriers, previous_month(as_of))
+    return ledger_rows(deliveries, times, couriers, previous_month(as_of), observed)
 
 
 def settlement_rows(orders: DataFrame, times: DataFrame, sales: DataFrame, restaurants: DataFrame,

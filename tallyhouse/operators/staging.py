@@ -152,10 +152,13 @@ def delivery_rules(typed: DataFrame) -> list[tuple[str, Column]]:
 
 
 def check_deliveries(feed: DataFrame, cursor: dt.datetime | None) -> Checked:
-    """Typed feed rows after the cursor, split into accepted rows and rejects."""
+    """Typed feed rows after the cursor, split into accepted rows and rejects.
+
+    No cursor leaves out a row without a readable order time: each is a reject.
+    """
     typed = conform_deliveries(feed).drop("cast_errors")
     if cursor is not None:
-        typed = typed.where(F.col("order_ts") > time_literal(cursor))
+        typed = typed.where(F.col("order_ts").isNull() | (F.col("order_ts") > time_literal(cursor)))
     return check_rows(typed, delivery_rules(typed))
 
 

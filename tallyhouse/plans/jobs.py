@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal
@@ -21,6 +21,7 @@ from tallyhouse.operators import dimensions as dims
 from tallyhouse.operators import facts, marts, staging
 from tallyhouse.plans.warehouse import BATCH, Warehouse, batch_name
 from tallyhouse.sources.cursors import DELIVERY_CURSOR, DOCUMENT_CURSORS, cursor_table
+from tallyhouse.session import written_once
 from tallyhouse.sources.tables import SourceSet
 
 STAGING_TABLES = ["bonussystem_ranks", "bonussystem_users", "bonussystem_events", "ordersystem_orders",
@@ -32,6 +33,7 @@ DOCUMENT_TABLES = {"ordersystem_orders": ("ordersystem_orders", staging.ORDER_FI
                    "ordersystem_restaurants": ("ordersystem_restaurants", staging.RESTAURANT_FIELDS),
                    "ordersystem_users": ("ordersystem_users", staging.USER_FIELDS)}
 PRODUCTS_CURSOR = "dm_products"
+ARRIVAL_CURSOR = "delivery_arrival"
 # What each model table is built from: staging tables, and model tables that it refers to.
 BUILT_FROM = {"dm_restaurants": (["ordersystem_restaurants"], []),
               "dm_timestamps": (["ordersystem_orders", "delivery"], []),
@@ -54,21 +56,22 @@ def _max_in_batch(wh: Warehouse, layer: str, table: str, batch: str, column: str
             .agg(F.max(column).alias("m")).collect()[0]["m"])
 
 
-def _write_rejects(wh: Warehouse, layer: str, rejects: DataFrame | None, batch: str, source: str) -> None:
-    """Store the rows that ``source`` had refused, unless an earlier run stored them."""
+def write_rejects(wh: Warehouse, layer: str, rejects: DataFrame | None, batch: str, source: str) -> None:
+    """Store the rows that ``source`` had refused, less those that earlier runs stored.
+
+    Equal rows of the source each count: of five copies, a run that finds three stored adds two.
+    """
     if rejects is not None:
         earlier = wh.read_raw(layer, "rejects").where((F.col("source") == source) & (F.col(BATCH) < batch))
-        known = earlier.select(F.col("row_key").alias("_key"), F.col("payload").alias("_row")).distinct()
-        same = F.col("row_key").eqNullSafe(F.col("_key")) & F.col("payload").eqNullSafe(F.col("_row"))
-        wh.write_batch(rejects.where(F.col("source") == source).join(known, same, "left_anti"), layer, "rejects",
-                       batch, source=source)
+        found = rejects.where(F.col("source") == source)
+        wh.write_batch(found.exceptAll(earlier.select(found.columns)), layer, "rejects", batch, source=source)
 
 
 # ---- staging ----------------------------------------------------------------------------
 
 def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
                  document_cap: int | None = None, lookback: dt.timedelta | None = None,
-                 tables: Collection[str] = STAGING_TABLES) -> int:
+                 tables: Collection[str] = STAGING_TABLES, by_arrival: bool = False) -> int:
     """Load the sources of ``tables`` (all eight) into staging; returns the run number.
 
     With ``move_cursors=False`` every load stops after its data write, as if the job
@@ -76,7 +79,8 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
     ``document_cap``, each document load takes only the oldest versions up to the cap
     (ties on the last time included), so a backlog is worked off over several runs.
     ``lookback`` reads the deliveries feed again that far behind its cursor, for rows the
-    feed returned late.
+    feed returned late. ``by_arrival`` reads deliveries that have arrived since the last run, however
+    old their orders are; only the source system's own cursor leaves orders out.
     """
     wh.ensure_tables(("stg",))
     run = wh.last_run("stage") + 1
@@ -94,7 +98,7 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
     if "bonussystem_ranks" in tables:
         ranks = staging.stage_ranks(sources.bonus_ranks, wh.read("stg", "bonussystem_ranks", batch))
         wh.write_batch(ranks.rows, "stg", "bonussystem_ranks", batch)
-        _write_rejects(wh, "stg", ranks.rejects, batch, "bonus_ranks")
+        write_rejects(wh, "stg", ranks.rejects, batch, "bonus_ranks")
 
     if "bonussystem_users" in tables:
         users = staging.stage_rekeyed_table(sources.bonus_users, wh.read("stg", "bonussystem_users", batch))
@@ -115,14 +119,20 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
     if "couriers" in tables:
         couriers = staging.stage_couriers(sources.courier_feed, wh.read("stg", "couriers", batch))
         wh.write_batch(couriers.rows, "stg", "couriers", batch)
-        _write_rejects(wh, "stg", couriers.rejects, batch, "courier_feed")
+        write_rejects(wh, "stg", couriers.rejects, batch, "courier_feed")
 
     if "delivery" in tables:
-        deliveries = staging.stage_deliveries(sources.delivery_feed, cursor(DELIVERY_CURSOR),
-                                              wh.read("stg", "delivery", batch), lookback)
+        feed, mark = sources.delivery_feed, cursor(DELIVERY_CURSOR)
+        if by_arrival:
+            mark = given.get(DELIVERY_CURSOR) or DEFAULT_CURSOR
+            # The last poll is read again: it may have been read while it was still arriving.
+            feed = feed.where(F.col("fetched_at") >= time_literal(cursor(ARRIVAL_CURSOR)))
+        deliveries = staging.stage_deliveries(feed, mark, wh.read("stg", "delivery", batch), lookback)
         wh.write_batch(deliveries.rows, "stg", "delivery", batch)
-        _write_rejects(wh, "stg", deliveries.rejects, batch, "delivery_feed")
+        write_rejects(wh, "stg", deliveries.rejects, batch, "delivery_feed")
         advance(DELIVERY_CURSOR, _max_in_batch(wh, "stg", "delivery", batch, "order_ts"))
+        if by_arrival:
+            advance(ARRIVAL_CURSOR, feed.agg(F.max("fetched_at").alias("m")).collect()[0]["m"])
 
     if move_cursors:
         wh.finish_run("stage", run)
@@ -142,9 +152,12 @@ def _pending(wh: Warehouse, table: str, run: int) -> DataFrame:
 
 
 def _store_unmatched(wh: Warehouse, built: dims.Built, batch: str, target: str) -> DataFrame:
-    """Write a load's unmatched rows as this run's batch and return them as stored."""
-    wh.write_batch(built.unmatched.distinct(), "dds", "unmatched", batch, target=target)
-    return wh.read_raw("dds", "unmatched").where((F.col(BATCH) == batch) & (F.col("target") == target))
+    """All rows that a load left unmatched; those that no earlier run found are stored with this one."""
+    missed = written_once(built.unmatched.distinct(), "unmatched")
+    earlier = wh.read_raw("dds", "unmatched").where((F.col("target") == target) & (F.col(BATCH) < batch))
+    wh.write_batch(missed.join(earlier, ["target", "row_key", "missing"], "left_anti"), "dds", "unmatched", batch,
+                   target=target)
+    return missed
 
 
 def _store_dimension(wh: Warehouse, table: str, built: dims.Built, batch: str) -> None:
@@ -152,7 +165,7 @@ def _store_dimension(wh: Warehouse, table: str, built: dims.Built, batch: str) -
     wh.write_batch(built.delta, "dds", table, batch)
     # The sales load refuses whole events as well as single lines.
     for source in (table, "bonus_events") if table == "fct_product_sales" else (table,):
-        _write_rejects(wh, "dds", built.rejects, batch, source)
+        write_rejects(wh, "dds", built.rejects, batch, source)
 
 
 def _product_versions(docs: DataFrame, mark: dt.datetime, before: DataFrame, now: DataFrame) -> DataFrame:
@@ -265,13 +278,17 @@ def build_marts(wh: Warehouse, ledger_as_of: dt.datetime, since: dt.datetime, as
 
 
 def build_ledger(wh: Warehouse, as_of: dt.datetime) -> None:
+    """Store the ledger of the month before ``as_of``, with a digest of the facts it was computed from."""
     wh.ensure_tables(("cdm",))
-    rows = marts.courier_ledger(wh.read("dds", "dm_delivery"), wh.read("dds", "dm_timestamps"),
-                                wh.read("dds", "dm_couriers"), as_of)
+    facts_of = [wh.read("dds", table) for table in ("dm_delivery", "dm_timestamps", "dm_couriers")]
     start, _ = marts.previous_month(as_of)
     period = f"{start.year:04d}-{start.month:02d}"
-    checked = marts.check_mart(rows, "courier_ledger")
-    wh.write_batch(checked.accepted, "cdm", "dm_courier_ledger", settlement_period=period)
+    inputs = Observation("ledger inputs")
+    wh.write_batch(marts.check_mart(marts.courier_ledger(*facts_of, as_of, inputs), "courier_ledger").accepted, "cdm",
+                   "dm_courier_ledger", settlement_period=period)
+    seen = wh.spark.createDataFrame([(inputs.get["facts"], inputs.get["digest"])], "facts long, digest decimal(38,0)")
+    wh.write_batch(seen, "cdm", "ledger_inputs", settlement_period=period)
+    rows = marts.courier_ledger(*facts_of, as_of)
     wh.write_batch(marts.mart_violations(rows, "courier_ledger"), "cdm", "rejects", period, source="dm_courier_ledger")
 
 

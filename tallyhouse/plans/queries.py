@@ -15,7 +15,7 @@ from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import time_literal
 from tallyhouse.operators import documents, marts, reports, staging
 from tallyhouse.operators.merge import pick_per_key
-from tallyhouse.plans import jobs
+from tallyhouse.plans import jobs, payroll
 from tallyhouse.plans.model import WarehouseModel
 from tallyhouse.plans.warehouse import Warehouse, batch_name
 from tallyhouse.session import scratch_path
@@ -25,6 +25,7 @@ from tallyhouse.sources.tables import SourceSet
 LEDGER_AS_OF = dt.datetime(2024, 2, 10, 8, 30, 0)
 SETTLEMENT_SINCE = dt.datetime(2022, 1, 1, 0, 0, 0)
 SETTLEMENT_AS_OF = dt.datetime(2024, 7, 10, 8, 30, 0)
+PAYDAYS = tuple(dt.datetime(2024, month, 10, 8, 30, 0) for month in range(2, 8))
 
 
 def model_for(spark: SparkSession, folder: str) -> WarehouseModel:
@@ -431,3 +432,35 @@ def order_payment_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Closed orders whose outbox sale lines do not add up to the order's cost."""
     s = SourceSet(spark, folder)
     return reports.order_payment_mismatches(s.order_docs, s.bonus_events)
+
+
+# ---- payroll ------------------------------------------------------------------------------
+
+def _paid(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse on which each month's payroll has run when it was due."""
+    wh = new_warehouse(spark)
+    for payday in PAYDAYS:
+        payroll.pay_month(wh, SourceSet(spark, folder), payday)
+    return wh
+
+
+def _paid_and_caught_up(spark: SparkSession, folder: str) -> Warehouse:
+    """The same after all deliveries have been loaded that came too late for their month."""
+    wh = _paid(spark, folder)
+    payroll.load_deliveries(wh, payroll.with_backlog(SourceSet(spark, folder)))
+    return wh
+
+
+def courier_payroll_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The courier ledger as six monthly runs stored it, each from what had arrived by then."""
+    return payroll.stored_ledger(_paid(spark, folder))
+
+
+def courier_ledger_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows that late deliveries would change, with what is still due to the courier."""
+    return payroll.restatements(_paid_and_caught_up(spark, folder))
+
+
+def delivery_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of each paid month next to those of its delivery facts, late ones included."""
+    return payroll.reconciliation(_paid_and_caught_up(spark, folder))

@@ -247,4 +247,55 @@ closed_orders AS (
 settlement_lines AS (
     SELECT c.restaurant_id, c.ts, c.order_day, s.total_sum, s.bonus_payment, s.bonus_grant
     FROM closed_orders c JOIN fct_product_sales s ON s.order_id = c.order_id
+),
+-- Deliveries of both feeds, when each could first be loaded, and the ledger of January to June 2024 twice:
+-- as paid on the 10th of the next month, and from all that is known.
+late_typed AS (
+    SELECT order_id, TRY_CAST(order_ts AS TIMESTAMP) AS order_ts, delivery_id, courier_id, address,
+           TRY_CAST(delivery_ts AS TIMESTAMP) AS delivery_ts, rate, "sum", tip_sum, fetched_at
+    FROM (SELECT * FROM delivery_feed UNION ALL SELECT * FROM delivery_backlog)
+    WHERE regexp_full_match(order_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+      AND regexp_full_match(delivery_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+),
+late_first AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at, order_ts, delivery_id, courier_id, address,
+                                 delivery_ts, rate, "sum" NULLS FIRST, tip_sum NULLS FIRST) AS rn
+    FROM late_typed
+    WHERE order_ts > (SELECT cursor_value FROM cursor_of WHERE cursor_name = 'delivery') AND delivery_ts IS NOT NULL
+      AND delivery_id IS NOT NULL AND courier_id IS NOT NULL AND address IS NOT NULL AND rate IS NOT NULL
+),
+late_facts AS (
+    SELECT d.*, c.courier_name, date_trunc('month', delivery_ts) AS month_start,
+           greatest(d.fetched_at, k.listed_at) < date_trunc('month', delivery_ts) + INTERVAL 1 MONTH
+               + INTERVAL 9 DAY + INTERVAL 510 MINUTE AS in_time
+    FROM late_first d JOIN stg_couriers c USING (courier_id)
+    JOIN (SELECT _id AS courier_id, min(fetched_at) AS listed_at FROM courier_feed WHERE name IS NOT NULL GROUP BY _id) k
+         USING (courier_id)
+    WHERE rn = 1 AND delivery_ts >= TIMESTAMP '2024-01-01' AND delivery_ts < TIMESTAMP '2024-07-01'
+),
+payroll_sums AS (
+    SELECT paid, courier_id AS courier_key, courier_name, CAST(year(month_start) AS INTEGER) AS settlement_year,
+           CAST(month(month_start) AS INTEGER) AS settlement_month, count(*) AS n, COALESCE(sum("sum"), 0) AS total,
+           sum(rate) AS rate_total, COALESCE(sum(tip_sum), 0) AS tips,
+           sum(CASE WHEN rate < 4 AND "sum" * 0.05 > 100 THEN "sum" * 0.05
+                    WHEN rate < 4 AND "sum" * 0.05 < 100 THEN 100
+                    WHEN rate < 4.5 AND "sum" * 0.07 > 150 THEN "sum" * 0.07
+                    WHEN rate < 4.5 AND "sum" * 0.07 < 150 THEN 150
+                    WHEN rate < 4.9 AND "sum" * 0.08 > 175 THEN "sum" * 0.08
+                    WHEN rate < 4.9 AND "sum" * 0.08 < 175 THEN 175
+                    WHEN rate >= 4.9 AND "sum" * 0.10 > 200 THEN "sum" * 0.10 ELSE 200
+               END) AS reward_total
+    FROM late_facts, (VALUES (true), (false)) v(paid)
+    WHERE in_time OR NOT paid
+    GROUP BY ALL
+),
+payroll_rows AS (
+    SELECT paid, courier_key, courier_name, settlement_year, settlement_month, CAST(n AS INTEGER) AS orders_count,
+           CAST(ROUND(total, 2) AS DECIMAL(14,2)) AS orders_total_sum,
+           CAST((abs(rate_total) * 200 + n) // (2 * n) * 0.01 AS DECIMAL(14,2)) AS rate_avg,
+           CAST(ROUND(total * 0.25, 2) AS DECIMAL(14,2)) AS order_processing_fee,
+           CAST(ROUND(reward_total, 2) AS DECIMAL(14,2)) AS courier_order_sum,
+           CAST(ROUND(tips, 2) AS DECIMAL(14,2)) AS courier_tips_sum,
+           CAST(ROUND((reward_total + tips) * 0.95, 2) AS DECIMAL(14,2)) AS courier_reward_sum
+    FROM payroll_sums
 )

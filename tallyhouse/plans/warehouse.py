@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.merge import pick_per_key
-from tallyhouse.schemas import BATCH, TABLES
+from tallyhouse.schemas import BATCH, MART_PERIOD, TABLES
 
 # How each stored table is read back: the key of its rows and whether later batches
 # replace earlier rows of the same key ("upsert") or only add rows ("append").
@@ -72,8 +72,8 @@ class Warehouse:
         base = TABLES[layer][table]
         if table in SNAPSHOTS:
             return CURSOR_SCHEMA, []
-        if layer == "cdm" and table in ("dm_courier_ledger", "dm_settlement_report"):
-            part = "settlement_period" if table == "dm_courier_ledger" else "settlement_date"
+        if layer == "cdm" and table in MART_PERIOD:
+            part = MART_PERIOD[table]
             if part in base.fieldNames():
                 return base, [part]
             return T.StructType(base.fields + [T.StructField(part, T.StringType())]), [part]

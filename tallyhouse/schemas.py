@@ -20,6 +20,10 @@ MENU_ITEM = struct(("_id", S), ("name", S), ("price", M2))
 ORDER_ITEM = struct(("id", S), ("name", S), ("price", M2), ("quantity", I))
 STATUS = struct(("status", S), ("dttm", TS))
 
+DELIVERY_ROW = struct(
+    ("order_id", S), ("order_ts", S), ("delivery_id", S), ("courier_id", S), ("address", S),
+    ("delivery_ts", S), ("rate", I), ("sum", M6), ("tip_sum", M6), ("fetched_at", TS))
+
 # ---- raw sources -------------------------------------------------------------------
 SOURCES: dict[str, T.StructType] = {
     "restaurant_docs": struct(("_id", S), ("name", S), ("menu", T.ArrayType(MENU_ITEM)), ("update_ts", TS)),
@@ -32,9 +36,9 @@ SOURCES: dict[str, T.StructType] = {
     "bonus_users": struct(("id", L), ("order_user_id", S)),
     "bonus_ranks": struct(("id", L), ("name", S), ("bonus_percent", M19), ("min_payment_threshold", M19)),
     "courier_feed": struct(("_id", S), ("name", S), ("fetched_at", TS)),
-    "delivery_feed": struct(
-        ("order_id", S), ("order_ts", S), ("delivery_id", S), ("courier_id", S), ("address", S),
-        ("delivery_ts", S), ("rate", I), ("sum", M6), ("tip_sum", M6), ("fetched_at", TS)),
+    "delivery_feed": DELIVERY_ROW,
+    # Deliveries handed over weeks late, apart from the regular polls.
+    "delivery_backlog": DELIVERY_ROW,
     "etl_cursors": struct(("id", L), ("workflow_key", S), ("workflow_settings", S)),
     "legacy_stage": struct(("id", L), ("collection", S), ("object_id", S), ("object_value", S), ("update_ts", TS)),
 }
@@ -112,6 +116,8 @@ TABLES: dict[str, dict[str, T.StructType]] = {
             ("orders_total_sum", M2), ("orders_bonus_payment_sum", M2), ("orders_bonus_granted_sum", M2),
             ("order_processing_fee", M2), ("restaurant_reward_sum", M2)),
         "rejects": struct(("mart", S), ("row_key", S), ("rule", S)),
+        # What each stored ledger month was computed from: the facts' number and a digest of them.
+        "ledger_inputs": struct(("facts", L), ("digest", T.DecimalType(38, 0))),
         # Ledger kept current by a stream: one row per (courier, month), latest version wins.
         "courier_ledger_live": struct(
             ("courier_key", S), ("courier_name", S), ("settlement_year", I), ("settlement_month", I),
@@ -121,7 +127,8 @@ TABLES: dict[str, dict[str, T.StructType]] = {
 }
 
 # Partition column of each mart: the period a build replaces.
-MART_PERIOD = {"dm_courier_ledger": "settlement_period", "dm_settlement_report": "settlement_date"}
+MART_PERIOD = {"dm_courier_ledger": "settlement_period", "ledger_inputs": "settlement_period",
+               "dm_settlement_report": "settlement_date"}
 
 
 def field_names(schema: T.StructType) -> list[str]:

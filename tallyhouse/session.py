@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: zoneless times are UTC wall time, decimal arithmetic
 # is exact (ANSI), adaptive execution re-plans joins and coalesces shuffles, and a
@@ -63,3 +63,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, read back from a table in the scratch area, so that they are computed once."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 SOURCE_TABLES = ["restaurant_docs", "user_docs", "order_docs", "bonus_events", "bonus_users", "bonus_ranks",
-                 "courier_feed", "delivery_feed", "etl_cursors", "legacy_stage"]
+                 "courier_feed", "delivery_feed", "delivery_backlog", "etl_cursors", "legacy_stage"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
