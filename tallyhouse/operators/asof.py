@@ -16,9 +16,9 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, opened
     A version whose ``opened`` is null was always there. ``out`` is null if no version had opened.
     Rows and versions are sorted together and each version is carried forward, so the work grows
     with their number and not with the number of versions a row could meet. Rows of a common
-    key are dealt to several tasks by their time.
+    key are dealt to several tasks.
     """
-    salt = F.pmod(F.xxhash64(time), F.lit(spread)).cast("int")
+    salt = F.pmod(F.xxhash64(F.struct(*rows.columns)), F.lit(spread)).cast("int")
     tagged = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(time).alias("time"),
                          salt.alias("salt")).unionByName(
         versions.select(F.col(key).alias("key"), F.col(opened).alias("time"), F.col(value).alias("version"),

@@ -186,17 +186,17 @@ def dim_couriers(staged: DataFrame, existing: DataFrame | None = None) -> Built:
 # ---- products -------------------------------------------------------------------------
 
 def dim_products(restaurant_versions: DataFrame, restaurants: DataFrame,
-                 existing: DataFrame | None = None) -> Built:
+                 existing: DataFrame | None = None, staged: DataFrame | None = None) -> Built:
     """Product versions with validity ranges (type 2 history).
 
     Each accepted listing of a product in a restaurant version opens a version at the
     version's update time; it closes when the product is next listed. The restaurant
-    id is the dimension id of the listing restaurant.
+    id is the dimension id of the listing restaurant. With ``staged`` restaurant documents,
+    listings of those that the dimension lacks are reported as unmatched.
     """
-    items = explode_menu(restaurant_versions).join(
-        restaurants.select(F.col("restaurant_id").alias("_rid")).distinct(),
-        F.col("restaurant_id") == F.col("_rid"), "left_semi")
-    checked = check_rows(items, menu_item_rules())
+    known = restaurants.select("restaurant_id")
+    scope = known if staged is None else staged.select(F.col("object_id").alias("restaurant_id"))
+    checked = check_rows(explode_menu(restaurant_versions).join(scope, "restaurant_id", "left_semi"), menu_item_rules())
     listings = menu_listings(checked.accepted)
     resolved = resolve(listings, [Lookup("restaurant", restaurants, [("restaurant_id", "restaurant_id")], "id",
                                          "restaurant_sid")],
@@ -223,7 +223,7 @@ def dim_products(restaurant_versions: DataFrame, restaurants: DataFrame,
     table = known.select(*cols).unionByName(fresh.select(*cols))
     delta = known.where(~F.col("active_to").eqNullSafe(F.col("_old_to"))).select(*cols).unionByName(
         fresh.select(*cols))
-    rejects = as_rejects(checked.rejected, "dm_products",
+    rejects = as_rejects(checked.rejected.join(known, "restaurant_id", "left_semi"), "dm_products",
                          F.concat_ws("|", "restaurant_id", F.col("update_ts").cast("string"), F.col("pos")))
     return Built(table, rejects, resolved.unmatched, delta)
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.money import to_money6
 from tallyhouse.functions.times import parse_text_time, parse_whole_second_time
 from tallyhouse.operators.merge import pick_per_key
+from tallyhouse.operators.quality import as_rejects
 from tallyhouse.schemas import BONUS_TRANSACTION
 
 # Repairs for payloads written by the old loader, applied in this order: unwrap
@@ -36,15 +37,24 @@ def repair_legacy_text(text: Column) -> Column:
     return out
 
 
+def _repaired() -> Column:
+    raw = F.col("object_value")
+    return F.when(F.try_parse_json(raw).isNotNull(), raw).otherwise(repair_legacy_text(raw))
+
+
+def unreadable_legacy(legacy: DataFrame) -> DataFrame:
+    """Legacy documents that no repair makes readable, in quarantine form."""
+    lost = legacy.where(F.try_parse_json(_repaired()).isNull())
+    return as_rejects(lost.withColumn("violations", F.array(F.lit("payload_unreadable"))), "legacy_stage", F.col("id"))
+
+
 def normalize_legacy_payloads(legacy: DataFrame) -> DataFrame:
     """Read legacy staged documents: repair their quoting where possible, extract fields.
 
     Returns the extracted fields plus ``payload`` (the readable value as valid JSON).
     """
-    raw = F.col("object_value")
-    repaired = F.when(F.try_parse_json(raw).isNotNull(), raw).otherwise(repair_legacy_text(raw))
     parsed = legacy.select("id", "collection", "object_id", "update_ts",
-                           F.try_parse_json(repaired).alias("v"))
+                           F.try_parse_json(_repaired()).alias("v"))
 
     def field(path: str) -> Column:
         return F.try_variant_get("v", path, "string")
@@ -171,6 +181,14 @@ def bonus_transactions(events: DataFrame) -> DataFrame:
         F.when(readable, F.col("j.product_payments")).alias("payments"))
 
 
+def unreadable_events(events: DataFrame) -> DataFrame:
+    """Bonus transactions whose payload is not valid JSON, in quarantine form."""
+    lost = bonus_transactions(events).where(~F.col("readable")).select(
+        F.col("event_id").alias("id"), "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value",
+        F.array(F.lit("payload_unreadable")).alias("violations"))
+    return as_rejects(lost, "bonus_events", F.col("id"))
+
+
 def explode_product_payments(events: DataFrame, since: Column | None = None) -> DataFrame:
     """One row per product payment of each readable bonus transaction.
 

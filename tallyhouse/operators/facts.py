@@ -11,9 +11,9 @@ from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import DEFAULT_CURSOR, time_literal, truncate_to_second
 from tallyhouse.operators.asof import join_as_of
 from tallyhouse.operators.dimensions import DELIVERY_MARK, Built, number_new_keys
-from tallyhouse.operators.documents import bonus_transactions, explode_product_payments
+from tallyhouse.operators.documents import explode_product_payments, unreadable_events
 from tallyhouse.operators.lookups import Lookup, Resolved, resolve
-from tallyhouse.operators.quality import as_rejects, check_rows
+from tallyhouse.operators.quality import Checked, as_rejects, check_rows
 
 DELIVERY_FACT_COLUMNS = ["id", "order_id", "delivery_id", "courier_id", "address", "delivery_ts_id", "rate",
                          "order_sum", "tip_sum"]
@@ -45,15 +45,12 @@ def fact_deliveries(staged: DataFrame, couriers: DataFrame, timestamps: DataFram
     return Built(table, None, resolved.unmatched, fresh)
 
 
-def sale_lines(events: DataFrame, since: dt.datetime = SALES_START):
+def sale_lines(events: DataFrame, since: dt.datetime = SALES_START) -> Checked:
     """Product payments of readable transactions ordered after ``since``, with stored measures.
 
-    Returns (lines, rejected lines, unreadable events). Amounts are rounded to six
+    Amounts are rounded to six
     places, then to cents; ``total_sum`` is quantity times the six-place price.
     """
-    tx = bonus_transactions(events)
-    unreadable = tx.where(~F.col("readable")).select(
-        F.col("event_id").alias("id"), "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value")
     lines = explode_product_payments(events, since=time_literal(since))
     measured = lines.select(
         "event_id", "pos", "order_key", "order_date", "product_id",
@@ -64,7 +61,7 @@ def sale_lines(events: DataFrame, since: dt.datetime = SALES_START):
     rules = [(f"{c}_{kind}", cond) for c in ("count", "price", "total_sum", "bonus_payment", "bonus_grant")
              for kind, cond in (("null", F.col(c).isNull()), ("nonnegative", F.col(c) < 0))]
     checked = check_rows(measured, rules)
-    return checked.accepted, checked.rejected, unreadable
+    return checked
 
 
 def product_versions(products: DataFrame) -> DataFrame:
@@ -86,11 +83,10 @@ def match_sales(lines: DataFrame, products: DataFrame, orders: DataFrame) -> Res
 def fact_product_sales(events: DataFrame, products: DataFrame, orders: DataFrame,
                        existing: DataFrame | None = None) -> Built:
     """One row per product payment, tied to the product version and the order."""
-    lines, rejected, unreadable = sale_lines(events)
-    resolved = match_sales(lines, products, orders)
+    lines = sale_lines(events)
+    resolved = match_sales(lines.accepted, products, orders)
     fresh = number_new_keys(resolved.matched, existing, ["event_id", "pos"]).select(*SALES_COLUMNS)
     table = fresh if existing is None else existing.select(*SALES_COLUMNS).unionByName(fresh)
-    rejects = as_rejects(rejected, "fct_product_sales", F.concat_ws("|", "event_id", "pos")).unionByName(
-        as_rejects(unreadable.withColumn("violations", F.array(F.lit("payload_unreadable"))),
-                   "bonus_events", F.col("id")))
+    rejects = as_rejects(lines.rejected, "fct_product_sales", F.concat_ws("|", "event_id", "pos")).unionByName(
+        unreadable_events(events))
     return Built(table, rejects, resolved.unmatched, fresh)

@@ -217,7 +217,8 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
     if "dm_products" in tables:
         versions = _product_versions(sources.restaurant_docs, products_mark, before("dm_restaurants"),
                                      now("dm_restaurants"))
-        built = dims.dim_products(versions, now("dm_restaurants"), before("dm_products"))
+        built = dims.dim_products(versions, now("dm_restaurants"), before("dm_products"),
+                                  wh.read("stg", "ordersystem_restaurants"))
         _store_dimension(wh, "dm_products", built, batch)
         _store_unmatched(wh, built, batch, "dim_products")
 
@@ -316,3 +317,36 @@ def table_counts(wh: Warehouse, layers: Sequence[tuple[str, Sequence[str]]]) ->
     """Row count of each stored table (only the counts reach the driver)."""
     rows = [(table, wh.count(layer, table)) for layer, tables in layers for table in tables]
     return wh.spark.createDataFrame(rows, "table_name string, rows long")
+
+
+# ---- what the runs did ------------------------------------------------------------------
+
+def rejects_by_run(wh: Warehouse) -> DataFrame:
+    """Stored rejects of staging, and unmatched rows of the model, per run and rule."""
+    run = F.col(BATCH).cast("int").alias("run")
+    refused = wh.read_raw("stg", "rejects").select(run, F.col("source").alias("table_name"), F.explode("rules").alias("rule"))
+    missed = wh.read_raw("dds", "unmatched").select(run, F.col("target").alias("table_name"),
+                                                    F.concat(F.lit("no_"), "missing").alias("rule"))
+    return refused.unionByName(missed).groupBy("run", "table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Relational sources, the staging tables they go to, and where those keep the source's id.
+RELATIONAL = {"bonus_events": ("bonussystem_events", "id"), "bonus_users": ("bonussystem_users", "source_id"),
+              "bonus_ranks": ("bonussystem_ranks", "id")}
+
+
+def load_relational(wh: Warehouse, sources: SourceSet) -> DataFrame:
+    """Stage the rows that the relational sources have added since the last run.
+
+    One row for each source: rows read and staged by this run, and the largest id staged by now.
+    """
+    run = load_staging(wh, sources, tables=[table for table, _ in RELATIONAL.values()])
+    batch = batch_name(run)
+    rows = []
+    for source, (table, key) in RELATIONAL.items():
+        staged = wh.read_raw("stg", table).agg(
+            F.coalesce(F.max(F.when(F.col(BATCH) < batch, F.col(key))), F.lit(-1)).alias("mark"),
+            F.count(F.when(F.col(BATCH) == batch, 1)).alias("added"), F.max(key).alias("last")).collect()[0]
+        read = sources.table(source).where(F.col("id") > staged["mark"]).count()
+        rows.append((source, run, read, staged["added"], staged["last"]))
+    return wh.spark.createDataFrame(rows, "table_name string, run int, rows_read long, rows_staged long, last_id long")

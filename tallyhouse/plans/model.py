@@ -145,8 +145,8 @@ class WarehouseModel:
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines, _, _ = facts.sale_lines(self.staged_events)
-        return facts.match_sales(lines, self.dm_products.table, self.dm_orders.table).matched
+        lines = facts.sale_lines(self.staged_events)
+        return facts.match_sales(lines.accepted, self.dm_products.table, self.dm_orders.table).matched
 
     # -- marts -----------------------------------------------------------------------
     def courier_ledger(self, as_of: dt.datetime) -> DataFrame:

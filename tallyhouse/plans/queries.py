@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import time_literal
-from tallyhouse.operators import documents, marts, reports, staging
+from tallyhouse.operators import documents, history, marts, reports, staging
 from tallyhouse.operators.merge import pick_per_key
+from tallyhouse.operators.quality import as_rejects
 from tallyhouse.plans import jobs, payroll
 from tallyhouse.plans.model import WarehouseModel
 from tallyhouse.plans.warehouse import Warehouse, batch_name
@@ -172,8 +173,20 @@ def stage_documents_capped(spark: SparkSession, folder: str, cap: int = 1000) ->
 
 # ---- documents ------------------------------------------------------------------------
 
+def _quarantine(spark: SparkSession, **rejects: DataFrame) -> Warehouse:
+    """A new warehouse that holds the rows refused from each source."""
+    wh = new_warehouse(spark)
+    wh.ensure_tables(("stg",))
+    for source, rows in rejects.items():
+        jobs.write_rejects(wh, "stg", rows, batch_name(1), source)
+    return wh
+
+
 def normalize_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.normalize_legacy_payloads(SourceSet(spark, folder).legacy_stage).drop("payload", "update_ts")
+    """Fields of every legacy document; unreadable ones are stored as rejects."""
+    legacy = SourceSet(spark, folder).legacy_stage
+    _quarantine(spark, legacy_stage=documents.unreadable_legacy(legacy))
+    return documents.normalize_legacy_payloads(legacy).drop("payload", "update_ts")
 
 
 def explode_menu(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +198,10 @@ def parse_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_product_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.explode_product_payments(SourceSet(spark, folder).bonus_events)
+    """Product payments of every readable transaction; unreadable ones are stored as rejects."""
+    events = SourceSet(spark, folder).bonus_events
+    _quarantine(spark, bonus_events=documents.unreadable_events(events))
+    return documents.explode_product_payments(events)
 
 
 def order_latest_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +243,25 @@ def user_bonus_totals(spark: SparkSession, folder: str) -> DataFrame:
         to_money(F.coalesce("granted", zero)).alias("bonus_grant_sum"))
 
 
+def user_rank_standing(spark: SparkSession, folder: str) -> DataFrame:
+    """The bonus rank each user has earned by spending, and the one last reported."""
+    s = SourceSet(spark, folder)
+    return history.rank_standing(s.bonus_users, staging.stage_ranks(s.bonus_ranks).rows,
+                                 user_bonus_totals(spark, folder).select("user_id", "total_sum"), s.bonus_events)
+
+
+def restaurant_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and sales per restaurant and month over current and legacy documents.
+
+    Unreadable legacy documents and orders without a date or restaurant are stored as rejects.
+    """
+    s = SourceSet(spark, folder)
+    orders = history.all_orders(s.order_docs, s.legacy_stage)
+    _quarantine(spark, legacy_stage=documents.unreadable_legacy(s.legacy_stage),
+                order_history=as_rejects(orders.rejected, "order_history", F.col("order_key")))
+    return history.restaurant_months(orders.accepted, s.restaurant_docs)
+
+
 # ---- data quality and reconciliation --------------------------------------------------
 
 def delivery_feed_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,8 +448,10 @@ def mart_period_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_stage_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable legacy documents re-staged as valid JSON envelopes."""
-    parsed = documents.normalize_legacy_payloads(SourceSet(spark, folder).legacy_stage)
+    """Readable legacy documents re-staged as valid JSON envelopes; the others are stored as rejects."""
+    legacy = SourceSet(spark, folder).legacy_stage
+    _quarantine(spark, legacy_stage=documents.unreadable_legacy(legacy))
+    parsed = documents.normalize_legacy_payloads(legacy)
     readable = parsed.where("readable")
     latest = pick_per_key(readable, ["collection", "object_id"], ["update_ts", "id"], latest=True,
                           keep=["update_ts", "id", "payload"])

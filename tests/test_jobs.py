@@ -195,6 +195,23 @@ def test_a_second_run_stores_no_reject_again(spark, data_dir, tmp_path):
     assert wh.read_raw("stg", "rejects").count() == first > 0
 
 
+def test_equal_refused_rows_each_count_once(spark, tmp_path):
+    """Made-up ranks: of three equal rows, the first run sees one and the second all."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables(("stg", "dds"))
+    rank = spark.createDataFrame([("bonus_ranks", "1", ["bonus_percent_nonnegative"], "{}")],
+                                 "source string, row_key string, rules array<string>, payload string")
+    for run, copies in enumerate((1, 3, 3), start=1):
+        rows = rank
+        for _ in range(copies - 1):
+            rows = rows.unionByName(rank)
+        jobs.write_rejects(wh, "stg", rows, batch_name(run), "bonus_ranks")
+    stored = wh.read_raw("stg", "rejects").groupBy("_batch_id").count().collect()
+    assert {r["_batch_id"]: r["count"] for r in stored} == {batch_name(1): 1, batch_name(2): 2}
+    assert {tuple(r) for r in jobs.rejects_by_run(wh).collect()} == {
+        (1, "bonus_ranks", "bonus_percent_nonnegative", 1), (2, "bonus_ranks", "bonus_percent_nonnegative", 2)}
+
+
 def test_a_partition_written_again_without_rows_is_empty(spark, data_dir, tmp_path):
     sources = SourceSet(spark, os.path.join(data_dir, "sf0.001"))
     wh = Warehouse(spark, str(tmp_path / "wh"))

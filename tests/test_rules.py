@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_text_time, parse_whole_second_time
-from tallyhouse.operators import facts, marts
+from tallyhouse.operators import documents, facts, marts
 
 D = Decimal
 T0 = dt.datetime(2024, 1, 15, 12, 0, 0)
@@ -100,11 +100,12 @@ def test_sale_amounts_round_twice(spark):
                                     (2, T0, "bonus_transaction", '{"user_id": "u1", "order_id"'),
                                     (3, T0, "user_rank", "{}")],
                                    "id long, event_ts timestamp_ntz, event_type string, event_value string")
-    lines, rejected, unreadable = facts.sale_lines(events)
+    checked, unreadable = facts.sale_lines(events), documents.unreadable_events(events)
+    lines, rejected = checked.accepted, checked.rejected
     row = lines.collect()[0]
     assert (str(row.price), str(row.total_sum), str(row.bonus_grant), row["count"]) == ("60.50", "181.50", "1.01", 3)
     assert rejected.count() == 0
-    assert [r.id for r in unreadable.collect()] == [2]
+    assert [r.row_key for r in unreadable.collect()] == ["2"]
 
 
 @pytest.mark.parametrize("text, expected", [
