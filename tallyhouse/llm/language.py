@@ -12,10 +12,10 @@ without a letter, is undetermined. Other input columns are kept.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
 
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from tallyhouse.llm.batches import map_columns
 UNDETERMINED = "und"
 #: The sample's bound: texts of each language, characters of the longest, bytes of a dictionary.
 SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_BYTES = 80, 6_000, 96_000
+#: Labels that are learned at most; a worker holds one dictionary for each.
+SAMPLE_LANGUAGES = 200
 #: Dictionaries are cut to the smallest sample, but a rare language can't cut them below this.
 LEAST_BYTES = 24_000
 #: Bytes that are compressed together.
@@ -33,7 +35,7 @@ BLOCK_BYTES = 4_096
 #: A text is rejected if the best language saves less than this share against the next.
 LEAST_MARGIN = 0.004
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 
 
 def _letters(text: str) -> bytes:
@@ -49,20 +51,22 @@ class LanguageSamples:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                  texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS, size: int = SAMPLE_BYTES) -> LanguageSamples:
+                  texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS, size: int = SAMPLE_BYTES,
+                  languages: int = SAMPLE_LANGUAGES) -> LanguageSamples:
     """Gather each language's sample: texts in the order of their keys' hashes.
 
     Whole texts come first, then excerpts of those longer than ``chars``, so a language that
     only long texts are written in is learned too. Rows without a language or a letter are
-    left out. At most ``texts`` texts of ``chars``
-    characters reach the caller for each language, whatever the table's size; each task
-    picks its own first, so one common language is no burden.
+    left out. At most ``texts`` texts of ``chars`` characters reach the caller for each of the
+    ``languages`` with the most texts, whatever the table's size or its labels; each task picks
+    its own first, so one common language is no burden.
     """
     rank = Window.partitionBy(lang).orderBy("_long", "_order", text)
     long = F.length(text) > chars
     # Taken from the letters alone, so that no preface of figures or marks fills an excerpt.
     excerpt = F.substring(F.regexp_replace(text, r"\P{L}+", " "), 1, chars)
-    sample = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    common = labelled.where(F.col(lang).isNotNull()).groupBy(lang).count().orderBy(F.desc("count"), lang).limit(languages)
+    sample = (labelled.join(F.broadcast(common.select(lang)), lang, "left_semi").where(F.col(text).rlike(r"\p{L}"))
               .select(F.col(lang), F.when(long, excerpt).otherwise(F.col(text)).alias(text), long.alias("_long"),
                       F.xxhash64(key, text).alias("_order"))
               .withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= texts))

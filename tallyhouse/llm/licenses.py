@@ -122,7 +122,8 @@ def evaluate_expression(postfix: list[str]) -> tuple[set[str], bool]:
             continue
         (right, right_free), (left, left_free) = stack.pop(), stack.pop()
         free = {"or": left_free or right_free, "and": left_free and right_free, "with": left_free}[token]
-        stack.append((left | right, free))
+        # What follows "with" is an exception to a licence, not one more.
+        stack.append((left if token == "with" else left | right, free))
     return stack.pop()
 
 

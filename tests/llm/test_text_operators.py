@@ -9,7 +9,7 @@ import hashlib
 import math
 import os
 import random
-import re
+import unicodedata
 from array import array
 from collections import Counter, defaultdict
 
@@ -111,11 +111,11 @@ def test_languages_of_long_texts_are_learned(spark):
 
 
 def test_language_of_odd_texts(spark):
-    docs = frame(spark, ["12 34", *ODD_TEXTS])
+    docs = frame(spark, ["12 34", "½ ² ① Ⅷ 5", *ODD_TEXTS])
     for fitted in (language.fit_languages(docs), language.fit_languages(docs.limit(0))):
         rows = language.identify_languages(docs, fitted).collect()
         assert len(rows) == docs.count()
-        assert all(r.lang_pred == "und" and r.rejected for r in rows if not re.search("[^\\W\\d_]", r.text or ""))
+        assert all(r.lang_pred == "und" and r.rejected for r in rows if not any(unicodedata.category(c)[0] == "L" for c in r.text or ""))
 
 
 def window_entropy(value, size):
@@ -171,6 +171,7 @@ def test_licence_expressions():
     assert parse("GPL-2.0 WITH Y AND") == ["gpl-2.0", "y", "with"] and parse("") is None and parse("AND") is None
     assert licenses.evaluate_expression(parse("MIT OR GPL-2.0")) == ({"mit", "gpl-2.0"}, True)
     assert licenses.evaluate_expression(parse("MIT AND GPL-2.0"))[1] is False
+    assert licenses.evaluate_expression(parse("GPL-2.0 WITH Classpath-exception-2.0 OR ISC")) == ({"gpl-2.0", "isc"}, True)
 
 
 def test_licence_scan(spark):
