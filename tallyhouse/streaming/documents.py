@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import staging
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SOURCES
-from tallyhouse.streaming.common import epoch_batch, file_stream, run_until_caught_up
+from tallyhouse.streaming.common import BATCH_BYTES, epoch_batch, file_stream, run_until_caught_up
 
 
 def documents_to_staging(spark: SparkSession, landing: str, wh: Warehouse, start_after: dt.datetime,
-                         checkpoint: str, files_per_batch: int = 1) -> None:
+                         checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Each micro-batch adds the latest version of each order it carries.
 
     Readers of the staged table take the greatest ``update_ts`` per order, so the
@@ -25,4 +25,4 @@ def documents_to_staging(spark: SparkSession, landing: str, wh: Warehouse, start
         rows = staging.stage_documents(batch_df, staging.ORDER_FIELDS, start_after)
         wh.write_batch(rows, "stg", "ordersystem_orders", epoch_batch(epoch_id))
 
-    run_until_caught_up(file_stream(spark, landing, SOURCES["order_docs"], files_per_batch), process, checkpoint)
+    run_until_caught_up(file_stream(spark, landing, SOURCES["order_docs"], batch_bytes), process, checkpoint)

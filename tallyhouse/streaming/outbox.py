@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts, staging
 from tallyhouse.plans.warehouse import BATCH, Warehouse
 from tallyhouse.schemas import SOURCES
-from tallyhouse.streaming.common import epoch_batch, file_stream, previous_pending, run_until_caught_up
+from tallyhouse.streaming.common import BATCH_BYTES, epoch_batch, file_stream, previous_pending, run_until_caught_up
 
 
-def outbox_to_sales(spark: SparkSession, landing: str, wh: Warehouse, products: DataFrame, orders: DataFrame,
-                    checkpoint: str, files_per_batch: int = 1) -> None:
+def outbox_to_sales(spark: SparkSession, landing: str, wh: Warehouse, products: Callable[[], DataFrame],
+                    orders: Callable[[], DataFrame], checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Stage each micro-batch of outbox events, then load its sale lines.
 
-    Lines whose product version or order is not known yet wait in a pending table
-    and are retried with every later micro-batch.
+    ``products`` and ``orders`` give the dimensions and are asked in each micro-batch. Lines
+    whose product version or order is not known yet wait in a pending table and are retried
+    with every later micro-batch. The checkpoint alone says which events are new, so files may
+    arrive in any order of ids.
     """
     wh.ensure_tables(("stg", "dds"))
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
         batch = epoch_batch(epoch_id)
-        staged_before = wh.read("stg", "bonussystem_events", batch)
-        wh.write_batch(staging.stage_outbox(batch_df, staged_before), "stg", "bonussystem_events", batch)
+        wh.write_batch(staging.stage_outbox(batch_df), "stg", "bonussystem_events", batch)
         new = wh.read_raw("stg", "bonussystem_events").where(F.col(BATCH) == batch).drop(BATCH)
         candidates = new.unionByName(previous_pending(wh, "pending_events", batch))
-        built = facts.fact_product_sales(candidates, products, orders, wh.read("dds", "fct_product_sales", batch))
+        built = facts.fact_product_sales(candidates, products(), orders(), wh.read("dds", "fct_product_sales", batch))
         wh.write_batch(built.delta, "dds", "fct_product_sales", batch)
         if built.rejects is not None:
             wh.write_batch(built.rejects, "dds", "rejects", batch)
@@ -36,7 +39,7 @@ def outbox_to_sales(spark: SparkSession, landing: str, wh: Warehouse, products:
                   .select(F.split("row_key", r"\|").getItem(0).cast("long").alias("id")).distinct())
         wh.write_batch(candidates.join(missed, "id", "left_semi"), "dds", "pending_events", batch)
 
-    run_until_caught_up(file_stream(spark, landing, SOURCES["bonus_events"], files_per_batch), process, checkpoint)
+    run_until_caught_up(file_stream(spark, landing, SOURCES["bonus_events"], batch_bytes), process, checkpoint)
 
 
 def sales_by_natural_key(wh: Warehouse, products: DataFrame, orders: DataFrame) -> DataFrame:
