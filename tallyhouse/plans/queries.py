@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.times import time_literal
-from tallyhouse.operators import documents, history, marts, reports, staging
+from tallyhouse.operators import documents, history, insights, marts, reports, staging
 from tallyhouse.operators.merge import pick_per_key
 from tallyhouse.operators.quality import as_rejects
 from tallyhouse.plans import jobs, payroll
@@ -471,6 +471,27 @@ def order_payment_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_payment_mismatches(s.order_docs, s.bonus_events)
 
 
+def restaurant_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What each restaurant's closed orders leave the company per month."""
+    m = model_for(spark, folder)
+    return insights.restaurant_margins(m.dm_orders.table, m.dm_timestamps.table, m.sales, m.deliveries, m.dm_restaurants.table)
+
+
+def bonus_liability_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Bonuses owed to users at each month's end, next to those granted and spent."""
+    return insights.bonus_liability(SourceSet(spark, folder).bonus_events)
+
+
+def order_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each status, and how many get stuck there."""
+    return insights.order_stage_times(SourceSet(spark, folder).order_docs)
+
+
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers order together."""
+    return insights.products_together(SourceSet(spark, folder).order_docs)
+
+
 # ---- payroll ------------------------------------------------------------------------------
 
 def _paid(spark: SparkSession, folder: str) -> Warehouse:

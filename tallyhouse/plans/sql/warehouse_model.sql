@@ -298,4 +298,15 @@ payroll_rows AS (
            CAST(ROUND(tips, 2) AS DECIMAL(14,2)) AS courier_tips_sum,
            CAST(ROUND((reward_total + tips) * 0.95, 2) AS DECIMAL(14,2)) AS courier_reward_sum
     FROM payroll_sums
+),
+order_products AS (
+    SELECT DISTINCT _id, restaurant_key, unnest(products) AS product
+    FROM (SELECT _id, restaurant.id AS restaurant_key, [i.id FOR i IN order_items IF i.id IS NOT NULL] AS products,
+                 row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+          FROM order_docs)
+    WHERE rn = 1 AND restaurant_key IS NOT NULL
+),
+balances AS (
+    SELECT id, event_ts, event_value ->> 'user_id' AS user_id, CAST(event_value ->> 'balance_after' AS DECIMAL(24,6)) AS balance
+    FROM bonus_events WHERE event_type = 'user_balance_change' AND json_valid(event_value)
 )
