@@ -29,7 +29,8 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 def test_accepted_plus_rejected_is_the_input(spark, rows):
     feed = spark.createDataFrame(rows, SOURCES["delivery_feed"])
     checked = staging.check_deliveries(feed, CURSOR)
-    after_cursor = staging.conform_deliveries(feed).where(f"order_ts > TIMESTAMP_NTZ '{CURSOR}'").count()
+    # No cursor can leave out a row without a readable order time.
+    after_cursor = staging.conform_deliveries(feed).where(f"order_ts is null or order_ts > TIMESTAMP_NTZ '{CURSOR}'").count()
     assert checked.accepted.count() + checked.rejected.count() == after_cursor
     staged = staging.stage_deliveries(feed, CURSOR).rows
     assert staged.count() == staged.select("order_id").distinct().count()
