@@ -5,13 +5,15 @@ its hash is the signed axis it then lies closest to. Several rotations give seve
 A query looks into the buckets of its nearest few axes in each table, and every vector
 found there is ranked by its exact inner product.
 
-Long vectors win by inner product whatever their direction, so buckets hold vectors of
-similar length and a query looks into each band of lengths. Small bands, such as those of
-the longest vectors, and wide vectors are searched whole: random neighbours in many
-dimensions are nearly at right angles, and to find them by hash a query would have to look at
-more candidates than there are vectors. Equal vectors are searched once. Crowded buckets are split into blocks that are searched apart, and nothing is left
-out of a block. A query that finds fewer neighbours than asked searches all buckets of one
-table, which hold every vector.
+How many axes a table has, and how many of them a query must look at, depends on the vectors:
+those of a crowded topic share an axis, random ones in many dimensions are nearly at right
+angles. Both numbers are therefore fitted for each dimension of vectors, on a bounded sample
+whose true neighbours are known, to the least work that finds the wanted share of them. Long vectors, which
+win by inner product whatever their direction, are part of that sample.
+
+Equal vectors are searched once. Crowded buckets are split into blocks that are searched apart, and
+nothing is left out of a block. A query that finds fewer neighbours than asked searches all buckets
+of one table, which hold every vector.
 
 Rows whose vector is null, empty, zero or has a null or non-finite component take no part.
 Vectors are compared with those of their own dimension. A repeated id counts once, with the
@@ -28,15 +30,16 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import map_columns
 from tallyhouse.llm.stored import stored
 
-#: Rotations, and axes a query looks at in each. On random unit vectors of 64 dimensions, the
-#: hardest case, these find 96% of the true nearest twenty among 500 rows, and more among more.
-TABLES, PROBES = 20, 6
-#: Vectors of more dimensions, and bands of no more vectors, are compared with every query.
-HASHED_SIZE, WHOLE_BAND = 64, 5_000
-#: The table that stands for whole search: it has one bucket, cut into blocks of a least size.
-WHOLE, WHOLE_PARTS, LEAST_BLOCK = -1, 32, 100
-#: Vectors and queries that one task compares at once.
-BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
+#: Rotations, and the share of true neighbours that the fitted axes must find.
+TABLES, RECALL = 20, 0.96
+#: Vectors of each dimension that the fit looks at, about, and those of them that ask.
+SAMPLE, SAMPLE_QUERIES = 2_000, 500
+#: Fewest coordinates whose axes make buckets, if vectors have as many.
+LEAST_COORDINATES = 64
+#: Looking at one more axis takes about the time of comparing this many vectors.
+PROBE_COST = 50
+#: Vectors and queries that one task compares at once, and queries whose scores it holds.
+BLOCK_VECTORS, BLOCK_QUERIES, SCORED_QUERIES = 20_000, 5_000, 250
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -71,19 +74,60 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(number, lambda v: v != 0), F.lit(False))
 
 
-def _addresses(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame:
-    """A row for each table and nearest axis of each vector; all axes if ``probes`` is None."""
+def _fit_axes(count: int, tables: int):
+    """A function that fits coordinates and probes to a sample of vectors of one dimension."""
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("draw")
+        x, total = np.stack(sample["vector"].to_numpy()), int(sample["total"].iloc[0])
+        x = x / np.abs(x).max()
+        asking = np.arange(min(len(x), SAMPLE_QUERIES))
+        scores = x[asking] @ x.T
+        scores[asking, asking] = -np.inf
+        # The same share of the sample as the neighbours are of all vectors.
+        wanted = min(len(x) - 1, -(-count * len(x) // total))
+        near = np.argsort(-scores, axis=1, kind="stable")[:, :wanted]
+        x = x / np.maximum(np.abs(x).max(axis=1, keepdims=True), np.finfo(float).tiny)
+        needed: dict[int, np.ndarray] = {}
+        for table in range(tables):
+            turned = rotate(x, table)
+            coordinates = min(LEAST_COORDINATES, turned.shape[1])
+            while coordinates <= turned.shape[1]:
+                home = nearest_axes(turned[:, :coordinates], 1)[:, 0]
+                place = np.argsort(nearest_axes(turned[asking, :coordinates], 2 * coordinates), axis=1)
+                probes = np.take_along_axis(place, home[near], axis=1) + 1
+                needed[coordinates] = np.minimum(needed.get(coordinates, probes), probes)
+                coordinates *= 2
+        fitted = {c: int(np.quantile(probes, RECALL, method="higher")) if probes.size else 1
+                  for c, probes in needed.items()}
+        best = min(fitted, key=lambda c: fitted[c] * (total / (2 * c) + PROBE_COST))
+        return pd.DataFrame({"size": sample["size"].iloc[:1], "coordinates": best, "probes": fitted[best]})
+
+    return fit
+
+
+def fit_axes(vectors: DataFrame, count: int, tables: int = TABLES) -> DataFrame:
+    """``coordinates`` and ``probes`` for each ``size`` of the vectors in ``uid``, ``vector``."""
+    sized = vectors.select("uid", "vector", F.size("vector").alias("size"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "uid"), 11) / F.lit(float(1 << 53))
+    sample = (sized.join(sized.groupBy("size").agg(F.count(F.lit(1)).alias("total")), "size")
+              .withColumn("draw", draw).where(F.col("draw") * F.col("total") < SAMPLE))
+    return sample.groupBy("size").applyInPandas(_fit_axes(count, tables), "size int, coordinates int, probes int")
+
+
+def _addresses(vectors: DataFrame, tables: int, probes: str | int) -> DataFrame:
+    """A row for each table and nearest axis of each vector; ``probes`` is a column's name or a number."""
 
     def address(columns: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {name: [] for name in ("uid", "vector", "size", "table", "axis")}
-        sizes = np.array([len(v) for v in columns["vector"]])
+        sizes = np.array(columns["size"])
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
             x = np.array([columns["vector"][n] for n in own])
             x = x / np.abs(x).max(axis=1, keepdims=True)
+            coordinates, looks = columns["coordinates"][own[0]], columns["looks"][own[0]]
             for table in range(tables):
-                turned = rotate(x, table)
-                axes = nearest_axes(turned, probes or 2 * turned.shape[1])
+                axes = nearest_axes(rotate(x, table)[:, :coordinates], looks)
                 for n, found in zip(own.tolist(), axes.tolist()):
                     out["uid"] += [columns["uid"][n]] * len(found)
                     out["vector"] += [columns["vector"][n]] * len(found)
@@ -92,24 +136,17 @@ def _addresses(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame
                     out["axis"] += found
         return out
 
-    return map_columns(vectors.select("uid", "vector"), address,
-                       "uid long, vector array<double>, size int, table int, axis int")
-
-
-def _unhashed(vectors: DataFrame) -> DataFrame:
-    """The address of each vector where bands are searched whole."""
-    return vectors.select("uid", "vector", F.size("vector").alias("size"), F.lit(WHOLE).alias("table"), F.lit(0).alias("axis"))
+    looks = F.col(probes) if isinstance(probes, str) else F.lit(probes)
+    return map_columns(vectors.select("uid", "vector", "size", "coordinates", looks.alias("looks")), address,
+                       "uid long, vector array<double>, size int, table int, axis int", rows=64)
 
 
 def _search(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """The best ``count`` vectors of each block for each query that looks into it."""
-    bucket = ["size", "table", "axis", "band"]
-    queries = stored(queries.join(F.broadcast(index.select("size", "table", "band").distinct()), ["size", "table"]), "ann-probes")
+    bucket = ["size", "table", "axis"]
     rows = F.count(F.lit(1))
-    # Without buckets, blocks alone spread the work over tasks.
-    least = F.when(F.col("table") == WHOLE, F.least(F.lit(WHOLE_PARTS), F.ceil(rows / LEAST_BLOCK))).otherwise(1)
-    blocks = (index.groupBy(bucket).agg(F.greatest(F.ceil(rows / BLOCK_VECTORS), least).alias("parts"))
-              .join(queries.groupBy(bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("query_parts")), bucket))
+    blocks = (index.groupBy(bucket).agg(F.ceil(rows / BLOCK_VECTORS).alias("parts"))
+              .join(queries.groupBy(bucket).agg(F.ceil(rows / BLOCK_QUERIES).alias("query_parts")), bucket))
     blocks = stored(blocks, "ann-blocks")
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -123,16 +160,18 @@ def _search(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
             return pd.DataFrame({"query": [], "uid": [], "score": []})
         vectors = vectors.sort_values("uid")
         uids = vectors["uid"].to_numpy()
-        scores = np.stack(queries["vector"].to_numpy()) @ np.stack(vectors["vector"].to_numpy()).T
+        asking, held = np.stack(queries["vector"].to_numpy()), np.stack(vectors["vector"].to_numpy()).T
         keep = min(count, len(uids))
-        found = []
-        for row in scores:
-            # All that reach the last kept score, so that ties are settled by id.
-            near = np.flatnonzero(row >= np.partition(row, len(row) - keep)[len(row) - keep])
-            found.append(near[np.argsort(-row[near], kind="stable")][:keep])
-        near = np.array(found)
-        return pd.DataFrame({"query": np.repeat(queries["uid"].to_numpy(), keep), "uid": uids[near].ravel(),
-                             "score": np.take_along_axis(scores, near, axis=1).ravel()})
+        found, best = [], []
+        for start in range(0, len(asking), SCORED_QUERIES):
+            for row in asking[start:start + SCORED_QUERIES] @ held:
+                # All that reach the last kept score, so that ties are settled by id.
+                near = np.flatnonzero(row >= np.partition(row, len(row) - keep)[len(row) - keep])
+                near = near[np.argsort(-row[near], kind="stable")][:keep]
+                found.append(uids[near])
+                best.append(row[near])
+        return pd.DataFrame({"query": np.repeat(queries["uid"].to_numpy(), keep), "uid": np.concatenate(found),
+                             "score": np.concatenate(best)})
 
     key = [*bucket, "parts", "query_parts"]
     found = (spread(queries, "query_parts", "parts").groupBy(key)
@@ -143,7 +182,7 @@ def _search(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id",
-                       vector: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+                       vector: str = "embedding", tables: int = TABLES) -> DataFrame:
     """The nearest ``count`` other rows of each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Nearest first by inner product in double precision, ties to the smaller id.
@@ -160,25 +199,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
         .withColumn("uid", F.col("ids")[0]), "ann-vectors")
     asked = stored(rows.where("asks").select(F.col("id").alias("query_id"), "vector")
                    .join(unique.select("vector", "uid"), "vector").select("query_id", "uid"), "ann-queries")
-    queries = unique.join(asked.select("uid").distinct(), "uid", "left_semi")
-
-    # Vectors whose lengths lie within a factor of the square root of two share a band.
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
-    bands = unique.select("uid", F.round(2 * F.log2(length)).cast("int").alias("band"))
-    banded = stored(unique.join(bands, "uid").select("uid", "vector", F.size("vector").alias("size"), "band"), "ann-bands")
-    hashed = stored(banded.groupBy("size", "band").count().where(
-        (F.col("size") <= HASHED_SIZE) & (F.col("count") > WHOLE_BAND)).select("size", "band"), "ann-hashed")
-    to_hash = banded.join(F.broadcast(hashed), ["size", "band"], "left_semi")
-    not_to_hash = banded.join(F.broadcast(hashed), ["size", "band"], "left_anti")
-    index = stored(_addresses(to_hash, tables, 1).unionByName(_unhashed(not_to_hash))
-                   .join(bands, "uid"), "ann-index")
-
-    def addressed(asking: DataFrame, tables: int, probes: int | None) -> DataFrame:
-        """Where queries look: in the tables if any band of their dimension has them, and in whole bands."""
-        by_hash = asking.join(F.broadcast(hashed), F.size("vector") == hashed["size"], "left_semi")
-        return _addresses(by_hash, tables, probes).unionByName(_unhashed(asking))
-
-    found = stored(_search(index, addressed(queries, tables, probes), count + 1), "ann-found")
+    fitted = stored(fit_axes(unique, count, tables), "ann-axes")
+    sized = unique.select("uid", "vector", F.size("vector").alias("size")).join(fitted, "size")
+    queries = sized.join(asked.select("uid").distinct(), "uid", "left_semi")
+    index = stored(_addresses(sized, tables, 1), "ann-index")
+    found = stored(_search(index, stored(_addresses(queries, tables, "probes"), "ann-probes"), count + 1), "ann-found")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
 
@@ -194,7 +219,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
     near = stored(ranked(found), "ann-near")
     few = stored(queries.join(near.where(F.size("near") > count), F.col("uid") == F.col("query"), "left_anti"), "ann-few")
     if not few.isEmpty():
-        whole = _search(index.where(F.col("table").isin(0, WHOLE)), addressed(few, 1, None), count + 1)
+        everywhere = few.withColumn("probes", 2 * F.col("coordinates"))
+        whole = _search(index.where(F.col("table") == 0), _addresses(everywhere, 1, "probes"), count + 1)
         near = near.join(few, F.col("uid") == F.col("query"), "left_anti").unionByName(ranked(whole))
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("query_id")), 1, count)
     return (asked.join(near, F.col("uid") == F.col("query"))

@@ -115,15 +115,30 @@ def test_neighbours_of_wide_and_unequal_vectors(spark, width, spread):
     assert len(got) == len(best) and len(best & {(r.query_id, r.vec_id) for r in got}) > 0.95 * len(best)
 
 
-def test_hashed_and_whole_bands_together(spark, monkeypatch):
-    monkeypatch.setattr(cross_polytope, "WHOLE_BAND", 100)
-    test_nearest_neighbours(spark)
-    test_few_vectors_are_all_found(spark)
+@pytest.mark.parametrize("width", [256, 768])
+def test_clustered_vectors_are_found_in_few_buckets(spark, width):
+    r = np.random.default_rng(6)
+    topics = r.normal(size=(40, width))
+    vectors = topics[r.integers(0, 40, 1200)] + 0.4 * r.normal(size=(1200, width))
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    axes = cross_polytope.fit_axes(df.selectExpr("vec_id as uid", "embedding as vector"), 20).collect()
+    # Share of all vectors that a query is compared with, were they spread evenly.
+    assert len(axes) == 1 and 1 - (1 - axes[0].probes / (2 * axes[0].coordinates)) ** cross_polytope.TABLES < 0.3
+    got = cross_polytope.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(n)) for q in range(0, 1200, 20) for n in np.argsort(-scores[q])[:20]}
+    assert len(got) == len(best) and len(best & {(r.query_id, r.vec_id) for r in got}) > 0.9 * len(best)
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<double>")
+    assert cross_polytope.nearest_neighbours(none, F.col("vec_id") == 1).isEmpty()
 
 
 def test_few_vectors_are_all_found(spark):
     df = spark.createDataFrame([(n, [float(n + 1), 1.0 - n]) for n in range(6)], "vec_id long, embedding array<double>")
-    got = cross_polytope.nearest_neighbours(df, F.col("vec_id") == 0, tables=1, probes=1).orderBy("rank").collect()
+    got = cross_polytope.nearest_neighbours(df, F.col("vec_id") == 0, tables=1).orderBy("rank").collect()
     scores = {n: (n + 1) + (1.0 - n) for n in range(1, 6)}
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(n, n, pytest.approx(scores[n])) for n in range(1, 6)]
 
