@@ -3,7 +3,9 @@
 Appended tables carry a ``_batch_id`` partition column. A write replaces only the
 partition it names, so writing the same batch twice stores it once, and a batch or mart
 period written again without rows becomes empty. Tables whose rows change by key (upserts)
-keep every version; readers take the latest row per key. Cursors and run records are tiny
+keep every version; readers take the latest row per key. Once several runs have changed them, their
+latest rows are also written apart (compacted), and readers regroup only the keys that later
+batches touch. Cursors and run records are tiny
 tables that only grow. Each cursor value belongs to the run that wrote it.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -50,6 +53,9 @@ CURSOR_SCHEMA = T.StructType([T.StructField("workflow_settings", T.StringType())
                               T.StructField("workflow_key", T.TimestampNTZType()),
                               T.StructField("run", T.LongType()),
                               T.StructField("version", T.LongType())])
+# Runs after which an upserted table may be compacted again, and the most new rows that readers broadcast.
+COMPACT_AFTER, BROADCAST_ROWS = 4, 500_000
+COMPACTED_SCHEMA = "layer string, table_name string, upto string, folder string, rows long"
 RUN_SCHEMA = T.StructType([T.StructField("job", T.StringType()), T.StructField("last_run", T.LongType()),
                            T.StructField("read_upto", T.LongType())])
 
@@ -62,6 +68,7 @@ class Warehouse:
     root: str
     _ensured: set = field(default_factory=set)
     _runs: dict = field(default_factory=dict)
+    _compacted: list | None = None
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -123,19 +130,84 @@ class Warehouse:
         because facts may refer to it.
         """
         df = self.read_raw(layer, table)
-        if before_batch is not None and BATCH in df.columns:
-            df = df.where(F.col(BATCH) < F.lit(before_batch))
-        keys, mode = TABLE_KEYS.get((layer, table), ([], "append"))
-        if mode == "upsert":
-            order = ["update_ts", BATCH] if layer == "stg" else [BATCH]
-            df = pick_per_key(df, keys, order, latest=True, keep=df.columns)
+        if TABLE_KEYS.get((layer, table), ([], "append"))[1] == "append":
+            if before_batch is not None and BATCH in df.columns:
+                df = df.where(F.col(BATCH) < F.lit(before_batch))
+        else:
+            df = self._latest_rows(layer, table, before_batch)
             if (layer, table) in HELD:
                 held, version = HELD[layer, table], F.struct(BATCH, "id")
                 latest = F.max(version).over(Window.partitionBy(held))
                 df = df.withColumn(held, F.when(latest == version, F.col(held)))
-            df = df.select(*self.read_raw(layer, table).columns)
         return df.drop(BATCH)
 
+    def _latest_rows(self, layer: str, table: str, before_batch: str | None) -> DataFrame:
+        """Latest row per key of an upserted table, with the batch that it came in."""
+        df, (keys, _) = self.read_raw(layer, table), TABLE_KEYS[layer, table]
+        order = ["update_ts", BATCH] if layer == "stg" else [BATCH]
+        columns = df.columns
+        if before_batch is not None:
+            df = df.where(F.col(BATCH) < F.lit(before_batch))
+        base = self._last_compacted(layer, table, before_batch)
+        if base is None:
+            return pick_per_key(df, keys, order, latest=True, keep=columns).select(columns)
+        newer = df.where(F.col(BATCH) > F.lit(base["upto"]))
+        changed = newer.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        if newer.count() <= BROADCAST_ROWS:
+            changed = F.broadcast(changed)
+        settled = self.spark.read.schema(newer.schema).parquet(base["folder"])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        latest = pick_per_key(newer.unionByName(settled.join(changed, same, "left_semi")), keys, order, latest=True,
+                              keep=columns)
+        return settled.join(changed, same, "left_anti").unionByName(latest)
+
+    # ---- compaction -----------------------------------------------------------------
+    def _last_compacted(self, layer: str, table: str, before_batch: str | None = None):
+        """The table's newest compaction that holds no row of ``before_batch`` or later; None without one."""
+        if self._compacted is None:
+            path = f"{self.root.rstrip('/')}/_compacted/tables"
+            self.spark.createDataFrame([], COMPACTED_SCHEMA).write.mode("ignore").parquet(path)
+            self._compacted = self.spark.read.schema(COMPACTED_SCHEMA).parquet(path).collect()
+        found = [c for c in self._compacted if (c["layer"], c["table_name"]) == (layer, table)
+                 and (before_batch is None or c["upto"] < before_batch)]
+        return max(found, key=lambda c: c["upto"], default=None)
+
+    def compact(self, layer: str, table: str, run: int) -> None:
+        """Write the latest rows of an upserted table as finished ``run`` left them.
+
+        The rows go to a new folder, which readers use once it is recorded: a compaction that was
+        stopped is never read, and batches stay as they are.
+        """
+        rows = self._latest_rows(layer, table, batch_name(run + 1))
+        folder = f"{self.root.rstrip('/')}/_compacted/{layer}/{table}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        record = (layer, table, batch_name(run), folder, self.spark.read.schema(rows.schema).parquet(folder).count())
+        (self.spark.createDataFrame([record], COMPACTED_SCHEMA).coalesce(1).write.mode("append")
+         .parquet(f"{self.root.rstrip('/')}/_compacted/tables"))
+        self._compacted = None
+
+    def compact_changed(self, layer: str, run: int) -> list[str]:
+        """Compact the layer's upserted tables that have changed much since the last time; returns their names.
+
+        A table is due when the batches of ``COMPACT_AFTER`` runs or more add up to half its rows, so
+        reading it costs what its present size does, and all compactions together a few times its batches.
+        """
+        if run < COMPACT_AFTER:
+            return []
+        due = []
+        for (of, table), (_, mode) in TABLE_KEYS.items():
+            if of != layer or mode != "upsert":
+                continue
+            last = self._last_compacted(layer, table)
+            upto, rows = (last["upto"], last["rows"]) if last else (batch_name(0), 0)
+            if run - int(upto) < COMPACT_AFTER:
+                continue
+            newer = self.read_raw(layer, table).where((F.col(BATCH) > upto) & (F.col(BATCH) <= batch_name(run)))
+            if 2 * newer.count() > rows:
+                self.compact(layer, table, run)
+                due.append(table)
+        return due
+
     # ---- writing --------------------------------------------------------------------
     def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str | None = None,
                     **partition: str) -> None:
