@@ -136,7 +136,7 @@ def load_staging(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
 
     if move_cursors:
         wh.finish_run("stage", run)
-        wh.compact_changed("stg", run)
+        wh.compact_changed("stg", run, tables)
     return run
 
 
@@ -255,7 +255,7 @@ def load_model(wh: Warehouse, sources: SourceSet, move_cursors: bool = True,
             newer = sources.restaurant_docs.where(F.col("update_ts") > time_literal(products_mark))
             wh.set_cursors("dds", {PRODUCTS_CURSOR: newer.agg(F.max("update_ts").alias("m")).collect()[0]["m"]}, run)
         wh.finish_run("model", run, read_upto=staged_upto)
-        wh.compact_changed("dds", run)
+        wh.compact_changed("dds", run, tables)
     return run
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -186,8 +187,8 @@ class Warehouse:
          .parquet(f"{self.root.rstrip('/')}/_compacted/tables"))
         self._compacted = None
 
-    def compact_changed(self, layer: str, run: int) -> list[str]:
-        """Compact the layer's upserted tables that have changed much since the last time; returns their names.
+    def compact_changed(self, layer: str, run: int, tables: Collection[str]) -> list[str]:
+        """Compact those of the layer's ``tables`` that upserts have changed much since the last time; returns their names.
 
         A table is due when the batches of ``COMPACT_AFTER`` runs or more add up to half its rows, so
         reading it costs what its present size does, and all compactions together a few times its batches.
@@ -196,7 +197,7 @@ class Warehouse:
             return []
         due = []
         for (of, table), (_, mode) in TABLE_KEYS.items():
-            if of != layer or mode != "upsert":
+            if of != layer or mode != "upsert" or table not in tables:
                 continue
             last = self._last_compacted(layer, table)
             upto, rows = (last["upto"], last["rows"]) if last else (batch_name(0), 0)

@@ -32,7 +32,7 @@ def test_compacted_reads_equal_plain_reads(spark, tmp_path):
         rows = [(r.choice(ids), dt.datetime(2024, 1, r.randint(1, 20)), r.randrange(5)) for _ in range(r.choice([0, 5, 40]))]
         for wh in (compacted, plain):
             write(wh, run, rows)
-        taken += [run] * bool(compacted.compact_changed("stg", run))
+        taken += [run] * bool(compacted.compact_changed("stg", run, ["ordersystem_users"]))
         for before in (None, batch_name(run), batch_name(3)):
             got, expected = (sorted(map(repr, wh.read("stg", "ordersystem_users", before).collect()))
                              for wh in (compacted, plain))
