@@ -48,10 +48,15 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict[str, o
                      else F.array().cast("array<string>").alias("cast_errors"))
 
 
-def as_rejects(rejected: DataFrame, source: str, key: Column) -> DataFrame:
-    """Quarantine form of rejected rows: source, row key, rules broken, row as JSON."""
+def as_json(columns: Sequence[str]) -> Column:
+    """The named columns of a row as JSON, NULL ones included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def as_rejects(rejected: DataFrame, source: str, key: Column, payload: Column | None = None) -> DataFrame:
+    """Quarantine form of rejected rows: source, row key, rules broken, and ``payload`` (by default the row as JSON)."""
     body = [c for c in rejected.columns if c != "violations"]
     return rejected.select(
         F.lit(source).alias("source"), key.cast("string").alias("row_key"),
         F.col("violations").alias("rules"),
-        F.to_json(F.struct(*body), {"ignoreNullFields": "false"}).alias("payload"))
+        (as_json(body) if payload is None else payload).alias("payload"))

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.times import parse_text_time, time_literal
 from tallyhouse.operators.keys import assign_ids
 from tallyhouse.operators.merge import insert_if_absent, pick_per_key
-from tallyhouse.operators.quality import Checked, as_rejects, check_rows
+from tallyhouse.operators.quality import Checked, as_json, as_rejects, check_rows, conform_to_schema
+from tallyhouse.schemas import SOURCES
 
 # JSON options for payloads: keep NULL fields and full microsecond times.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -56,14 +58,22 @@ def stage_table_increment(source: DataFrame, staged: DataFrame | None, key: str
 
 
 def stage_ranks(ranks: DataFrame, staged: DataFrame | None = None) -> StagedBatch:
-    """Copy ranks, refusing a negative bonus percentage or a name over 2048 characters."""
-    new = stage_table_increment(ranks, staged)
+    """Copy ranks, refusing a negative bonus percentage or a name over 2048 characters.
+
+    Ranks may come with other types than declared, such as the texts of a CSV export. A row
+    with a value that doesn't convert is refused and kept as it came.
+    """
+    expected = T.StructType([*SOURCES["bonus_ranks"].fields, T.StructField("as_given", T.StringType())])
+    read = conform_to_schema(ranks.withColumn("as_given", as_json(ranks.columns)), expected)
+    mark = _max_or(staged, "id", -1)
+    new = read.where((F.col("id") > F.lit(mark)) | F.array_contains("cast_errors", "id"))
     checked = check_rows(new, [
+        ("unreadable_value", F.size("cast_errors") > 0),
         ("bonus_percent_nonnegative", F.col("bonus_percent") < 0),
         ("name_length", F.char_length("name") > 2048),
     ])
     return StagedBatch(checked.accepted.select("id", "name", "bonus_percent", "min_payment_threshold"),
-                       as_rejects(checked.rejected, "bonus_ranks", F.col("id")))
+                       as_rejects(checked.rejected, "bonus_ranks", F.col("id"), F.col("as_given")))
 
 
 def stage_rekeyed_table(users: DataFrame, staged: DataFrame | None = None) -> DataFrame:

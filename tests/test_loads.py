@@ -26,6 +26,20 @@ def feed(spark, rows):
     return spark.createDataFrame(rows, SOURCES["delivery_feed"])
 
 
+def test_ranks_of_a_text_export_are_staged(spark, tmp_path):
+    """A made-up CSV export: one id and one threshold are no numbers, and rank 1 has been staged before."""
+    (tmp_path / "ranks.csv").write_text("id,name,bonus_percent,min_payment_threshold\n1,Bronze,0.01,0\n2,Silver,0.02,10.5\n"
+                                        "x3,Gold,0.03,20\n4,Jade,0.04,many\n5,Onyx,-1,30\n6,Ruby,,40\n")
+    export = spark.read.option("header", True).csv(str(tmp_path / "ranks.csv"))
+    staged = staging.stage_ranks(export, spark.createDataFrame([(1,)], "id long"))
+    assert [(r.id, r.name, r.bonus_percent) for r in staged.rows.orderBy("id").collect()] == [
+        (2, "Silver", Decimal("0.02")), (6, "Ruby", None)]
+    refused = {r.row_key: (r.rules, r.payload) for r in staged.rejects.collect()}
+    assert {key: rules for key, (rules, _) in refused.items()} == {
+        None: ["unreadable_value"], "4": ["unreadable_value"], "5": ["bonus_percent_nonnegative"]}
+    assert refused[None][1] == '{"id":"x3","name":"Gold","bonus_percent":"0.03","min_payment_threshold":"20"}'
+
+
 def test_cursor_is_strict_and_each_row_is_filtered(spark):
     rows = [feed_row("old", "2024-01-02 10:00:00"), feed_row("at", "2024-01-03 00:00:00"),
             feed_row("new", "2024-01-04 10:00:00")]
