@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyhouse.operators import reports
 from tallyhouse.plans import jobs
 from tallyhouse.plans.queries import LEDGER_AS_OF, SETTLEMENT_AS_OF, SETTLEMENT_SINCE
 from tallyhouse.plans.warehouse import Warehouse, batch_name
+from tallyhouse.schemas import SOURCES
 from tallyhouse.sources.tables import SourceSet
 
 TABLES = [("stg", t) for t in jobs.STAGING_TABLES if t != "srv_etl_settings"] + \
@@ -220,3 +222,27 @@ def test_a_partition_written_again_without_rows_is_empty(spark, data_dir, tmp_pa
     assert period.count()
     wh.write_batch(period.limit(0), "cdm", "dm_courier_ledger", settlement_period="2024-01")
     assert wh.read("cdm", "dm_courier_ledger").count() == 0
+
+
+def menus_with_a_refused_item(spark, versions):
+    """Sources with one made-up restaurant whose menu has, in each version, an item without a price."""
+    menu = [("p1", "Soup", Decimal("10.00")), ("p2", "Tea", None)]
+    docs = [("r1", "Cafe", menu, dt.datetime(2024, month, 1)) for month in range(1, versions + 1)]
+    users = [("u1", "Ann", "ann", dt.datetime(2024, 1, 1))]
+    orders = [{"_id": f"o{n}", "restaurant": {"id": "r1"}, "user": {"id": "u1"}, "date": "2024-01-05 10:00:00",
+               "final_status": status, "update_ts": dt.datetime(2024, month, 5)}
+              for month, changed in enumerate([{1: "OPEN"}, {1: "CLOSED", 2: "OPEN"}][:versions], start=1)
+              for n, status in changed.items()]
+    ranks = [(n, "Bronze", Decimal("-0.1"), Decimal(0)) for n in range(1, versions + 1)]
+    rows = {"restaurant_docs": docs, "user_docs": users, "order_docs": orders, "bonus_ranks": ranks, "etl_cursors": [],
+            "delivery_feed": []}
+    return SourceSet(spark, None, {name: spark.createDataFrame(found, SOURCES[name]) for name, found in rows.items()})
+
+
+def test_each_run_stores_the_menu_items_it_refuses(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for versions in (1, 2):
+        jobs.load_for(wh, menus_with_a_refused_item(spark, versions), "dm_products")
+    stored = wh.read_raw("dds", "rejects").where("source = 'dm_products'").select("_batch_id", "row_key", "rules")
+    assert sorted(map(tuple, stored.collect())) == [(batch_name(1), "r1|2024-01-01 00:00:00|1", ["price_null"]),
+                                                    (batch_name(2), "r1|2024-02-01 00:00:00|1", ["price_null"])]
