@@ -246,3 +246,13 @@ def test_each_run_stores_the_menu_items_it_refuses(spark, tmp_path):
     stored = wh.read_raw("dds", "rejects").where("source = 'dm_products'").select("_batch_id", "row_key", "rules")
     assert sorted(map(tuple, stored.collect())) == [(batch_name(1), "r1|2024-01-01 00:00:00|1", ["price_null"]),
                                                     (batch_name(2), "r1|2024-02-01 00:00:00|1", ["price_null"])]
+
+
+def test_rejects_are_counted_by_run_when_both_runs_refuse_menu_items(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for versions in (1, 2):
+        sources = menus_with_a_refused_item(spark, versions)
+        jobs.load_staging(wh, sources, tables=["bonussystem_ranks", "ordersystem_restaurants"])
+        jobs.load_model(wh, sources, tables=["dm_restaurants", "dm_products"])
+    counted = jobs.rejects_by_run(wh).where("table_name = 'bonus_ranks'")
+    assert sorted(map(tuple, counted.collect())) == [(run, "bonus_ranks", "bonus_percent_nonnegative", 1) for run in (1, 2)]
