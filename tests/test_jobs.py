@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions as dims
 from tallyhouse.operators import reports
-from tallyhouse.plans import jobs
+from tallyhouse.plans import incremental, jobs
 from tallyhouse.plans.queries import LEDGER_AS_OF, SETTLEMENT_AS_OF, SETTLEMENT_SINCE
 from tallyhouse.plans.warehouse import Warehouse, batch_name
 from tallyhouse.schemas import SOURCES
@@ -248,6 +248,13 @@ def test_each_run_stores_the_menu_items_it_refuses(spark, tmp_path):
                                                     (batch_name(2), "r1|2024-02-01 00:00:00|1", ["price_null"])]
 
 
+def test_orders_keep_their_ids_when_a_later_menu_has_a_refused_item(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for versions in (1, 2):
+        jobs.load_for(wh, menus_with_a_refused_item(spark, versions), "dm_products", "dm_orders")
+    assert sorted(map(tuple, incremental.orders_after_runs(wh).collect())) == [("o1", 1, "CLOSED"), ("o2", 2, "OPEN")]
+
+
 def test_rejects_are_counted_by_run_when_both_runs_refuse_menu_items(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     for versions in (1, 2):
