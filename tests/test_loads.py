@@ -11,7 +11,7 @@ from tallyhouse.operators import dimensions as dims
 from tallyhouse.operators import documents, facts, staging
 from tallyhouse.operators.keys import assign_ids
 from tallyhouse.plans.warehouse import Warehouse, batch_name
-from tallyhouse.schemas import SOURCES
+from tallyhouse.schemas import SOURCES, TABLES
 
 CURSOR = dt.datetime(2024, 1, 3)
 
@@ -180,3 +180,19 @@ def test_legacy_payloads_are_repaired(spark):
     assert (got[2].restaurant_id, got[2].user_id, got[2].order_date, got[2].final_status, got[2].item_count) == (
         "r1", "u1", "2022-08-01 12:00:00.123000", "CLOSED", 1)
     assert not got[3].readable and got[3].name is None
+
+
+def test_a_stored_sales_load_reads_and_matches_lines_once(spark, capsys):
+    """Made-up sale of a product and an order that are unknown: storing it as unmatched repeats no join."""
+    payload = ('{"user_id": "u1", "order_id": "o1", "order_date": "2024-01-15 09:00:00", "product_payments": [{"product_id": "p1", '
+               '"product_name": "Soup", "price": 10, "quantity": 1, "product_cost": 10, "bonus_payment": 0, "bonus_grant": 1}]}')
+    events = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), "bonus_transaction", payload)], SOURCES["bonus_events"])
+    products = spark.createDataFrame([], "id long, product_id string, active_from timestamp_ntz")
+    orders = spark.createDataFrame([], "id long, order_key string")
+    stored = spark.createDataFrame([], TABLES["dds"]["fct_product_sales"])
+    built = facts.fact_product_sales(events, products, orders, stored)
+    assert sorted(r.missing for r in built.unmatched.collect()) == ["order", "product"]
+    capsys.readouterr()
+    built.unmatched.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan and "Window" not in plan
