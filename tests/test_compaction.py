@@ -68,3 +68,23 @@ def test_runs_compact_what_they_changed(spark, data_dir, tmp_path):
     latest = wh.read_raw("stg", "ordersystem_restaurants").groupBy("object_id").agg(F.max("update_ts")).collect()
     stored = again.read("stg", "ordersystem_restaurants").select("object_id", "update_ts").collect()
     assert sorted(map(tuple, stored)) == sorted(map(tuple, latest))
+
+
+def test_a_first_batch_of_orders_is_not_regrouped(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables(("dds",))
+
+    def store(run: int, keys: range, status: str) -> None:
+        orders = spark.createDataFrame([(n, str(n), 1, 1, 1, status) for n in keys],
+                                       "id long, order_key string, user_id long, restaurant_id long, timestamp_id long, order_status string")
+        wh.write_batch(orders, "dds", "dm_orders", batch_name(run))
+
+    store(1, range(50), "OPEN")
+    store(2, range(0), "CLOSED")
+    first = wh.read("dds", "dm_orders")
+    assert first.count() == 50 and "Aggregate" not in first._jdf.queryExecution().executedPlan().toString()
+    store(3, range(45, 55), "CLOSED")
+    now = {r.order_key: r.order_status for r in wh.read("dds", "dm_orders").collect()}
+    assert now == {str(n): "OPEN" if n < 45 else "CLOSED" for n in range(55)}
+    assert wh.read("dds", "dm_orders", batch_name(3)).where("order_status = 'OPEN'").count() == 50
+    assert wh.read("dds", "dm_orders", batch_name(1)).count() == 0
