@@ -196,3 +196,20 @@ def test_a_stored_sales_load_reads_and_matches_lines_once(spark, capsys):
     built.unmatched.explain()
     plan = capsys.readouterr().out
     assert "Scan parquet" in plan and "Join" not in plan and "Window" not in plan
+
+
+def test_a_stored_sales_load_reads_payloads_once(spark, capsys):
+    """Made-up payloads: one that can't be read, one with a negative price, one without payments, one good."""
+    line = '{"product_id": "p1", "product_name": "Soup", "price": %s, "quantity": 1, "product_cost": 10, "bonus_payment": 0, "bonus_grant": 1}'
+    payload = '{"user_id": "u1", "order_id": "o1", "order_date": "2024-01-15 09:00:00", "product_payments": [%s]}'
+    texts = ['{"user_id": ', payload % (line % -5), payload % "", payload % (line % 10)]
+    events = spark.createDataFrame([(n, dt.datetime(2024, 3, 1), "bonus_transaction", text) for n, text in enumerate(texts)],
+                                   SOURCES["bonus_events"])
+    lines, unreadable = facts.stored_sale_lines(events)
+    plain = facts.sale_lines(events)
+    for got, expected in ((lines.accepted, plain.accepted), (lines.rejected, plain.rejected),
+                          (unreadable, documents.unreadable_events(events))):
+        assert got.columns == expected.columns and got.collect() == expected.collect() and got.count() == 1
+    capsys.readouterr()
+    unreadable.explain()
+    assert "from_json" not in capsys.readouterr().out
