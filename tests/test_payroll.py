@@ -57,3 +57,22 @@ def test_paid_months_stay_and_late_deliveries_are_found(spark, tmp_path):
     jobs.build_ledger(wh, FEB)
     assert payroll.restatements(wh).isEmpty()
     assert payroll.reconciliation(wh).where(~F.col("matches")).isEmpty()
+
+
+def test_a_staging_run_reads_the_deliveries_feed_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(order_id):
+        read.add(1)
+        return True
+
+    feed = [delivery("o1", "c1", "2024-01-10 12:00:00", "2024-01-10 13:00:00"),
+            delivery("o2", "c1", "2024-01-11 12:00:00", "2024-01-11 13:00:00", rate=None)]
+    given = sources(spark, feed)
+    given = given.replace(delivery_feed=given.delivery_feed.where(counted.asNondeterministic()("order_id")))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.load_staging(wh, given, tables=("delivery",))
+    assert [r.order_id for r in wh.read("stg", "delivery").collect()] == ["o1"]
+    assert [r.row_key for r in wh.read("stg", "rejects").collect()] == ["o2"]
+    assert read.value == len(feed)
