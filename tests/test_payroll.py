@@ -76,3 +76,14 @@ def test_a_staging_run_reads_the_deliveries_feed_once(spark, tmp_path):
     assert [r.order_id for r in wh.read("stg", "delivery").collect()] == ["o1"]
     assert [r.row_key for r in wh.read("stg", "rejects").collect()] == ["o2"]
     assert read.value == len(feed)
+
+
+def test_a_rebuilt_ledger_dates_its_facts_once(spark, tmp_path, capsys):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    payroll.pay_month(wh, sources(spark, [delivery("o1", "c1", "2024-01-10 12:00:00", "2024-01-10 13:00:00")]), FEB)
+    rebuilt = payroll.rebuilt_ledger(wh, changed_only=False)
+    assert [r.orders_count for r in rebuilt.collect()] == [1]
+    capsys.readouterr()
+    payroll.rebuilt_ledger(wh, changed_only=False).explain("formatted")
+    # Paid months, facts and times; couriers for their names and for their keys.
+    assert capsys.readouterr().out.count(") Scan parquet") == 5
